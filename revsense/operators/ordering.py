@@ -58,19 +58,19 @@ def positions(df: DataFrame, order: Sequence[Column | str], bucket: Column,
     execution turns into a broadcast when the size table is small.
     """
     groups = list(groups)
-    keyed = df.withColumn("_bucket", bucket)
+    keyed = df.withColumn("_pos_bucket", bucket)
     if dedup_key is not None:
-        keyed = keyed.repartition(*groups, "_bucket") \
-            .dropDuplicates([*groups, "_bucket", dedup_key])
-    sizes = keyed.groupBy(*groups, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.partitionBy(*groups).orderBy("_bucket") \
+        keyed = keyed.repartition(*groups, "_pos_bucket") \
+            .dropDuplicates([*groups, "_pos_bucket", dedup_key])
+    sizes = keyed.groupBy(*groups, "_pos_bucket").agg(F.count(F.lit(1)).alias("_pos_size"))
+    before = Window.partitionBy(*groups).orderBy("_pos_bucket") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0)))
+    offsets = sizes.withColumn("_pos_offset", F.coalesce(F.sum("_pos_size").over(before), F.lit(0)))
     if group_size is not None:
-        offsets = offsets.withColumn(group_size, F.sum("_size").over(Window.partitionBy(*groups)))
-    offsets = offsets.drop("_size")
-    in_bucket = Window.partitionBy(*groups, "_bucket").orderBy(*order)
-    ranked = keyed.withColumn("_rank", F.row_number().over(in_bucket))
-    return (ranked.join(offsets, [*groups, "_bucket"])
-            .withColumn(out, (F.col("_offset") + F.col("_rank")).cast("long"))
-            .drop("_bucket", "_rank", "_offset"))
+        offsets = offsets.withColumn(group_size, F.sum("_pos_size").over(Window.partitionBy(*groups)))
+    offsets = offsets.drop("_pos_size")
+    in_bucket = Window.partitionBy(*groups, "_pos_bucket").orderBy(*order)
+    ranked = keyed.withColumn("_pos_rank", F.row_number().over(in_bucket))
+    return (ranked.join(offsets, [*groups, "_pos_bucket"])
+            .withColumn(out, (F.col("_pos_offset") + F.col("_pos_rank")).cast("long"))
+            .drop("_pos_bucket", "_pos_rank", "_pos_offset"))

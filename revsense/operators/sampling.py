@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revsense.operators.ordering import hash_bucket, positions, seeded_hash, unit_interval
-from revsense.operators.prepare import eligible_reviews
+from revsense.functions.labels import rating_to_label
+from revsense.operators.prepare import drop_incomplete
 
 
 def ranked_in_class(reviews: DataFrame, seed: int, purpose: str = "sample",
@@ -136,6 +137,10 @@ def random_split(df: DataFrame, weights: Sequence[float] = (0.9, 0.1),
 
 
 def eligible_for_sampling(df: DataFrame) -> DataFrame:
-    """Narrow projection of complete distinct reviews with their label."""
-    return eligible_reviews(df.select("review_id", "reviewText", "overall")) \
-        .select("review_id", "label")
+    """Narrow projection of complete reviews with their label.
+
+    Copies of a review are left in: the samplers reduce them to one row in
+    the same shuffle that ranks them.
+    """
+    return drop_incomplete(df.select("review_id", "reviewText", "overall")) \
+        .select("review_id", rating_to_label("overall").alias("label"))
