@@ -335,5 +335,6 @@ def shuffle_rows(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFr
 def random_split(spark: SparkSession, tables_dir: str, weights=(0.9, 0.1),
                  seed: int = 42) -> DataFrame:
     """Complete distinct reviews split about 90/10 by their own seeded hash."""
-    return sampling.random_split(_sampling_input(spark, tables_dir), weights,
-                                 ("train", "validation"), seed).select("review_id", "split")
+    reviews = prepare.distinct_reviews(_sampling_input(spark, tables_dir))
+    return sampling.random_split(reviews, weights, ("train", "validation"), seed) \
+        .select("review_id", "split")
