@@ -49,9 +49,9 @@ def positions(df: DataFrame, order: Sequence[Column | str], bucket: Column,
 
     ``order`` must be a total order (end it with a unique key), and
     ``bucket`` a coarse non-decreasing function of it. With ``dedup_key``,
-    rows repeating that key inside a bucket are first reduced to one (repeated
-    rows must be identical) in the same shuffle that ranks them. With
-    ``group_size``, the group's row count is added too.
+    rows repeating that key are first reduced to one, by a hash aggregate in
+    the same shuffle that ranks them; repeated rows of a key must be
+    identical copies. With ``group_size``, the group's row count is added too.
 
     Plan: one shuffle of the rows by (groups, bucket); a partial aggregate of
     bucket sizes; a running sum over that small table; a join that adaptive
@@ -60,8 +60,7 @@ def positions(df: DataFrame, order: Sequence[Column | str], bucket: Column,
     groups = list(groups)
     keyed = df.withColumn("_pos_bucket", bucket)
     if dedup_key is not None:
-        keyed = keyed.repartition(*groups, "_pos_bucket") \
-            .dropDuplicates([*groups, "_pos_bucket", dedup_key])
+        keyed = keyed.repartition(*groups, "_pos_bucket").distinct()
     sizes = keyed.groupBy(*groups, "_pos_bucket").agg(F.count(F.lit(1)).alias("_pos_size"))
     before = Window.partitionBy(*groups).orderBy("_pos_bucket") \
         .rowsBetween(Window.unboundedPreceding, -1)

@@ -33,10 +33,12 @@ def drop_incomplete(df: DataFrame) -> DataFrame:
 def distinct_reviews(df: DataFrame, key: str = "review_id") -> DataFrame:
     """One row per review; repeated rows of a key are identical copies.
 
-    Project the needed columns before calling this: the shuffle then moves
-    only those columns.
+    Rows are hash-partitioned by the key and exact copies dropped with a
+    hash aggregate inside each partition: one shuffle, no sort, and later
+    per-review aggregations reuse the partitioning. Project the needed
+    columns first so the shuffle moves only those.
     """
-    return df.dropDuplicates([key])
+    return df.repartition(key).distinct()
 
 
 def eligible_reviews(df: DataFrame) -> DataFrame:

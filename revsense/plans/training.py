@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from revsense.functions.text import compose_text, model_text
 from revsense.operators import evaluation, features, models, prepare, sampling
-from revsense.session import work_dir
+from revsense.session import materialize, work_dir
 from revsense.sources.tables import read_table
 
 # Rows of the balanced set up to which it is broadcast to the training-text join.
@@ -163,30 +163,36 @@ def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.documents(_reviews(spark, tables_dir))
 
 
-def _vocabulary_parts(spark: SparkSession, tables_dir: str, size: int, min_df: int):
-    docs = _documents(spark, tables_dir)
-    doc_terms = features.document_terms(docs)
-    vocab = features.fit_vocabulary(doc_terms, size, min_df)
-    return docs, doc_terms, vocab
-
-
 def fit_vocabulary(spark: SparkSession, tables_dir: str, size: int = features.DEFAULT_VOCAB_SIZE,
                    min_df: int = features.DEFAULT_MIN_DF) -> DataFrame:
     """The most frequent terms found in at least two review documents."""
-    return _vocabulary_parts(spark, tables_dir, size, min_df)[2]
+    return features.fit_vocabulary(features.document_terms(_documents(spark, tables_dir)), size, min_df)
+
+
+def _feature_tables(spark: SparkSession, tables_dir: str):
+    """Documents and per-document term counts, written once for reuse.
+
+    The vocabulary fit, the term-count join, the document count and the class
+    sums all read these tables instead of tokenising the dump again.
+    """
+    run = work_dir(spark, "features")
+    docs = _documents(spark, tables_dir)
+    doc_terms = materialize(features.document_terms(docs), f"{run}/doc_terms")
+    labels = materialize(docs.select("review_id", "label"), f"{run}/documents")
+    vocab = materialize(features.fit_vocabulary(doc_terms, features.DEFAULT_VOCAB_SIZE,
+                                                features.DEFAULT_MIN_DF), f"{run}/vocabulary")
+    return labels, doc_terms, vocab
 
 
 def term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of each vocabulary term in each review document."""
-    _, doc_terms, vocab = _vocabulary_parts(spark, tables_dir, features.DEFAULT_VOCAB_SIZE,
-                                            features.DEFAULT_MIN_DF)
+    _, doc_terms, vocab = _feature_tables(spark, tables_dir)
     return features.term_counts(doc_terms, vocab).select(
         "review_id", "term_index", "term", F.col("tf").cast("long"))
 
 
 def _weights(spark: SparkSession, tables_dir: str):
-    docs, doc_terms, vocab = _vocabulary_parts(spark, tables_dir, features.DEFAULT_VOCAB_SIZE,
-                                               features.DEFAULT_MIN_DF)
+    docs, doc_terms, vocab = _feature_tables(spark, tables_dir)
     n_docs = docs.agg(F.count(F.lit(1))).scalar()
     weights = features.tf_idf(features.term_counts(doc_terms, vocab), n_docs)
     return docs, vocab, weights

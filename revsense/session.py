@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here assumes: UTC wall-clock for any displayed time,
 # adaptive execution for runtime re-planning (partition coalescing, skew
@@ -49,3 +49,13 @@ def shared_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared directory for one job run."""
     return f"{shared_dir(spark)}/revsense/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write a table to shared storage and read it back, cutting the lineage.
+
+    Later steps that read it several times start from the stored rows instead
+    of recomputing them, and a lost executor costs a re-read, not a rerun.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
