@@ -19,13 +19,16 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revsense.functions.text import compose_text, model_text
+from revsense.functions.labels import rating_to_label as label_of_rating
+from revsense.functions.text import model_text
 from revsense.operators import evaluation, features, models, prepare, sampling
 from revsense.session import materialize, work_dir
 from revsense.sources.tables import read_table
 
 # Rows of the balanced set up to which it is broadcast to the training-text join.
 BROADCAST_BALANCED_LIMIT = 2_000_000
+# Balanced training rows per partition while a classifier is fitted.
+TRAINING_ROWS_PER_PARTITION = 2_000
 
 RESULT_COLUMNS = ["review_id", "label", "prediction", "prob_negative", "prob_neutral", "prob_positive"]
 
@@ -36,6 +39,7 @@ class TrainedModel:
     model: PipelineModel
     path: str
     validation: DataFrame
+    sets_path: str
 
 
 _TRAINED: dict[tuple, TrainedModel] = {}
@@ -46,26 +50,51 @@ def _reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def training_sets(spark: SparkSession, tables_dir: str, seed: int, out_dir: str) -> DataFrame:
-    """Prepared splits written once to shared storage and read back.
+    """Train and validation keys of the stratified split, written to shared storage.
 
-    Writing cuts the lineage: balancing, fitting and scoring all start from
-    the stored table instead of recomputing the split.
+    One row per train or validation review with its label; validation rows
+    also carry their model text, since all of them are scored. Training text
+    is not written: balancing keeps at most three times ``target`` training
+    reviews, and :func:`balanced_training_rows` fetches just those. The split
+    moves only four columns through its single shuffle.
     """
-    path = f"{out_dir}/prepared"
-    prepare.prepare_splits(_reviews(spark, tables_dir), seed) \
-        .filter(F.col("split").isin("train", "validation")) \
-        .select("review_id", "split", "label",
-                compose_text("summary", "reviewText").alias("text")) \
-        .write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    reviews = _reviews(spark, tables_dir).select("review_id", "overall", "summary", "reviewText")
+    split = prepare.stratified_split(reviews, seed).filter(F.col("split").isin("train", "validation"))
+    text = F.when(F.col("split") == "validation", model_text("summary", "reviewText"))
+    return materialize(split.select("review_id", "split", label_of_rating("overall").alias("label"),
+                                    text.alias("text")), f"{out_dir}/prepared")
 
 
-def balanced_training_rows(train: DataFrame, target: int, seed: int) -> DataFrame:
-    """Balanced training examples with their text; copies are separate rows."""
+_SETS: dict[tuple, str] = {}
+
+
+def shared_training_sets(spark: SparkSession, tables_dir: str, seed: int) -> DataFrame:
+    """The split of one table folder and seed, written once per application and
+    shared by every classifier trained on it."""
+    key = (spark.sparkContext.applicationId, tables_dir, seed)
+    if key not in _SETS:
+        out_dir = work_dir(spark, "training-sets")
+        training_sets(spark, tables_dir, seed, out_dir)
+        _SETS[key] = f"{out_dir}/prepared"
+    return spark.read.parquet(_SETS[key])
+
+
+def balanced_training_rows(reviews: DataFrame, train: DataFrame, target: int, seed: int) -> DataFrame:
+    """Balanced training examples with their model text; copies are separate rows.
+
+    The chosen keys (at most three times ``target``) are broadcast against a
+    scan of the review table, so the text of only those reviews is read into
+    the job.
+    """
     chosen = sampling.balance_classes(train.select("review_id", "label"), target, seed) \
-        .select("review_id", "copy")
+        .select("review_id", "label", "copy")
     side = F.broadcast(chosen) if 3 * target <= BROADCAST_BALANCED_LIMIT else chosen
-    return train.join(side, "review_id").select("review_id", "label", "text")
+    keys = chosen.select("review_id").distinct()
+    keys = F.broadcast(keys) if 3 * target <= BROADCAST_BALANCED_LIMIT else keys
+    texts = prepare.distinct_reviews(
+        reviews.select("review_id", "summary", "reviewText").join(keys, "review_id", "left_semi"))
+    texts = texts.select("review_id", model_text("summary", "reviewText").alias("text"))
+    return texts.join(side, "review_id").select("review_id", "label", "text")
 
 
 def train_sentiment_model(spark: SparkSession, tables_dir: str,
@@ -82,9 +111,12 @@ def train_sentiment_model(spark: SparkSession, tables_dir: str,
     if key in _TRAINED:
         return _TRAINED[key]
     out_dir = work_dir(spark, f"train-{classifier}")
-    sets = training_sets(spark, tables_dir, seed, out_dir)
+    sets = shared_training_sets(spark, tables_dir, seed)
     train = sets.filter(F.col("split") == "train")
-    examples = balanced_training_rows(train, target, seed).persist()
+    # The balanced set holds at most 3 x target rows: a few partitions keep
+    # each optimiser iteration to a few tasks.
+    examples = balanced_training_rows(_reviews(spark, tables_dir), train, target, seed) \
+        .coalesce(max(1, -(-3 * target // TRAINING_ROWS_PER_PARTITION))).persist()
     try:
         model = models.fit_sentiment_model(examples, classifier, vocab_size, min_df)
     finally:
@@ -98,7 +130,8 @@ def train_sentiment_model(spark: SparkSession, tables_dir: str,
     evaluation.classification_report(holdout).write.mode("overwrite") \
         .parquet(f"{out_dir}/classification_report")
     evaluation.confusion_matrix(holdout).write.mode("overwrite").parquet(f"{out_dir}/confusion_matrix")
-    trained = TrainedModel(classifier, model, path, validation)
+    trained = TrainedModel(classifier, model, path, validation,
+                           _SETS[(spark.sparkContext.applicationId, tables_dir, seed)])
     _TRAINED[key] = trained
     return trained
 
@@ -145,7 +178,7 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     trained = train_sentiment_model(spark, tables_dir)
     reloaded = models.load_model(trained.path)
     other = spark.newSession()
-    rows = other.read.parquet(trained.path.rsplit("/", 1)[0] + "/prepared") \
+    rows = other.read.parquet(trained.sets_path) \
         .filter(F.col("split") == "validation").select("review_id", "text")
     first = models.predict(trained.model, rows).select(
         "review_id", "text", F.col("prediction").alias("p1"),
