@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from revsense.functions.labels import LABEL_NAMES, UNKNOWN
 from revsense.functions.timefmt import (
-    as_instant, bucket_label, display_time, lookback_cutoff, normalize_interval, time_bucket,
+    as_instant, bucket_label, display_time, lookback_cutoff, normalize_interval, time_bucket, utc_date,
 )
 
 SENTIMENTS = ("positive", "neutral", "negative")
@@ -54,7 +54,12 @@ def lookback(history: DataFrame, days: int | None, as_of=None,
     if days < 0:
         raise ValueError("days must not be negative")
     cutoff = lookback_cutoff(resolve_as_of(history, as_of), days)
-    return history.filter(F.col("timestamp") >= cutoff)
+    kept = history.filter(F.col("timestamp") >= cutoff)
+    if "ingest_date" in history.columns:
+        # History written by the stream jobs is partitioned by the UTC date of
+        # its timestamp; the implied date bound lets the scan skip old folders.
+        kept = kept.filter(F.col("ingest_date") >= utc_date(cutoff))
+    return kept
 
 
 def filter_sentiment(history: DataFrame, sentiment: str | None) -> DataFrame:
