@@ -44,18 +44,39 @@ def term_statistics(doc_terms: DataFrame) -> DataFrame:
                                          F.count(F.lit(1)).cast("long").alias("doc_count"))
 
 
+def corpus_term_statistics(docs: DataFrame) -> DataFrame:
+    """Per term: total occurrences and document count, straight from token arrays.
+
+    Each document (one row) contributes one row per occurrence and one per
+    distinct term, and a single aggregation by term with map-side partial
+    sums counts both; no shuffle by document is needed. A hot term costs one
+    partial row per task.
+    """
+    tagged = F.concat(
+        F.transform("filtered", lambda t: F.struct(t.alias("term"), F.lit(1).alias("occ"),
+                                                   F.lit(0).alias("doc"))),
+        F.transform(F.array_distinct("filtered"), lambda t: F.struct(t.alias("term"), F.lit(0).alias("occ"),
+                                                                     F.lit(1).alias("doc"))))
+    return (docs.select(F.explode(tagged).alias("e"))
+            .groupBy(F.col("e.term").alias("term"))
+            .agg(F.sum("e.occ").cast("long").alias("total_count"),
+                 F.sum("e.doc").cast("long").alias("doc_count")))
+
+
 def fit_vocabulary(doc_terms: DataFrame, size: int = DEFAULT_VOCAB_SIZE,
-                   min_df: int = DEFAULT_MIN_DF) -> DataFrame:
+                   min_df: int = DEFAULT_MIN_DF, stats: DataFrame | None = None) -> DataFrame:
     """The ``size`` most frequent terms found in at least ``min_df`` documents.
 
     Ranked by total occurrences descending, then term ascending in code-point
     order, so ties at the size cap are decided the same way on every run.
     The top-k is a distributed ``TakeOrderedAndProject``; only the kept
-    terms (at most ``size``) are numbered in one task.
+    terms (at most ``size``) are numbered in one task. Pass ``stats`` (from
+    :func:`corpus_term_statistics`) instead of ``doc_terms`` to skip the
+    per-document table.
     """
     if size <= 0:
         raise ValueError("size must be positive")
-    top = (term_statistics(doc_terms)
+    top = ((stats if stats is not None else term_statistics(doc_terms))
            .filter(F.col("doc_count") >= min_df)
            .orderBy(F.desc("total_count"), F.asc("term"))
            .limit(size))

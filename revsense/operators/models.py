@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 
 from revsense.functions.labels import LABEL_NAMES
 from revsense.functions.tokens import stop_word_remover, tokenizer
-from revsense.operators.features import DEFAULT_MIN_DF, DEFAULT_VOCAB_SIZE, document_terms, fit_vocabulary
+from revsense.operators.features import (
+    DEFAULT_MIN_DF, DEFAULT_VOCAB_SIZE, corpus_term_statistics, fit_vocabulary,
+)
 
 FEATURES = "features"
 LABEL_INDEX = "label_index"
@@ -63,8 +65,8 @@ def model_vocabulary(train: DataFrame, size: int = DEFAULT_VOCAB_SIZE,
                      min_df: int = DEFAULT_MIN_DF) -> list[str]:
     """Vocabulary of the training texts, one document per distinct review."""
     tokens = stop_word_remover("words", "filtered").transform(
-        tokenizer("text", "words").transform(train.select("review_id", "text").dropDuplicates(["review_id"])))
-    vocab = fit_vocabulary(document_terms(tokens, carry=()), size, min_df)
+        tokenizer("text", "words").transform(train.select("review_id", "text").distinct()))
+    vocab = fit_vocabulary(None, size, min_df, stats=corpus_term_statistics(tokens))
     return [r["term"] for r in vocab.orderBy("term_index").select("term").collect()]
 
 

@@ -50,17 +50,20 @@ def positions(df: DataFrame, order: Sequence[Column | str], bucket: Column,
     ``order`` must be a total order (end it with a unique key), and
     ``bucket`` a coarse non-decreasing function of it. With ``dedup_key``,
     rows repeating that key are first reduced to one, by a hash aggregate in
-    the same shuffle that ranks them; repeated rows of a key must be
-    identical copies. With ``group_size``, the group's row count is added too.
-
-    Plan: one shuffle of the rows by (groups, bucket); a partial aggregate of
-    bucket sizes; a running sum over that small table; a join that adaptive
-    execution turns into a broadcast when the size table is small.
+    a map-side hash aggregate before any shuffle; repeated rows of a key must
+    be identical copies. With ``group_size``, the group's row count is added
+    too.
+
+    Plan: one shuffle of the rows by (groups, bucket) for the ranking window;
+    a partial aggregate of bucket sizes; a running sum over that small table;
+    a join that adaptive execution turns into a broadcast when the size
+    table is small. Buckets must not hold repeated order keys in bulk: use
+    :func:`range_positions` for orders with hot values.
     """
     groups = list(groups)
     keyed = df.withColumn("_pos_bucket", bucket)
     if dedup_key is not None:
-        keyed = keyed.repartition(*groups, "_pos_bucket").distinct()
+        keyed = keyed.distinct()
     sizes = keyed.groupBy(*groups, "_pos_bucket").agg(F.count(F.lit(1)).alias("_pos_size"))
     before = Window.partitionBy(*groups).orderBy("_pos_bucket") \
         .rowsBetween(Window.unboundedPreceding, -1)
@@ -73,3 +76,27 @@ def positions(df: DataFrame, order: Sequence[Column | str], bucket: Column,
     return (ranked.join(offsets, [*groups, "_pos_bucket"])
             .withColumn(out, (F.col("_pos_offset") + F.col("_pos_rank")).cast("long"))
             .drop("_pos_bucket", "_pos_rank", "_pos_offset"))
+
+
+def range_positions(df: DataFrame, order: Sequence[Column | str], out: str = "position",
+                    partitions: int | None = None) -> DataFrame:
+    """Add the exact 1-based position of every row in one global order.
+
+    ``order`` must be unique per row. Rows are range-partitioned on it (the
+    sampled boundaries split any hot value range evenly), sorted inside each
+    partition and numbered there; per-partition counts, one row per
+    partition, give the offsets. The partition count is fixed, so adaptive
+    execution leaves the range partitions as they are and both uses of the
+    shuffle see the same partitions.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+              .withColumn("_rp_id", F.monotonically_increasing_id()))
+    ranged = ranged.withColumns({"_rp_part": F.shiftright("_rp_id", 33),
+                                 "_rp_idx": F.col("_rp_id").bitwiseAND((1 << 33) - 1)})
+    sizes = ranged.groupBy("_rp_part").agg(F.count(F.lit(1)).alias("_rp_n"))
+    before = Window.orderBy("_rp_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_rp_part", F.coalesce(F.sum("_rp_n").over(before), F.lit(0)).alias("_rp_off"))
+    return (ranged.join(F.broadcast(offsets), "_rp_part")
+            .withColumn(out, (F.col("_rp_off") + F.col("_rp_idx") + 1).cast("long"))
+            .drop("_rp_id", "_rp_part", "_rp_idx", "_rp_off"))

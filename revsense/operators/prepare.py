@@ -33,12 +33,12 @@ def drop_incomplete(df: DataFrame) -> DataFrame:
 def distinct_reviews(df: DataFrame, key: str = "review_id") -> DataFrame:
     """One row per review; repeated rows of a key are identical copies.
 
-    Rows are hash-partitioned by the key and exact copies dropped with a
-    hash aggregate inside each partition: one shuffle, no sort, and later
-    per-review aggregations reuse the partitioning. Project the needed
-    columns first so the shuffle moves only those.
+    A hash aggregate over the whole row drops copies map-side before its
+    shuffle, so even a review copied into a third of all rows leaves each
+    task as one row; no sort is involved. Project the needed columns first so
+    the shuffle moves only those.
     """
-    return df.repartition(key).distinct()
+    return df.distinct()
 
 
 def eligible_reviews(df: DataFrame) -> DataFrame:

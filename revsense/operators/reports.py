@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revsense.functions.labels import LABEL_NAMES, UNKNOWN
+from revsense.operators.ordering import range_positions
 from revsense.functions.timefmt import (
     as_instant, bucket_label, display_time, lookback_cutoff, normalize_interval, time_bucket, utc_date,
 )
@@ -194,8 +195,8 @@ def recent_reviews(history: DataFrame, sentiment: str | None = None, limit: int
 
     Ties on time are broken by record id. A positive limit is a distributed
     top-k whose result (at most ``limit`` rows) is then numbered; without a
-    limit, ranks come from day buckets and per-day offsets so no task holds
-    the whole table.
+    limit, ranks come from range partitions and per-partition offsets, so no
+    task holds the whole table, even when one day holds most rows.
     """
     if limit < 0:
         raise ValueError("limit must not be negative")
@@ -203,12 +204,7 @@ def recent_reviews(history: DataFrame, sentiment: str | None = None, limit: int
     if limit > 0:
         top = rows.orderBy(*newest_first()).limit(limit)
         return top.withColumn("rank", F.row_number().over(Window.orderBy(*newest_first())))
-    from revsense.functions.timefmt import MICROS_PER_DAY
-    from revsense.operators.ordering import positions
-    newest_day = F.when(F.col("timestamp").isNull(), F.lit(None).cast("long")) \
-        .otherwise(-F.floor(F.unix_micros("timestamp") / F.lit(MICROS_PER_DAY)))
-    bucket = F.coalesce(newest_day, F.lit(2 ** 62))
-    ranked = positions(rows, order=newest_first(), bucket=bucket, out="rank")
+    ranked = range_positions(rows, order=newest_first(), out="rank")
     return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revsense.operators.ordering import hash_bucket, positions, seeded_hash, unit_interval
+from revsense.operators.ordering import hash_bucket, positions, range_positions, seeded_hash, unit_interval
 from revsense.functions.labels import rating_to_label
 from revsense.operators.prepare import drop_incomplete
 
@@ -108,9 +108,16 @@ def class_distribution(label_counts: DataFrame, target: int = 1500) -> DataFrame
 
 
 def shuffle_rows(df: DataFrame, seed: int = 42, key: str = "review_id") -> DataFrame:
-    """Every row (repeats included) with a seeded random ``position`` 1..N."""
-    keyed = df.withColumn("_h", seeded_hash(seed, "shuffle", key))
-    return positions(keyed, order=["_h", key], bucket=hash_bucket(F.col("_h"))).drop("_h")
+    """Every row (repeats included) with a seeded random ``position`` 1..N.
+
+    Rows sort by a seeded hash of the key; identical copies of a key share
+    that hash, so a per-row id breaks their ties and lets the range
+    partitioner split even a key copied into a third of all rows. Which copy
+    takes which of its adjacent positions does not change the result.
+    """
+    keyed = df.withColumns({"_h": seeded_hash(seed, "shuffle", key),
+                            "_tie": F.monotonically_increasing_id()})
+    return range_positions(keyed, order=["_h", key, "_tie"]).drop("_h", "_tie")
 
 
 def random_split(df: DataFrame, weights: Sequence[float] = (0.9, 0.1),

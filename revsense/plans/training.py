@@ -199,7 +199,8 @@ def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fit_vocabulary(spark: SparkSession, tables_dir: str, size: int = features.DEFAULT_VOCAB_SIZE,
                    min_df: int = features.DEFAULT_MIN_DF) -> DataFrame:
     """The most frequent terms found in at least two review documents."""
-    return features.fit_vocabulary(features.document_terms(_documents(spark, tables_dir)), size, min_df)
+    stats = features.corpus_term_statistics(_documents(spark, tables_dir))
+    return features.fit_vocabulary(None, size, min_df, stats=stats)
 
 
 def _feature_tables(spark: SparkSession, tables_dir: str):

@@ -136,3 +136,10 @@ def test_model_maps_indices_back_to_labels(spark, tmp_path):
     path = models.save_model(model, str(tmp_path / "model"))
     again = models.predict(models.load_model(path), train).collect()
     assert [(r.prediction, r.prob_positive) for r in again] == [(r.prediction, r.prob_positive) for r in scored]
+
+
+def test_corpus_statistics_equal_per_document_statistics(spark):
+    d = docs_frame(spark, DOCS)
+    direct = sorted(tuple(r) for r in features.corpus_term_statistics(d).collect())
+    via_docs = sorted(tuple(r) for r in features.term_statistics(features.document_terms(d)).collect())
+    assert direct == via_docs

@@ -124,3 +124,23 @@ def test_seeded_hash_buckets_follow_hash_order(spark):
     unsigned = sorted(rows, key=lambda r: r.h % (1 << 64))
     buckets = [r.b for r in unsigned]
     assert buckets == sorted(buckets)
+
+
+def test_range_positions_with_a_hot_value(spark):
+    from revsense.operators.ordering import range_positions
+    rng = random.Random(3)
+    # A third of the rows share one timestamp; record ids break the ties.
+    data = [(f"r{i:05d}", 1000 if i % 3 == 0 else rng.randrange(5000)) for i in range(3000)]
+    df = spark.createDataFrame(data, "record_id string, ts long").repartition(5)
+    out = range_positions(df, [F.desc("ts"), F.asc("record_id")], partitions=7).collect()
+    want = sorted(data, key=lambda r: (-r[1], r[0]))
+    assert sorted((r.position, r.record_id) for r in out) == [(i + 1, r[0]) for i, r in enumerate(want)]
+
+
+def test_shuffle_rows_with_a_hot_copy_group(spark):
+    # One review copied into a third of the rows.
+    rows = [(7,)] * 1000 + [(i,) for i in range(2000)]
+    df = spark.createDataFrame(rows, "review_id long")
+    out = sampling.shuffle_rows(df).collect()
+    assert sorted(r.position for r in out) == list(range(1, 3001))
+    assert Counter(r.review_id for r in out) == Counter(r[0] for r in rows)
