@@ -26,7 +26,7 @@ from revsense.functions.labels import label_name
 from revsense.functions.messages import encode_json
 from revsense.functions.text import model_text
 from revsense.functions.timefmt import utc_date
-from revsense.operators import messages, models, reports
+from revsense.operators import messages, models, rollups
 
 ENRICHED_COLUMNS = ["partition", "offset", *messages.ENRICHED_FIELDS]
 SCORED_COLUMNS = ["partition", "offset", "reviewerID", "asin", "text", "filtered", "prediction"]
@@ -161,39 +161,31 @@ DASHBOARD_REPORTS = ("sentiment_counts", "sentiment_over_time", "recent_reviews"
                      "sentiment_by_source", "overview_stats")
 
 
-def dashboard_reports(history: DataFrame, days: int | None = None, sentiment: str | None = None,
-                      interval: str = "day", as_of=None) -> dict[str, DataFrame]:
-    """The six dashboard reports for one set of filters.
-
-    ``days`` reaches the counts, the trend (which keeps its 30-day default
-    when no window is chosen) and the keywords; ``sentiment`` reaches the
-    recent reviews and the keywords.
-    """
-    return {
-        "sentiment_counts": reports.sentiment_counts(history, days, as_of),
-        "sentiment_over_time": reports.sentiment_over_time(history, days or 30, interval, as_of),
-        "recent_reviews": reports.recent_reviews(history, sentiment, 10),
-        "top_keywords": reports.top_keywords(history, sentiment, days, as_of, 10),
-        "sentiment_by_source": reports.sentiment_by_source(history),
-        "overview_stats": reports.overview_stats(history),
-    }
-
-
 def refresh_reports_stream(arrivals: DataFrame, read_history: Callable[[], DataFrame],
                            reports_dir: str, checkpoint_dir: str, available_now: bool = False,
                            interval: str = "60 seconds", **filters) -> StreamingQuery:
-    """Recompute the dashboard reports on a timer while predictions arrive.
-
-    Rows leave a look-back window as time passes, which an append-only
-    aggregate cannot express, so each trigger recomputes the reports from the
-    stored history (a batch read that prunes by filter) and overwrites the
-    report tables. A trigger only fires when new files arrive.
+    """Keep the six dashboard reports current as predictions arrive.
+
+    The stream keeps an hourly activity rollup as state (small: hours x
+    sentiments x sources) and, on each trigger, rewrites the rollup table and
+    the report tables from it. All-time figures come from the rollup alone;
+    look-back windows add an exact count of the one partial hour at the
+    cutoff; the newest reviews scan only the newest hours that hold them.
+    Keyword counts read the history of the chosen window. A trigger fires
+    when new predictions arrive; an idle dashboard keeps its last reports.
     """
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        for name, report in dashboard_reports(read_history(), **filters).items():
-            report.write.mode("overwrite").parquet(f"{reports_dir}/{name}")
-
-    writer = (arrivals.writeStream.foreachBatch(refresh)
+    rollup = rollups.activity_rollup(arrivals)
+
+    def refresh(state: DataFrame, batch_id: int) -> None:
+        state = state.persist()
+        try:
+            state.write.mode("overwrite").parquet(f"{reports_dir}/_activity_rollup")
+            for name, report in rollups.dashboard(state, read_history(), **filters).items():
+                report.write.mode("overwrite").parquet(f"{reports_dir}/{name}")
+        finally:
+            state.unpersist()
+
+    writer = (rollup.writeStream.outputMode("complete").foreachBatch(refresh)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=interval)
