@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from revsense.operators import messages
 from revsense.plans.training import train_sentiment_model
+from revsense.schemas import PREDICTION_RECORD
 from revsense.session import work_dir
 from revsense.sources.messages import as_topic_records, read_message_folder
 from revsense.sources.tables import read_table
@@ -128,7 +129,6 @@ def streaming_daily_sentiment_counts(spark: SparkSession, tables_dir: str) -> Da
 
 def read_message_folder_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the stored prediction history table of a table folder."""
-    from revsense.schemas import PREDICTION_RECORD
     return (spark.readStream.schema(PREDICTION_RECORD)
             .option("pathGlobFilter", "prediction_store.parquet").parquet(tables_dir))
 
@@ -142,10 +142,9 @@ def refresh_dashboard_reports(spark: SparkSession, tables_dir: str, days: int |
     """
     run = work_dir(spark, "reports")
     arrivals = read_message_folder_history(spark, tables_dir)
-    q = jobs.refresh_reports_stream(
+    jobs.wait_all(jobs.refresh_reports_stream(
         arrivals, lambda: read_table(spark, tables_dir, "prediction_store"), f"{run}/reports",
-        f"{run}/checkpoints", available_now=True, days=days, sentiment=sentiment, as_of=as_of)
-    q.awaitTermination()
+        f"{run}/checkpoints", available_now=True, days=days, sentiment=sentiment, as_of=as_of))
     parts = [spark.read.parquet(f"{run}/reports/{name}")
              .agg(F.count(F.lit(1)).cast("long").alias("rows"))
              .select(F.lit(name).alias("report"), "rows") for name in jobs.DASHBOARD_REPORTS]

@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -163,7 +163,7 @@ DASHBOARD_REPORTS = ("sentiment_counts", "sentiment_over_time", "recent_reviews"
 
 def refresh_reports_stream(arrivals: DataFrame, read_history: Callable[[], DataFrame],
                            reports_dir: str, checkpoint_dir: str, available_now: bool = False,
-                           interval: str = "60 seconds", **filters) -> StreamingQuery:
+                           interval: str = "60 seconds", **filters) -> list[StreamingQuery]:
     """Keep the six dashboard reports current as predictions arrive.
 
     The stream keeps an hourly activity rollup as state (small: hours x
@@ -171,9 +171,16 @@ def refresh_reports_stream(arrivals: DataFrame, read_history: Callable[[], DataF
     the report tables from it. All-time figures come from the rollup alone;
     look-back windows add an exact count of the one partial hour at the
     cutoff; the newest reviews scan only the newest hours that hold them.
-    Keyword counts read the history of the chosen window. A trigger fires
-    when new predictions arrive; an idle dashboard keeps its last reports.
+    Keywords of a look-back window read the history of that window; all-time
+    keywords come from :func:`keyword_top_stream`, started alongside. A
+    trigger fires when new predictions arrive; an idle dashboard keeps its
+    last reports. Returns the started queries.
     """
+    queries = []
+    if not filters.get("days"):
+        queries.append(keyword_top_stream(arrivals, f"{reports_dir}/top_keywords",
+                                          f"{checkpoint_dir}/keywords", filters.get("sentiment"),
+                                          10, available_now, interval))
     rollup = rollups.activity_rollup(arrivals)
 
     def refresh(state: DataFrame, batch_id: int) -> None:
@@ -181,11 +188,53 @@ def refresh_reports_stream(arrivals: DataFrame, read_history: Callable[[], DataF
         try:
             state.write.mode("overwrite").parquet(f"{reports_dir}/_activity_rollup")
             for name, report in rollups.dashboard(state, read_history(), **filters).items():
+                if name == "top_keywords" and not filters.get("days"):
+                    continue
                 report.write.mode("overwrite").parquet(f"{reports_dir}/{name}")
         finally:
             state.unpersist()
 
     writer = (rollup.writeStream.outputMode("complete").foreachBatch(refresh)
+              .option("checkpointLocation", f"{checkpoint_dir}/rollup"))
+    writer = writer.trigger(availableNow=True) if available_now else \
+        writer.trigger(processingTime=interval)
+    queries.append(writer.start())
+    return queries
+
+
+def keyword_top_stream(arrivals: DataFrame, out_path: str, checkpoint_dir: str,
+                       sentiment: str | None = None, k: int = 10, available_now: bool = False,
+                       interval: str = "60 seconds") -> StreamingQuery:
+    """Keep the all-time top ``k`` stored keywords current as predictions arrive.
+
+    An update-mode aggregation keeps every word's count as state and hands
+    each micro-batch the full counts of the words it changed. Counts only
+    grow, so the new top k is the top k of the previous top k and the changed
+    words; replaying a batch gives the same table. Only ``k`` rows are kept
+    outside the state.
+    """
+    rows = arrivals if not sentiment else arrivals.filter(F.col("sentiment") == sentiment)
+    counts = (rows.select(F.explode("filtered_words").alias("word"))
+              .groupBy("word").agg(F.count(F.lit(1)).cast("long").alias("count")))
+    order = [F.desc("count"), F.asc("word")]
+
+    def merge(changed: DataFrame, batch_id: int) -> None:
+        spark = changed.sparkSession
+        try:
+            kept = spark.read.parquet(out_path).select("word", "count").collect()
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
+            kept = []
+        previous = spark.createDataFrame(kept, "word string, count bigint")
+        top = (previous.unionByName(changed.select("word", "count"))
+               .groupBy("word").agg(F.max("count").alias("count"))
+               .orderBy(*order).limit(k))
+        ranked = top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+                            "word", "count")
+        ranked.coalesce(1).write.mode("overwrite").parquet(out_path)
+
+    writer = (counts.writeStream.outputMode("update").foreachBatch(merge)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=interval)

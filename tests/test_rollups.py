@@ -55,3 +55,21 @@ def test_recent_reviews_equal_history_reports(spark, histories, sentiment, limit
         got = rollups.recent_reviews(rollup, history, sentiment, limit)
         want = reports.recent_reviews(history, sentiment, limit)
         assert rows_of(got) == rows_of(want)
+
+
+@pytest.mark.parametrize("sentiment", [None, "positive"])
+def test_keyword_top_stream_equals_history_report(spark, sf01, sentiment):
+    import uuid
+    from revsense.sources.tables import read_table
+    from revsense.streaming import jobs
+    run = work_dir(spark, "t-keywords")
+    history = read_table(spark, sf01, "prediction_store")
+    landing = f"{run}/landing"
+    # Arrive in three parts so the top ten is merged across micro-batches.
+    for part in range(3):
+        history.filter(F.abs(F.hash("record_id")) % 3 == part).write.mode("append").parquet(landing)
+        stream = spark.readStream.schema(PREDICTION_RECORD).parquet(landing)
+        jobs.keyword_top_stream(stream, f"{run}/top", f"{run}/ck", sentiment, 10,
+                                available_now=True).awaitTermination()
+    got = rows_of(spark.read.parquet(f"{run}/top"))
+    assert got == rows_of(reports.top_keywords(history, sentiment, None, None, 10))
