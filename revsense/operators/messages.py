@@ -13,8 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revsense.functions.labels import label_name
-from revsense.functions.messages import encode_json, field_as, parse_accepted, rejection_reason
+from revsense.functions.messages import (
+    REASONS, encode_json, field_as, parse_accepted, rejection_reason,
+)
 from revsense.functions.text import compose_text
+from revsense.functions.timefmt import utc_date
 from revsense.schemas import RAW_MESSAGE_FIELDS
 
 POSITION = ["partition", "offset"]
@@ -35,6 +38,25 @@ def validate(messages: DataFrame) -> DataFrame:
         .select(*POSITION, F.col("reason").isNull().alias("accepted"), "reason")
 
 
+def quarantine_summary(messages: DataFrame) -> DataFrame:
+    """Rejected messages per UTC broker day and reason, with their share of the day.
+
+    One aggregation by day counts all messages and each rejection reason
+    (combined map-side); the counts are then unpivoted to one row per day and
+    reason that occurred.
+    """
+    reason = rejection_reason(F.col("value"))
+    per_day = messages.groupBy(utc_date(F.col("timestamp")).alias("day")).agg(
+        F.count(F.lit(1)).cast("long").alias("day_messages"),
+        *[F.count_if(reason == r).cast("long").alias(r) for r in REASONS])
+    pairs = ", ".join(f"'{r}', {r}" for r in REASONS)
+    return (per_day.select("day", "day_messages",
+                           F.expr(f"stack({len(REASONS)}, {pairs}) AS (reason, messages)"))
+            .filter(F.col("messages") > 0)
+            .select("day", "reason", "messages",
+                    (F.col("messages") / F.col("day_messages")).alias("share")))
+
+
 def rejected(checked: DataFrame) -> DataFrame:
     """Quarantine rows: position, reason and the raw value of rejected messages."""
     return checked.filter(F.col("reason").isNotNull()).select(*POSITION, "reason", "value")

@@ -186,6 +186,17 @@ def source_matrix(history: DataFrame) -> DataFrame:
             .agg(*[count_if_equal("sentiment", s).alias(s) for s in SENTIMENTS]))
 
 
+def sentiment_by_product(history: DataFrame) -> DataFrame:
+    """One row per product with zero-filled counts per sentiment and its total.
+
+    A product holding a large share of the history costs one partial row per
+    task: the counts combine map-side before the shuffle.
+    """
+    return (history.groupBy("asin")
+            .agg(*[count_if_equal("sentiment", s).alias(s) for s in ALL_SENTIMENTS],
+                 F.count(F.lit(1)).cast("long").alias("total")))
+
+
 def newest_first() -> list[Column]:
     return [F.desc_nulls_last("timestamp"), F.asc("record_id")]
 

@@ -242,3 +242,19 @@ SELECT DISTINCT strftime(timezone('UTC', "timestamp"), '%Y-%m-%d') AS bucket,
        strftime(timezone('UTC', "timestamp"), '%b %-d') AS label
 FROM prediction_store WHERE "timestamp" IS NOT NULL
 """
+
+
+def sentiment_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored predictions per product with a zero-filled count per sentiment."""
+    return reports.sentiment_by_product(_history(spark, tables_dir))
+
+
+SENTIMENT_BY_PRODUCT_SQL = """
+SELECT asin,
+       count(*) FILTER (WHERE sentiment = 'positive') AS positive,
+       count(*) FILTER (WHERE sentiment = 'neutral') AS neutral,
+       count(*) FILTER (WHERE sentiment = 'negative') AS negative,
+       count(*) FILTER (WHERE sentiment = 'unknown') AS unknown,
+       count(*) AS total
+FROM prediction_store GROUP BY asin
+"""

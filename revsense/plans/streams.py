@@ -42,6 +42,11 @@ def validate_raw_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return messages.validate(raw)
 
 
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected raw messages per broker day and reason, to spot a bad producer."""
+    return messages.quarantine_summary(_topic(spark, tables_dir, "raw_messages"))
+
+
 def decode_review_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw message decoded into typed review columns, permissively."""
     return messages.decode(_topic(spark, tables_dir, "raw_messages"))

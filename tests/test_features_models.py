@@ -4,7 +4,6 @@ from collections import Counter
 import pytest
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import functions as F
 
 from revsense.operators import evaluation, features, models
 

@@ -130,3 +130,18 @@ def test_publish_keeps_every_field(spark):
     assert all(set(p) == set(REVIEW_RECORD.fieldNames()) for p in parsed)
     assert parsed[0]["overall"] is None and parsed[0]["helpful"] == [1, 2] and parsed[0]["verified"] is True
     assert parsed[2]["reviewerName"] == "Zoë" and parsed[2]["overall"] == 4.0
+
+
+def test_quarantine_summary_matches_strict_parser(spark, sf01):
+    import datetime as dt
+    from collections import Counter
+    path = os.path.join(sf01, "raw_messages.parquet")
+    rows = pq.read_table(path).to_pylist()
+    per_day = Counter(r["timestamp"].astimezone(dt.timezone.utc).date() for r in rows)
+    want = Counter((r["timestamp"].astimezone(dt.timezone.utc).date(), strict_reason(r["value"]))
+                   for r in rows if strict_reason(r["value"]) is not None)
+    df = spark.read.schema(BROKER_RECORD).parquet(path)
+    got = {(r.day, r.reason): (r.messages, r.share) for r in messages.quarantine_summary(df).collect()}
+    assert {k: v[0] for k, v in got.items()} == dict(want)
+    for (day, _), (n, share) in got.items():
+        assert abs(share - n / per_day[day]) < 1e-12

@@ -18,6 +18,7 @@ CASES = [
     (plans.explode_keywords, plans.EXPLODE_KEYWORDS_SQL),
     (plans.time_bucket, plans.TIME_BUCKET_SQL),
     (plans.bucket_label, plans.BUCKET_LABEL_SQL),
+    (plans.sentiment_by_product, plans.SENTIMENT_BY_PRODUCT_SQL),
 ]
 
 

@@ -59,7 +59,6 @@ def test_recent_reviews_equal_history_reports(spark, histories, sentiment, limit
 
 @pytest.mark.parametrize("sentiment", [None, "positive"])
 def test_keyword_top_stream_equals_history_report(spark, sf01, sentiment):
-    import uuid
     from revsense.sources.tables import read_table
     from revsense.streaming import jobs
     run = work_dir(spark, "t-keywords")
