@@ -101,9 +101,12 @@ def stratum_sizes(df: DataFrame, key: str = "review_id") -> DataFrame:
             .agg(F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("n")))
 
 
-def stage_row_counts(df: DataFrame) -> DataFrame:
-    """One row: rows read, distinct reviews, complete reviews and split sizes."""
-    s = stratum_sizes(df)
+def stage_row_counts(df: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
+    """One row: rows read, distinct reviews, complete reviews and split sizes.
+
+    ``sizes`` may pass precomputed :func:`stratum_sizes` of ``df``.
+    """
+    s = sizes if sizes is not None else stratum_sizes(df)
     n = F.col("n")
     kept = F.when(F.col("complete"), n).otherwise(F.lit(0))
     train = F.floor(n * 8 / 10)
@@ -120,12 +123,13 @@ def stage_row_counts(df: DataFrame) -> DataFrame:
     )
 
 
-def train_label_counts(df: DataFrame) -> DataFrame:
+def train_label_counts(df: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     """Training reviews per label 0, 1, 2 after the split; 0 for an absent label.
 
     Split sizes follow from stratum sizes alone, so no row is ranked.
+    ``sizes`` may pass precomputed :func:`stratum_sizes` of ``df``.
     """
-    s = stratum_sizes(df).filter("complete")
+    s = (sizes if sizes is not None else stratum_sizes(df)).filter("complete")
     label = rating_to_label("stratum")
     train = F.floor(F.col("n") * 8 / 10)
     totals = s.agg(*[F.coalesce(F.sum(F.when(label == k, train)), F.lit(0)).cast("long")

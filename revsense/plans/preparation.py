@@ -22,7 +22,7 @@ from revsense.functions.tokens import remove_stop_words as drop_stop_words
 from revsense.functions.tokens import tokenize
 from revsense.operators import prepare, sampling
 from revsense.schemas import REVIEW_RECORD
-from revsense.session import work_dir
+from revsense.session import materialize, work_dir
 from revsense.sources.tables import read_inferred_json, read_splits, read_table, write_splits
 
 PREPARED_SCHEMA = StructType([
@@ -49,9 +49,11 @@ def prepare_review_splits(spark: SparkSession, tables_dir: str, seed: int = 42,
     out_dir = out_dir or work_dir(spark, "prepared")
     reviews = _reviews(spark, tables_dir)
     write_splits(prepare.prepare_splits(reviews, seed), f"{out_dir}/sets")
-    prepare.stage_row_counts(reviews).coalesce(1).write.mode("overwrite") \
+    # Both count reports follow from one small table of stratum sizes.
+    sizes = materialize(prepare.stratum_sizes(reviews), f"{out_dir}/_stratum_sizes")
+    prepare.stage_row_counts(reviews, sizes).coalesce(1).write.mode("overwrite") \
         .parquet(f"{out_dir}/_stage_row_counts")
-    prepare.train_label_counts(reviews).coalesce(1).write.mode("overwrite") \
+    prepare.train_label_counts(reviews, sizes).coalesce(1).write.mode("overwrite") \
         .parquet(f"{out_dir}/_train_label_counts")
     return read_splits(spark, f"{out_dir}/sets", PREPARED_SCHEMA) \
         .select(*[f.name for f in PREPARED_SCHEMA.fields])
