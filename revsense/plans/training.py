@@ -210,9 +210,13 @@ def _feature_tables(spark: SparkSession, tables_dir: str):
     sums all read these tables instead of tokenising the dump again.
     """
     run = work_dir(spark, "features")
-    docs = _documents(spark, tables_dir)
-    doc_terms = materialize(features.document_terms(docs), f"{run}/doc_terms")
-    labels = materialize(docs.select("review_id", "label"), f"{run}/documents")
+    # Tokenise once: both written tables read the persisted documents.
+    docs = _documents(spark, tables_dir).persist()
+    try:
+        doc_terms = materialize(features.document_terms(docs), f"{run}/doc_terms")
+        labels = materialize(docs.select("review_id", "label"), f"{run}/documents")
+    finally:
+        docs.unpersist()
     vocab = materialize(features.fit_vocabulary(doc_terms, features.DEFAULT_VOCAB_SIZE,
                                                 features.DEFAULT_MIN_DF), f"{run}/vocabulary")
     return labels, doc_terms, vocab
