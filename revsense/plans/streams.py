@@ -139,7 +139,8 @@ def read_message_folder_history(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def refresh_dashboard_reports(spark: SparkSession, tables_dir: str, days: int | None = None,
-                              sentiment: str | None = None, as_of="latest") -> DataFrame:
+                              sentiment: str | None = None, interval: str = "day",
+                              as_of="latest") -> DataFrame:
     """Recompute the six dashboard reports as predictions arrive.
 
     Runs the refresh stream once over what has arrived (a deployment runs it
@@ -149,7 +150,8 @@ def refresh_dashboard_reports(spark: SparkSession, tables_dir: str, days: int |
     arrivals = read_message_folder_history(spark, tables_dir)
     jobs.wait_all(jobs.refresh_reports_stream(
         arrivals, lambda: read_table(spark, tables_dir, "prediction_store"), f"{run}/reports",
-        f"{run}/checkpoints", available_now=True, days=days, sentiment=sentiment, as_of=as_of))
+        f"{run}/checkpoints", available_now=True, days=days, sentiment=sentiment,
+        interval=interval, as_of=as_of))
     parts = [spark.read.parquet(f"{run}/reports/{name}")
              .agg(F.count(F.lit(1)).cast("long").alias("rows"))
              .select(F.lit(name).alias("report"), "rows") for name in jobs.DASHBOARD_REPORTS]

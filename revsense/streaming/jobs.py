@@ -163,9 +163,12 @@ DASHBOARD_REPORTS = ("sentiment_counts", "sentiment_over_time", "recent_reviews"
 
 def refresh_reports_stream(arrivals: DataFrame, read_history: Callable[[], DataFrame],
                            reports_dir: str, checkpoint_dir: str, available_now: bool = False,
-                           interval: str = "60 seconds", **filters) -> list[StreamingQuery]:
+                           every: str = "60 seconds", **filters) -> list[StreamingQuery]:
     """Keep the six dashboard reports current as predictions arrive.
 
+    ``every`` is the trigger period; ``filters`` are the report filters
+    (``days``, ``sentiment``, ``interval``, ``as_of``).
+
     The stream keeps an hourly activity rollup as state (small: hours x
     sentiments x sources) and, on each trigger, rewrites the rollup table and
     the report tables from it. All-time figures come from the rollup alone;
@@ -180,7 +183,7 @@ def refresh_reports_stream(arrivals: DataFrame, read_history: Callable[[], DataF
     if not filters.get("days"):
         queries.append(keyword_top_stream(arrivals, f"{reports_dir}/top_keywords",
                                           f"{checkpoint_dir}/keywords", filters.get("sentiment"),
-                                          10, available_now, interval))
+                                          10, available_now, every))
     rollup = rollups.activity_rollup(arrivals)
 
     def refresh(state: DataFrame, batch_id: int) -> None:
@@ -197,14 +200,14 @@ def refresh_reports_stream(arrivals: DataFrame, read_history: Callable[[], DataF
     writer = (rollup.writeStream.outputMode("complete").foreachBatch(refresh)
               .option("checkpointLocation", f"{checkpoint_dir}/rollup"))
     writer = writer.trigger(availableNow=True) if available_now else \
-        writer.trigger(processingTime=interval)
+        writer.trigger(processingTime=every)
     queries.append(writer.start())
     return queries
 
 
 def keyword_top_stream(arrivals: DataFrame, out_path: str, checkpoint_dir: str,
                        sentiment: str | None = None, k: int = 10, available_now: bool = False,
-                       interval: str = "60 seconds") -> StreamingQuery:
+                       every: str = "60 seconds") -> StreamingQuery:
     """Keep the all-time top ``k`` stored keywords current as predictions arrive.
 
     An update-mode aggregation keeps every word's count as state and hands
@@ -237,7 +240,7 @@ def keyword_top_stream(arrivals: DataFrame, out_path: str, checkpoint_dir: str,
     writer = (counts.writeStream.outputMode("update").foreachBatch(merge)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else \
-        writer.trigger(processingTime=interval)
+        writer.trigger(processingTime=every)
     return writer.start()
 
 
