@@ -9,7 +9,7 @@ from revsense.schemas import BROKER_RECORD
 
 
 def strict_reason(raw):
-    """Brute-force reference: Python's JSON parser without NaN/Infinity."""
+    """Brute-force check: Python's JSON parser without NaN/Infinity."""
     if raw is None or raw.strip(b" \t\r\n") == b"":
         return "blank"
     try:
