@@ -9,7 +9,9 @@ are computed without collecting a group into one task: rows are split into
 ordered buckets by the top bits of the sort key, each bucket is ranked on its
 own, and per-bucket sizes (a table of at most groups x buckets rows) give the
 offsets that turn bucket ranks into group positions. A hot group, even one
-holding a third of all rows, is spread over every bucket.
+holding a third of all rows, is spread over every bucket. One global order
+with hot values (many rows sharing a time, or copies of a key) is ranked by
+range partitions and per-partition offsets instead.
 """
 
 from __future__ import annotations
@@ -44,15 +46,14 @@ def unit_interval(h: Column) -> Column:
 
 def positions(df: DataFrame, order: Sequence[Column | str], bucket: Column,
               groups: Sequence[str] = (), out: str = "position",
-              group_size: str | None = None, dedup_key: str | None = None) -> DataFrame:
+              group_size: str | None = None, dedup: bool = False) -> DataFrame:
     """Add the exact 1-based position of each row within its group.
 
     ``order`` must be a total order (end it with a unique key), and
-    ``bucket`` a coarse non-decreasing function of it. With ``dedup_key``,
-    rows repeating that key are first reduced to one, by a hash aggregate in
-    a map-side hash aggregate before any shuffle; repeated rows of a key must
-    be identical copies. With ``group_size``, the group's row count is added
-    too.
+    ``bucket`` a coarse non-decreasing function of it. With ``dedup``, exact
+    copies of a row are first reduced to one by a hash aggregate whose
+    partial step runs before its shuffle, so repeated rows of a key must be
+    identical. With ``group_size``, the group's row count is added too.
 
     Plan: one shuffle of the rows by (groups, bucket) for the ranking window;
     a partial aggregate of bucket sizes; a running sum over that small table;
@@ -62,7 +63,7 @@ def positions(df: DataFrame, order: Sequence[Column | str], bucket: Column,
     """
     groups = list(groups)
     keyed = df.withColumn("_pos_bucket", bucket)
-    if dedup_key is not None:
+    if dedup:
         keyed = keyed.distinct()
     sizes = keyed.groupBy(*groups, "_pos_bucket").agg(F.count(F.lit(1)).alias("_pos_size"))
     before = Window.partitionBy(*groups).orderBy("_pos_bucket") \

@@ -65,7 +65,7 @@ def stratified_split(df: DataFrame, seed: int = 42, stratum: str = "overall",
     """
     complete = drop_incomplete(df).withColumn("_h", seeded_hash(seed, "split", key))
     ranked = positions(complete, order=["_h", key], bucket=hash_bucket(F.col("_h")),
-                       groups=[stratum], out="_rank", group_size="_n", dedup_key=key)
+                       groups=[stratum], out="_rank", group_size="_n", dedup=True)
     return (ranked.withColumn("split", split_cut(F.col("_n"), F.col("_rank")))
             .drop("_h", "_rank", "_n"))
 

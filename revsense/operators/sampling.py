@@ -27,7 +27,7 @@ def ranked_in_class(reviews: DataFrame, seed: int, purpose: str = "sample",
     keyed = reviews.withColumn("_h", seeded_hash(seed, purpose, key))
     return positions(keyed, order=["_h", key], bucket=hash_bucket(F.col("_h")),
                      groups=["label"], out="class_rank", group_size="class_size",
-                     dedup_key=key).drop("_h")
+                     dedup=True).drop("_h")
 
 
 def copies_for(target: int, oversample: bool):
