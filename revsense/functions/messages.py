@@ -59,16 +59,23 @@ def _single_container(trimmed: Column) -> Column:
     return (scan["closed"] == 1) & scan["depth"].eqNullSafe(F.lit(0)) & last.isin("}", "]")
 
 
-def rejection_reason(value: Column) -> Column:
+def parse_message(value: Column) -> Column:
+    """The message parsed into a VARIANT; null when the parser rejects it."""
+    return F.try_parse_json(message_text(value))
+
+
+def rejection_reason(value: Column, parsed: Column | None = None) -> Column:
     """'blank', 'not_utf8', 'not_json', 'not_object' or null when accepted.
 
     Checks run in that order: null, empty or only space/tab/CR/LF; invalid
     UTF-8; not exactly one strict JSON value; a top level other than an object.
+    Pass ``parsed`` (from :func:`parse_message`) when it is also needed for
+    decoding, so each message is parsed once.
     """
     text = message_text(value)
     trimmed = _strip_json_space(text)
     first = F.substring(trimmed, 1, 1)
-    parsed_ok = F.try_parse_json(text).isNotNull()
+    parsed_ok = (parsed if parsed is not None else parse_message(value)).isNotNull()
     well_formed = parsed_ok & F.when(first.isin("{", "["), _single_container(trimmed)) \
         .otherwise(trimmed.rlike(JSON_SCALAR))
     return (F.when(value.isNull() | text.rlike(f"^{JSON_SPACE}*$"), F.lit("blank"))
@@ -77,9 +84,9 @@ def rejection_reason(value: Column) -> Column:
             .when(first != "{", F.lit("not_object")))
 
 
-def parse_accepted(value: Column, reason: Column) -> Column:
+def parse_accepted(parsed: Column, reason: Column) -> Column:
     """VARIANT of an accepted message, null for a rejected one."""
-    return F.when(reason.isNull(), F.try_parse_json(message_text(value)))
+    return F.when(reason.isNull(), parsed)
 
 
 def json_type(parsed: Column, field: str) -> Column:

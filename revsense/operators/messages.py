@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from revsense.functions.labels import label_name
 from revsense.functions.messages import (
-    REASONS, encode_json, field_as, parse_accepted, rejection_reason,
+    REASONS, encode_json, field_as, parse_accepted, parse_message, rejection_reason,
 )
 from revsense.functions.text import compose_text
 from revsense.functions.timefmt import utc_date
@@ -27,9 +27,14 @@ RECORD_FIELDS = ["reviewID", "asin", "reviewerName", "text", "filtered_words", "
 
 
 def with_checks(messages: DataFrame) -> DataFrame:
-    """Add ``reason`` (null when accepted) and ``_json`` (the parsed VARIANT)."""
-    checked = messages.withColumn("reason", rejection_reason(F.col("value")))
-    return checked.withColumn("_json", parse_accepted(F.col("value"), F.col("reason")))
+    """Add ``reason`` (null when accepted) and ``_json`` (the parsed VARIANT).
+
+    The value is parsed once into its own column; the checks and the decoding
+    both read that column.
+    """
+    parsed = messages.withColumn("_json", parse_message(F.col("value")))
+    checked = parsed.withColumn("reason", rejection_reason(F.col("value"), F.col("_json")))
+    return checked.withColumn("_json", parse_accepted(F.col("_json"), F.col("reason")))
 
 
 def validate(messages: DataFrame) -> DataFrame:
@@ -57,6 +62,17 @@ def quarantine_summary(messages: DataFrame) -> DataFrame:
                     (F.col("messages") / F.col("day_messages")).alias("share")))
 
 
+def accepted_rows(checked: DataFrame, columns: list[Column]) -> DataFrame:
+    """``columns`` for the accepted messages of a checked table.
+
+    The row is emitted through a generator rather than a filter: a filter on
+    the reason would be pushed below the projection that parses the message
+    and make Spark parse every accepted message twice.
+    """
+    keep = F.filter(F.array(F.struct(*columns)), lambda _: F.col("reason").isNull())
+    return checked.select(F.inline(keep))
+
+
 def rejected(checked: DataFrame) -> DataFrame:
     """Quarantine rows: position, reason and the raw value of rejected messages."""
     return checked.filter(F.col("reason").isNotNull()).select(*POSITION, "reason", "value")
@@ -79,8 +95,7 @@ def enrich(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     blank text; it is not cleaned. Redelivered messages are processed again.
     """
     checked = with_checks(messages)
-    accepted = checked.filter(F.col("reason").isNull()) \
-        .select(*POSITION, *decoded_fields(F.col("_json"))) \
+    accepted = accepted_rows(checked, [F.col(c) for c in POSITION] + decoded_fields(F.col("_json"))) \
         .withColumn("text_prepared", compose_text("summary", "reviewText"))
     return accepted, rejected(checked)
 
@@ -93,12 +108,13 @@ def encode(enriched: DataFrame, fields: list[str] = ENRICHED_FIELDS) -> DataFram
 def scored_projection(messages: DataFrame) -> DataFrame:
     """Short view of accepted scored messages: reviewer, product, input text and
     the prediction truncated to an integer (no name mapping)."""
-    checked = with_checks(messages).filter(F.col("reason").isNull())
     j = F.col("_json")
-    return checked.select(*POSITION, field_as(j, "reviewerID", "string").alias("reviewerID"),
-                          field_as(j, "asin", "string").alias("asin"),
-                          field_as(j, "text", "string").alias("text_input"),
-                          field_as(j, "prediction", "number_int").alias("predicted_sentiment"))
+    return accepted_rows(with_checks(messages), [
+        F.col("partition"), F.col("offset"),
+        field_as(j, "reviewerID", "string").alias("reviewerID"),
+        field_as(j, "asin", "string").alias("asin"),
+        field_as(j, "text", "string").alias("text_input"),
+        field_as(j, "prediction", "number_int").alias("predicted_sentiment")])
 
 
 def prediction_sentiment(parsed: Column) -> Column:
@@ -118,8 +134,8 @@ def prediction_records(messages: DataFrame, ingest_time: Column | None = None
     checked = with_checks(messages)
     j = F.col("_json")
     ts = ingest_time if ingest_time is not None else F.current_timestamp()
-    records = checked.filter(F.col("reason").isNull()).select(
-        *POSITION,
+    records = accepted_rows(checked, [
+        F.col("partition"), F.col("offset"),
         field_as(j, "reviewerID", "string").alias("reviewID"),
         field_as(j, "asin", "string").alias("asin"),
         field_as(j, "reviewerName", "string").alias("reviewerName"),
@@ -127,7 +143,7 @@ def prediction_records(messages: DataFrame, ingest_time: Column | None = None
         F.coalesce(field_as(j, "filtered", "string_array"),
                    F.array().cast("array<string>")).alias("filtered_words"),
         prediction_sentiment(j).alias("sentiment"),
-        ts.alias("timestamp"))
+        ts.alias("timestamp")])
     return records, rejected(checked)
 
 
