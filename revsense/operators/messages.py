@@ -123,6 +123,14 @@ def prediction_sentiment(parsed: Column) -> Column:
     return label_name(field_as(parsed, "prediction", "double"))
 
 
+def record_id() -> Column:
+    """A 24-hex-digit record id from the message position: 8 digits of topic
+    partition and 16 of offset. Unique per message, redeliveries included,
+    and the same when a batch is replayed."""
+    return F.concat(F.lpad(F.hex(F.col("partition").cast("long")), 8, "0"),
+                    F.lpad(F.hex(F.col("offset")), 16, "0")).cast("string")
+
+
 def prediction_records(messages: DataFrame, ingest_time: Column | None = None
                        ) -> tuple[DataFrame, DataFrame]:
     """Stored prediction records from scored messages, and the rejected messages.
@@ -130,6 +138,8 @@ def prediction_records(messages: DataFrame, ingest_time: Column | None = None
     ``reviewID`` copies the reviewer id (it is not a review key); a missing
     keyword list becomes an empty array. ``timestamp`` is the ingestion time:
     the micro-batch time in a stream, so a replayed batch stamps the same time.
+    Besides the record fields, rows carry ``record_id`` and the optional
+    ``source`` and ``score`` (the review's rating) that the reports read.
     """
     checked = with_checks(messages)
     j = F.col("_json")
@@ -143,7 +153,10 @@ def prediction_records(messages: DataFrame, ingest_time: Column | None = None
         F.coalesce(field_as(j, "filtered", "string_array"),
                    F.array().cast("array<string>")).alias("filtered_words"),
         prediction_sentiment(j).alias("sentiment"),
-        ts.alias("timestamp")])
+        ts.alias("timestamp"),
+        record_id().alias("record_id"),
+        field_as(j, "source", "string").alias("source"),
+        field_as(j, "overall", "double").alias("score")])
     return records, rejected(checked)
 
 

@@ -78,7 +78,7 @@ def score_enriched(enriched: DataFrame, model: PipelineModel) -> DataFrame:
     base = enriched.drop("label").withColumn("_model_text", model_text("summary", "reviewText"))
     scored = models.predict(model, base, text_col="_model_text")
     return scored.select("partition", "offset", "reviewerID", "asin", "reviewerName",
-                         F.col("text_prepared").alias("text"), "filtered", "prediction")
+                         F.col("text_prepared").alias("text"), "filtered", "prediction", "overall")
 
 
 def score_stream(raw: DataFrame, model: PipelineModel, out_dir: str, checkpoint_dir: str,
@@ -90,8 +90,8 @@ def score_stream(raw: DataFrame, model: PipelineModel, out_dir: str, checkpoint_
     """
     accepted, bad = messages.enrich(raw)
     scored = score_enriched(accepted, model)
-    scored = scored.withColumn("value", encode_json("reviewerID", "asin", "reviewerName", "text",
-                                                    "filtered", "prediction"))
+    scored = scored.withColumn("value", encode_json("reviewerID", "asin", "reviewerName", "overall",
+                                                    "text", "filtered", "prediction"))
     return [
         _start(scored, f"{out_dir}/scored", f"{checkpoint_dir}/scored", available_now, interval),
         _start(bad, f"{out_dir}/quarantine", f"{checkpoint_dir}/quarantine", available_now, interval),
@@ -102,8 +102,25 @@ def _history_rows(records: DataFrame) -> DataFrame:
     return records.withColumn("ingest_date", utc_date(F.col("timestamp")))
 
 
+def _start_history(records: DataFrame, history_dir: str, checkpoint: str, available_now: bool,
+                   interval: str, sink_format: str, sink_options: dict | None) -> StreamingQuery:
+    """Append history rows: Parquet partitioned by ingestion date, or any
+    streaming sink format (a document-store connector, say) with its options."""
+    rows = _history_rows(records)
+    if sink_format == "parquet":
+        return _start(rows, history_dir, checkpoint, available_now, interval,
+                      partition_by=["ingest_date"])
+    writer = (rows.writeStream.format(sink_format).outputMode("append")
+              .options(**(sink_options or {})).option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else \
+        writer.trigger(processingTime=interval)
+    return writer.start()
+
+
 def persist_stream(scored: DataFrame, history_dir: str, quarantine_dir: str, checkpoint_dir: str,
-                   available_now: bool = True, interval: str = "10 seconds") -> list[StreamingQuery]:
+                   available_now: bool = True, interval: str = "10 seconds",
+                   sink_format: str = "parquet", sink_options: dict | None = None
+                   ) -> list[StreamingQuery]:
     """Append prediction records to the history, partitioned by ingestion date.
 
     Append only: a redelivered message is stored again. Rejected messages go
@@ -111,15 +128,16 @@ def persist_stream(scored: DataFrame, history_dir: str, quarantine_dir: str, che
     """
     records, bad = messages.prediction_records(scored)
     return [
-        _start(_history_rows(records), history_dir, f"{checkpoint_dir}/history", available_now,
-               interval, partition_by=["ingest_date"]),
+        _start_history(records, history_dir, f"{checkpoint_dir}/history", available_now,
+                       interval, sink_format, sink_options),
         _start(bad, quarantine_dir, f"{checkpoint_dir}/quarantine", available_now, interval),
     ]
 
 
 def end_to_end_stream(raw: DataFrame, model: PipelineModel, history_dir: str, quarantine_dir: str,
                       checkpoint_dir: str, available_now: bool = True,
-                      interval: str = "10 seconds") -> list[StreamingQuery]:
+                      interval: str = "10 seconds", sink_format: str = "parquet",
+                      sink_options: dict | None = None) -> list[StreamingQuery]:
     """Raw messages to stored prediction records in one query, no intermediate topics."""
     accepted, bad = messages.enrich(raw)
     scored = score_enriched(accepted, model)
@@ -127,10 +145,13 @@ def end_to_end_stream(raw: DataFrame, model: PipelineModel, history_dir: str, qu
         "partition", "offset", F.col("reviewerID").alias("reviewID"), "asin", "reviewerName", "text",
         F.coalesce("filtered", F.array().cast("array<string>")).alias("filtered_words"),
         label_name(F.col("prediction")).alias("sentiment"),
-        F.current_timestamp().alias("timestamp"))
+        F.current_timestamp().alias("timestamp"),
+        messages.record_id().alias("record_id"),
+        F.lit(None).cast("string").alias("source"),
+        F.col("overall").alias("score"))
     return [
-        _start(_history_rows(records), history_dir, f"{checkpoint_dir}/history", available_now,
-               interval, partition_by=["ingest_date"]),
+        _start_history(records, history_dir, f"{checkpoint_dir}/history", available_now,
+                       interval, sink_format, sink_options),
         _start(bad, quarantine_dir, f"{checkpoint_dir}/quarantine", available_now, interval),
     ]
 

@@ -108,3 +108,18 @@ def test_refresh_stream_writes_the_dashboard_reports(spark, sf01):
             same(got.select(*expected.columns), expected)
         overview = spark.read.parquet(f"{run}/reports/overview_stats").collect()[0]
         assert overview.total == history.count()
+
+
+def test_reports_run_on_the_history_the_streams_write(spark, sf01):
+    from revsense.operators import reports
+    from revsense.sources.history import read_history
+    run = work_dir(spark, "t-history")
+    run_persist(spark, sf01, "scored_messages.parquet", run)
+    history = read_history(spark, f"{run}/history")
+    assert {"record_id", "source", "score", "ingest_date"} <= set(history.columns)
+    assert history.select("record_id").distinct().count() == history.count()
+    recent = reports.recent_reviews(history).collect()
+    assert [r["rank"] for r in recent] == list(range(1, 11))
+    overview = reports.overview_stats(history).collect()[0]
+    assert overview.total == history.count() and overview.avg_score is not None
+    assert reports.sentiment_over_time(history, 1, "hour", "latest").count() > 0
