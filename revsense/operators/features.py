@@ -1,10 +1,10 @@
 """Text features: documents, vocabulary, term counts, TF-IDF and label index.
 
 A document is one distinct complete review; its terms are the tokens of its
-model text without stop words (the empty token is a term). Per-document term
-counts are aggregated where the documents already sit (the deduplication
-shuffle partitions by review), so only one further shuffle, by term with
-map-side partial sums, is needed to fit a vocabulary.
+model text without stop words (the empty token is a term). Fitting a
+vocabulary needs no per-document shuffle: term and document counts come from
+one aggregation by term with map-side partial sums. Per-document term counts
+(for TF-IDF) combine map-side before their shuffle.
 """
 
 from __future__ import annotations

@@ -61,7 +61,8 @@ def stratified_split(df: DataFrame, seed: int = 42, stratum: str = "overall",
     Of a stratum's n reviews exactly floor(0.8 n) are train and
     floor(0.9 n) - floor(0.8 n) validation. Which reviews go where follows a
     seeded hash of the key, so it is repeatable and independent of
-    partitioning. Deduplication and ranking share one shuffle.
+    partitioning. Copies are dropped by a hash aggregate that combines them
+    before its shuffle; ranking then takes one shuffle by (stratum, bucket).
     """
     complete = drop_incomplete(df).withColumn("_h", seeded_hash(seed, "split", key))
     ranked = positions(complete, order=["_h", key], bucket=hash_bucket(F.col("_h")),

@@ -146,8 +146,8 @@ def random_split(df: DataFrame, weights: Sequence[float] = (0.9, 0.1),
 def eligible_for_sampling(df: DataFrame) -> DataFrame:
     """Narrow projection of complete reviews with their label.
 
-    Copies of a review are left in: the samplers reduce them to one row in
-    the same shuffle that ranks them.
+    Copies of a review are left in: the samplers reduce them to one row
+    (map-side first) before ranking.
     """
     return drop_incomplete(df.select("review_id", "reviewText", "overall")) \
         .select("review_id", rating_to_label("overall").alias("label"))

@@ -56,7 +56,7 @@ def training_sets(spark: SparkSession, tables_dir: str, seed: int, out_dir: str)
     also carry their model text, since all of them are scored. Training text
     is not written: balancing keeps at most three times ``target`` training
     reviews, and :func:`balanced_training_rows` fetches just those. The split
-    moves only four columns through its single shuffle.
+    moves only four columns through its shuffles.
     """
     reviews = _reviews(spark, tables_dir).select("review_id", "overall", "summary", "reviewText")
     split = prepare.stratified_split(reviews, seed).filter(F.col("split").isin("train", "validation"))
