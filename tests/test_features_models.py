@@ -14,6 +14,7 @@ def docs_frame(spark, texts_by_label):
     return spark.createDataFrame(rows, "review_id long, label int, filtered array<string>")
 
 
+# Made-up token lists per document, with ties and the empty token.
 DOCS = [
     (2, ["good", "good", "great", ""]), (2, ["good", "fine"]), (2, ["great", "zeta"]),
     (0, ["bad", "awful", "bad"]), (0, ["bad", "zeta", "alpha"]), (1, ["fine", "alpha", "ok"]),
@@ -120,7 +121,8 @@ def test_compare_models_ranks_by_macro_f1(spark):
 
 
 def test_model_maps_indices_back_to_labels(spark, tmp_path):
-    # Label 2 is the most frequent class, so its index is 0; names must still be right.
+    # Made-up training texts. Label 2 is the most frequent class, so its index
+    # is 0; names must still be right.
     texts = [("superb lovely", 2)] * 30 + [("dreadful broken", 0)] * 10 + [("middling plain", 1)] * 5
     train = spark.createDataFrame([(i, t, y) for i, (t, y) in enumerate(texts)],
                                   "review_id long, text string, label int")

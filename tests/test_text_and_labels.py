@@ -14,6 +14,7 @@ def one_col(spark, values, expr, type_="string"):
     return [r[0] for r in df.orderBy("i").select(expr(F.col("x"))).collect()]
 
 
+# Made-up review texts with the expected cleaning.
 CLEAN = [
     ("Great!!! 5 stars", "great  stars"),
     ("10/10 Don't buy", "  don t buy"),
@@ -60,6 +61,7 @@ def test_strip_digits(spark):
 
 
 def test_compose_text(spark):
+    # Made-up headlines and bodies.
     df = spark.createDataFrame(
         [(0, "Good", "Works"), (1, None, "Works"), (2, "Good", None), (3, None, None), (4, "", "\t"),
          (5, " ", " "), (6, "", " ")], "i int, s string, b string")
