@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revsense.functions.messages import rejection_reason
 from revsense.schemas import BROKER_RECORD
 
 
@@ -65,3 +66,20 @@ def as_topic_records(values: DataFrame, timestamp=None) -> DataFrame:
         ts.alias("timestamp"),
         F.lit(None).cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"))
+
+
+def publish_lines(spark: SparkSession, path: str, topic_dir: str,
+                  quarantine_dir: str | None = None) -> None:
+    """Publish a JSON Lines review file to a topic folder, one message per line.
+
+    Each line that is one strict JSON object is sent unchanged (all fields
+    kept); blank lines and lines that are not JSON objects are skipped, or
+    written with their reason to ``quarantine_dir`` when given. The file is
+    read in parallel splits; nothing passes through the driver.
+    """
+    lines = spark.read.text(path).select(F.col("value").cast("binary").alias("value"))
+    checked = lines.withColumn("reason", rejection_reason(F.col("value")))
+    good = checked.filter(F.col("reason").isNull()).select("value")
+    as_topic_records(good).write.mode("append").parquet(topic_dir)
+    if quarantine_dir:
+        checked.filter(F.col("reason").isNotNull()).write.mode("append").parquet(quarantine_dir)

@@ -47,3 +47,23 @@ def test_prepare_review_splits_job_matches_direct_split(spark, sf01):
     direct = prepare.prepare_splits(read_table(spark, sf01, "review_records")).select(*job.columns)
     assert job.exceptAll(direct).count() == 0 and direct.exceptAll(job).count() == 0
     assert job.filter(F.col("split") == "test").filter(F.col("label").isNotNull()).count() == 0
+
+
+def test_publish_lines_skips_invalid_lines(spark, tmp_path):
+    from revsense.operators import messages
+    from revsense.sources.messages import publish_lines
+    # Made-up review lines: two good objects, a blank line, junk and a non-object.
+    lines = ['{"reviewerID": "A1", "asin": "B1", "overall": 5.0, "extra": {"k": 1}}', "",
+             "{bad", '[1, 2]', '{"reviewerID": "A2", "reviewText": "Très bien"}']
+    src = tmp_path / "reviews.json"
+    src.write_text("\n".join(lines) + "\n", encoding="utf-8")
+    out = work_dir(spark, "t-publish")
+    publish_lines(spark, str(src), f"{out}/topic", f"{out}/quarantine")
+    topic = spark.read.parquet(f"{out}/topic")
+    values = sorted(r.value.decode("utf-8") for r in topic.collect())
+    assert values == sorted([lines[0], lines[4]])
+    assert topic.select("partition", "offset").distinct().count() == 2
+    assert sorted(r.reason for r in spark.read.parquet(f"{out}/quarantine").collect()) == \
+        ["blank", "not_json", "not_object"]
+    decoded = messages.decode(topic).collect()
+    assert sorted(r.reviewerID for r in decoded) == ["A1", "A2"]
