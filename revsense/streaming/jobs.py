@@ -47,9 +47,19 @@ def _start(df: DataFrame, path: str, checkpoint: str, available_now: bool, inter
 
 
 def wait_all(queries: list[StreamingQuery]) -> None:
-    """Block until every (available-now) query has finished; re-raise failures."""
-    for q in queries:
-        q.awaitTermination()
+    """Block until every (available-now) query has finished.
+
+    If one fails, the others are stopped (their checkpoints keep what they
+    committed) and the failure is raised.
+    """
+    try:
+        for q in queries:
+            q.awaitTermination()
+    except Exception:
+        for q in queries:
+            if q.isActive:
+                q.stop()
+        raise
 
 
 def enrich_stream(raw: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True,
