@@ -48,3 +48,21 @@ def test_batch_scoring_does_not_depend_on_partitioning(spark, sf01):
     best = F.greatest("prob_negative", "prob_neutral", "prob_positive")
     chosen = F.element_at(F.array("prob_negative", "prob_neutral", "prob_positive"), F.col("prediction") + 1)
     assert job.filter(chosen < best).count() == 0
+
+
+def test_no_review_is_on_both_sides_of_the_split(spark, sf01):
+    trained = training.train_sentiment_model(spark, sf01)
+    sets = spark.read.parquet(trained.sets_path)
+    train_ids = sets.filter(F.col("split") == "train").select("review_id")
+    validation_ids = trained.validation.select("review_id")
+    assert train_ids.intersect(validation_ids).count() == 0
+    assert validation_ids.distinct().count() == validation_ids.count()
+
+
+def test_vocabulary_does_not_depend_on_partitioning(spark, sf01):
+    from revsense.operators import features
+    docs = features.documents(read_table(spark, sf01, "review_records"))
+    one = features.fit_vocabulary(None, 500, 2, stats=features.corpus_term_statistics(docs.coalesce(1)))
+    many = features.fit_vocabulary(None, 500, 2, stats=features.corpus_term_statistics(docs.repartition(17)))
+    assert [tuple(r) for r in one.orderBy("term_index").collect()] == \
+        [tuple(r) for r in many.orderBy("term_index").collect()]
