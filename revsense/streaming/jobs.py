@@ -244,32 +244,42 @@ def keyword_top_stream(arrivals: DataFrame, out_path: str, checkpoint_dir: str,
     An update-mode aggregation keeps every word's count as state and hands
     each micro-batch the full counts of the words it changed. Counts only
     grow, so the new top k is the top k of the previous top k and the changed
-    words; replaying a batch gives the same table. Only ``k`` rows are kept
-    outside the state.
+    words. The previous top k is read from the slot the previous batch wrote,
+    and the new one goes to the other slot, so a batch that fails part-way
+    through a write is replayed from intact input. The result is then
+    published to ``out_path``. Only ``k`` rows per slot live outside the state.
     """
     rows = arrivals if not sentiment else arrivals.filter(F.col("sentiment") == sentiment)
     counts = (rows.select(F.explode("filtered_words").alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).cast("long").alias("count")))
     order = [F.desc("count"), F.asc("word")]
+    slots = f"{checkpoint_dir}/top"
 
     def merge(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        try:
-            kept = spark.read.parquet(out_path).select("word", "count").collect()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-            kept = []
+        kept = []
+        if batch_id > 0:
+            try:
+                kept = spark.read.parquet(f"{slots}/slot={(batch_id - 1) % 2}") \
+                    .filter(F.col("batch") == batch_id - 1).select("word", "count").collect()
+            except Exception as exc:
+                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                    raise
         previous = spark.createDataFrame(kept, "word string, count bigint")
         top = (previous.unionByName(changed.select("word", "count"))
                .groupBy("word").agg(F.max("count").alias("count"))
                .orderBy(*order).limit(k))
         ranked = top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-                            "word", "count")
-        ranked.coalesce(1).write.mode("overwrite").parquet(out_path)
+                            "word", "count").persist()
+        try:
+            ranked.withColumn("batch", F.lit(batch_id)).coalesce(1).write.mode("overwrite") \
+                .parquet(f"{slots}/slot={batch_id % 2}")
+            ranked.coalesce(1).write.mode("overwrite").parquet(out_path)
+        finally:
+            ranked.unpersist()
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(merge)
-              .option("checkpointLocation", checkpoint_dir))
+              .option("checkpointLocation", f"{checkpoint_dir}/state"))
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=every)
     return writer.start()
