@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from revsense.operators import messages
 from revsense.plans.training import train_sentiment_model
 from revsense.schemas import PREDICTION_RECORD
-from revsense.session import work_dir
+from revsense.session import materialize, work_dir
 from revsense.sources.messages import as_topic_records, read_message_folder
 from revsense.sources.tables import read_table
 from revsense.streaming import jobs
@@ -38,8 +38,14 @@ def validate_raw_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     raw = _topic(spark, tables_dir, "raw_messages")
     out = work_dir(spark, "validate")
-    messages.rejected(messages.with_checks(raw)).write.mode("overwrite").parquet(f"{out}/quarantine")
-    return messages.validate(raw)
+    # Check every message once; keep the raw value only for rejected ones.
+    reason = messages.rejection_reason(F.col("value"))
+    checked = materialize(
+        raw.select("partition", "offset", reason.alias("reason"), "value")
+        .withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))),
+        f"{out}/checked")
+    checked.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
+    return checked.select("partition", "offset", F.col("reason").isNull().alias("accepted"), "reason")
 
 
 def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
