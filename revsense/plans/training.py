@@ -27,8 +27,10 @@ from revsense.sources.tables import read_table
 
 # Rows of the balanced set up to which it is broadcast to the training-text join.
 BROADCAST_BALANCED_LIMIT = 2_000_000
-# Balanced training rows per partition while a classifier is fitted.
-TRAINING_ROWS_PER_PARTITION = 2_000
+# Balanced training rows per partition while a classifier is fitted: tree
+# ensembles build levels in parallel across partitions, while the linear and
+# naive Bayes optimisers pay a task per partition on every pass.
+TRAINING_ROWS_PER_PARTITION = {"tree": 2_000, "other": 20_000}
 
 RESULT_COLUMNS = ["review_id", "label", "prediction", "prob_negative", "prob_neutral", "prob_positive"]
 
@@ -113,10 +115,11 @@ def train_sentiment_model(spark: SparkSession, tables_dir: str,
     out_dir = work_dir(spark, f"train-{classifier}")
     sets = shared_training_sets(spark, tables_dir, seed)
     train = sets.filter(F.col("split") == "train")
-    # The balanced set holds at most 3 x target rows: a few partitions keep
-    # each optimiser iteration to a few tasks.
+    # The balanced set holds at most 3 x target rows; size its partitions to
+    # the classifier.
+    per_part = TRAINING_ROWS_PER_PARTITION["tree" if classifier.startswith("random_forest") else "other"]
     examples = balanced_training_rows(_reviews(spark, tables_dir), train, target, seed) \
-        .coalesce(max(1, -(-3 * target // TRAINING_ROWS_PER_PARTITION))).persist()
+        .coalesce(max(1, -(-3 * target // per_part))).persist()
     try:
         model = models.fit_sentiment_model(examples, classifier, vocab_size, min_df)
     finally:
