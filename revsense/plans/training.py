@@ -7,8 +7,10 @@ text built from the cleaned headline and body, a vocabulary of at most
 the classifier. The validation side is scored and evaluated; it is never
 seen in training.
 
-A fitted model is cached per session, table folder and settings so that the
-scoring and round-trip jobs of one application reuse it.
+A fitted model is cached per application, table folder and settings, and the
+written split per application, table folder and seed, so that the other
+classifiers and the scoring and round-trip jobs of one application reuse
+them.
 """
 
 from __future__ import annotations
@@ -37,6 +39,8 @@ RESULT_COLUMNS = ["review_id", "label", "prediction", "prob_negative", "prob_neu
 
 @dataclass
 class TrainedModel:
+    """A fitted pipeline, where it was saved, its scored validation reviews
+    and the written split it was trained on."""
     classifier: str
     model: PipelineModel
     path: str
