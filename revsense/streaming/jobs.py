@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,13 +34,12 @@ RECORD_COLUMNS = ["partition", "offset", *messages.RECORD_FIELDS]
 
 
 def _start(df: DataFrame, path: str, checkpoint: str, available_now: bool, interval: str,
-           partition_by: list[str] | None = None, name: str | None = None) -> StreamingQuery:
+           partition_by: list[str] | None = None) -> StreamingQuery:
+    """Start an append-mode Parquet file sink, exactly-once through its own log."""
     writer = (df.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if name:
-        writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=interval)
     return writer.start(path)
@@ -283,8 +282,3 @@ def keyword_top_stream(arrivals: DataFrame, out_path: str, checkpoint_dir: str,
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=every)
     return writer.start()
-
-
-def read_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Read a file-sink folder; only committed micro-batches are visible."""
-    return spark.read.parquet(path)
