@@ -16,12 +16,14 @@ range partitions and per-partition offsets instead.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_BITS = 12
+MAX_BUCKET_BITS = 24
 
 
 def seeded_hash(seed: int, purpose: str, *keys: Column | str) -> Column:
@@ -39,6 +41,14 @@ def hash_bucket(h: Column, bits: int = DEFAULT_BUCKET_BITS) -> Column:
     return F.shiftrightunsigned(h, 64 - bits)
 
 
+def bucket_bits(df: DataFrame, per_split: int = 4) -> int:
+    """Hash-bucket bits for ranking ``df``: at least 4,096 buckets and about
+    ``per_split`` buckets per input split, so a bucket stays a fraction of a
+    split however large the input (capped at 2**24 buckets)."""
+    n = max(1, df.rdd.getNumPartitions()) * per_split
+    return max(DEFAULT_BUCKET_BITS, min(MAX_BUCKET_BITS, math.ceil(math.log2(n))))
+
+
 def unit_interval(h: Column) -> Column:
     """Map a 64-bit hash to a double uniform on [0, 1)."""
     return F.shiftrightunsigned(h, 11).cast("double") / F.lit(float(1 << 53))
@@ -86,11 +96,13 @@ def range_positions(df: DataFrame, order: Sequence[Column | str], out: str = "po
     ``order`` must be unique per row. Rows are range-partitioned on it (the
     sampled boundaries split any hot value range evenly), sorted inside each
     partition and numbered there; per-partition counts, one row per
-    partition, give the offsets. The partition count is fixed, so adaptive
-    execution leaves the range partitions as they are and both uses of the
-    shuffle see the same partitions.
+    partition, give the offsets. There are at least as many range partitions
+    as input splits, so each stays about a split's size. The count is fixed,
+    so adaptive execution leaves the range partitions as they are and both
+    uses of the shuffle see the same partitions.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                          df.rdd.getNumPartitions())
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_rp_id", F.monotonically_increasing_id()))
     ranged = ranged.withColumns({"_rp_part": F.shiftright("_rp_id", 33),

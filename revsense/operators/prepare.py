@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from revsense.functions.labels import is_rated, rating_to_label
 from revsense.functions.text import clean_text, model_text
-from revsense.operators.ordering import hash_bucket, positions, seeded_hash
+from revsense.operators.ordering import bucket_bits, hash_bucket, positions, seeded_hash
 
 SPLITS = ("train", "validation", "test")
 TEXT_COLUMNS = ("reviewText", "summary", "reviewerName")
@@ -65,7 +65,8 @@ def stratified_split(df: DataFrame, seed: int = 42, stratum: str = "overall",
     before its shuffle; ranking then takes one shuffle by (stratum, bucket).
     """
     complete = drop_incomplete(df).withColumn("_h", seeded_hash(seed, "split", key))
-    ranked = positions(complete, order=["_h", key], bucket=hash_bucket(F.col("_h")),
+    ranked = positions(complete, order=["_h", key],
+                       bucket=hash_bucket(F.col("_h"), bucket_bits(complete)),
                        groups=[stratum], out="_rank", group_size="_n", dedup=True)
     return (ranked.withColumn("split", split_cut(F.col("_n"), F.col("_rank")))
             .drop("_h", "_rank", "_n"))

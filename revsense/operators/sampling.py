@@ -13,7 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revsense.operators.ordering import hash_bucket, positions, range_positions, seeded_hash, unit_interval
+from revsense.operators.ordering import (
+    bucket_bits, hash_bucket, positions, range_positions, seeded_hash, unit_interval,
+)
 from revsense.functions.labels import rating_to_label
 from revsense.operators.prepare import drop_incomplete
 
@@ -25,7 +27,7 @@ def ranked_in_class(reviews: DataFrame, seed: int, purpose: str = "sample",
     Adds ``class_rank`` (1-based) and ``class_size``.
     """
     keyed = reviews.withColumn("_h", seeded_hash(seed, purpose, key))
-    return positions(keyed, order=["_h", key], bucket=hash_bucket(F.col("_h")),
+    return positions(keyed, order=["_h", key], bucket=hash_bucket(F.col("_h"), bucket_bits(keyed)),
                      groups=["label"], out="class_rank", group_size="class_size",
                      dedup=True).drop("_h")
 

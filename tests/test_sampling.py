@@ -144,3 +144,10 @@ def test_shuffle_rows_with_a_hot_copy_group(spark):
     out = sampling.shuffle_rows(df).collect()
     assert sorted(r.position for r in out) == list(range(1, 3001))
     assert Counter(r.review_id for r in out) == Counter(r[0] for r in rows)
+
+
+def test_bucket_bits_grow_with_input_splits(spark):
+    from revsense.operators.ordering import bucket_bits
+    assert bucket_bits(spark.range(100)) == 12
+    assert bucket_bits(spark.range(0, 100000, numPartitions=5000)) == 15
+    assert bucket_bits(spark.range(0, 100000, numPartitions=5000), per_split=10 ** 6) == 24
