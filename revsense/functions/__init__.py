@@ -1,0 +1 @@
+"""Column expressions: text cleaning, labels, tokens, JSON messages, UTC time."""

@@ -1,0 +1 @@
+"""Table operators: preparation, sampling, ranks, features, models, evaluation, reports, messages."""
