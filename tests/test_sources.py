@@ -67,3 +67,21 @@ def test_publish_lines_skips_invalid_lines(spark, tmp_path):
         ["blank", "not_json", "not_object"]
     decoded = messages.decode(topic).collect()
     assert sorted(r.reviewerID for r in decoded) == ["A1", "A2"]
+
+
+def test_stamp_ingestion(spark, sf01):
+    import datetime as dt
+    fixed = dt.datetime(2024, 12, 31, 23, 30, tzinfo=dt.timezone(dt.timedelta(hours=-5)))
+    rows = preparation.stamp_ingestion(spark, sf01, now=fixed).collect()
+    assert len(rows) == read_table(spark, sf01, "review_records").count()
+    assert {r.ingest_date for r in rows} == {dt.date(2025, 1, 1)}
+    assert len({r.ingest_time for r in rows}) == 1
+    live = preparation.stamp_ingestion(spark, sf01).select("ingest_time").distinct().count()
+    assert live == 1
+
+
+def test_infer_review_schema_reads_the_training_set(spark, sf01):
+    inferred = preparation.infer_review_schema(spark, sf01)
+    assert {"review_id", "reviewText", "overall", "label", "helpful"} <= set(inferred.columns)
+    assert inferred.count() == preparation.train_label_counts(spark, sf01).agg(F.sum("count")).first()[0]
+    assert dict(inferred.dtypes)["overall"] == "double"
