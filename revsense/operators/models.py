@@ -137,5 +137,9 @@ def save_model(model: PipelineModel, path: str) -> str:
     return path
 
 
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def load_model(path: str, spark=None) -> PipelineModel:
+    """Load a saved pipeline, optionally through a given session."""
+    reader = PipelineModel.read()
+    if spark is not None:
+        reader = reader.session(spark)
+    return reader.load(path)

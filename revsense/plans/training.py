@@ -183,8 +183,8 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     first model's outputs are renamed before the reloaded one runs.
     """
     trained = train_sentiment_model(spark, tables_dir)
-    reloaded = models.load_model(trained.path)
     other = spark.newSession()
+    reloaded = models.load_model(trained.path, other)
     rows = other.read.parquet(trained.sets_path) \
         .filter(F.col("split") == "validation").select("review_id", "text")
     first = models.predict(trained.model, rows).select(
