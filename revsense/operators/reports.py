@@ -197,6 +197,19 @@ def sentiment_by_product(history: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).cast("long").alias("total")))
 
 
+def product_sentiment_trend(history: DataFrame, days: int | None = 30, as_of=None) -> DataFrame:
+    """Per product and UTC day in the window: zero-filled counts per sentiment.
+
+    One aggregation by (product, day) with conditional counts; a product that
+    holds a large share of the rows costs one partial row per task and day.
+    """
+    kept = lookback(history, days, as_of, zero_means_all=False) \
+        .filter(F.col("timestamp").isNotNull())
+    return (kept.groupBy("asin", utc_date(F.col("timestamp")).alias("day"))
+            .agg(*[count_if_equal("sentiment", s).alias(s) for s in ALL_SENTIMENTS],
+                 F.count(F.lit(1)).cast("long").alias("total")))
+
+
 def newest_first() -> list[Column]:
     return [F.desc_nulls_last("timestamp"), F.asc("record_id")]
 

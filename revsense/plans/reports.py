@@ -258,3 +258,22 @@ SELECT asin,
        count(*) AS total
 FROM prediction_store GROUP BY asin
 """
+
+
+def product_sentiment_trend(spark: SparkSession, tables_dir: str, days: int | None = 30,
+                            as_of="latest") -> DataFrame:
+    """Stored predictions per product and UTC day over a look-back window."""
+    return reports.product_sentiment_trend(_history(spark, tables_dir), days, as_of)
+
+
+PRODUCT_SENTIMENT_TREND_SQL = """
+SELECT asin, CAST(timezone('UTC', "timestamp") AS DATE) AS day,
+       count(*) FILTER (WHERE sentiment = 'positive') AS positive,
+       count(*) FILTER (WHERE sentiment = 'neutral') AS neutral,
+       count(*) FILTER (WHERE sentiment = 'negative') AS negative,
+       count(*) FILTER (WHERE sentiment = 'unknown') AS unknown,
+       count(*) AS total
+FROM prediction_store
+WHERE "timestamp" >= (SELECT max("timestamp") FROM prediction_store) - INTERVAL 720 HOUR
+GROUP BY 1, 2
+"""

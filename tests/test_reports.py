@@ -19,6 +19,7 @@ CASES = [
     (plans.time_bucket, plans.TIME_BUCKET_SQL),
     (plans.bucket_label, plans.BUCKET_LABEL_SQL),
     (plans.sentiment_by_product, plans.SENTIMENT_BY_PRODUCT_SQL),
+    (plans.product_sentiment_trend, plans.PRODUCT_SENTIMENT_TREND_SQL),
 ]
 
 
