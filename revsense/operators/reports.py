@@ -288,6 +288,33 @@ def top_keywords_by_sentiment(history: DataFrame, days: int | None = None, as_of
             .select("sentiment", "rank", "word", "count"))
 
 
+def keyword_lift_by_sentiment(history: DataFrame, days: int | None = None, as_of=None,
+                              k: int = 10, min_count: int = 5) -> DataFrame:
+    """The keywords most characteristic of each sentiment.
+
+    lift = (occurrences in the sentiment / keyword occurrences of the
+    sentiment) / (occurrences overall / keyword occurrences overall), for words
+    seen at least ``min_count`` times overall; the top ``k`` per negative,
+    neutral and positive by lift, then count, then word. Counts combine
+    map-side; the per-sentiment totals (three rows) are broadcast.
+    """
+    if k <= 0:
+        raise ValueError("k must be positive")
+    counts = keyword_counts(lookback(history, days, as_of), ("sentiment",))
+    overall = counts.agg(F.sum("count")).scalar()
+    per_word = counts.groupBy("word").agg(F.sum("count").alias("word_total"))
+    named = counts.filter(F.col("sentiment").isin(*LABEL_NAMES.values()))
+    per_sentiment = named.groupBy("sentiment").agg(F.sum("count").alias("sentiment_total"))
+    lift = (F.col("count") / F.col("sentiment_total")) / (F.col("word_total") / overall)
+    order = Window.partitionBy("sentiment").orderBy(F.desc("lift"), F.desc("count"), F.asc("word"))
+    return (named.join(per_word, "word").filter(F.col("word_total") >= min_count)
+            .join(F.broadcast(per_sentiment), "sentiment")
+            .withColumn("lift", lift.cast("double"))
+            .withColumn("rank", F.row_number().over(order).cast("int"))
+            .filter(F.col("rank") <= k)
+            .select("sentiment", "rank", "word", "count", "lift"))
+
+
 def time_buckets(history: DataFrame, interval: str = "day") -> DataFrame:
     """Each record's UTC time bucket (null for a null timestamp)."""
     return history.select("record_id", time_bucket(F.col("timestamp"), interval).alias("bucket"))

@@ -277,3 +277,30 @@ FROM prediction_store
 WHERE "timestamp" >= (SELECT max("timestamp") FROM prediction_store) - INTERVAL 720 HOUR
 GROUP BY 1, 2
 """
+
+
+def keyword_lift_by_sentiment(spark: SparkSession, tables_dir: str, days: int | None = None,
+                              as_of="latest", k: int = 10, min_count: int = 5) -> DataFrame:
+    """The ten keywords most characteristic of each sentiment, by lift."""
+    return reports.keyword_lift_by_sentiment(_history(spark, tables_dir), days, as_of, k, min_count)
+
+
+KEYWORD_LIFT_BY_SENTIMENT_SQL = """
+WITH w AS (SELECT sentiment, unnest(filtered_words) AS word FROM prediction_store),
+c AS (SELECT sentiment, word, count(*) AS count FROM w GROUP BY sentiment, word),
+o AS (SELECT sum(count) AS overall FROM c),
+pw AS (SELECT word, sum(count) AS word_total FROM c GROUP BY word),
+ps AS (SELECT sentiment, sum(count) AS sentiment_total FROM c
+       WHERE sentiment IN ('negative', 'neutral', 'positive') GROUP BY sentiment),
+l AS (
+  SELECT c.sentiment, c.word, c.count,
+         (c.count::DOUBLE / ps.sentiment_total) / (pw.word_total::DOUBLE / o.overall) AS lift
+  FROM c JOIN pw USING (word) JOIN ps USING (sentiment), o
+  WHERE pw.word_total >= 5),
+r AS (
+  SELECT sentiment,
+         CAST(row_number() OVER (PARTITION BY sentiment ORDER BY lift DESC, count DESC, word) AS INTEGER) AS rank,
+         word, count, lift
+  FROM l)
+SELECT * FROM r WHERE rank <= 10
+"""
