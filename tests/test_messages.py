@@ -145,3 +145,20 @@ def test_quarantine_summary_matches_strict_parser(spark, sf01):
     assert {k: v[0] for k, v in got.items()} == dict(want)
     for (day, _), (n, share) in got.items():
         assert abs(share - n / per_day[day]) < 1e-12
+
+
+def test_published_messages_parse_back_to_the_rows(spark, sf01):
+    import math
+    from collections import Counter
+    from revsense.plans.streams import publish_review_file
+    from revsense.schemas import REVIEW_RECORD
+    rows = pq.read_table(os.path.join(sf01, "review_records.parquet")).to_pylist()
+    got = [json.loads(r.value) for r in publish_review_file(spark, sf01).collect()]
+    assert len(got) == len(rows)
+
+    def key(obj):
+        return tuple((name, None if isinstance(v, float) and math.isnan(v) else
+                      (tuple(v) if isinstance(v, list) else v))
+                     for name, v in sorted(obj.items()))
+    assert all(set(g) == set(REVIEW_RECORD.fieldNames()) for g in got)
+    assert Counter(key(g) for g in got) == Counter(key(r) for r in rows)
