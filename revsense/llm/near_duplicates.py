@@ -21,6 +21,7 @@ BANDS, ROWS = 12, 4
 #: Document frequencies are counted in this many slots. Shingles in a slot share its count, so frequencies
 #: below about 1 in 1,000 documents are not told apart, at any size of the corpus.
 SLOT_BITS = 17
+RARITY = 0.2
 _HASH_BITS = np.uint64(48)
 _HASH_MASK = np.uint64((1 << 48) - 1)
 
@@ -66,7 +67,13 @@ def _slot(keys: np.ndarray) -> np.ndarray:
 
 
 def rarity(docs: DataFrame) -> np.ndarray:
-    """The inverse document frequency of each slot, over all documents."""
+    """The weight of each slot: 1, and up to ``RARITY`` more for rare shingles.
+
+    The bonus is the inverse document frequency over all documents, scaled to
+    its maximum. It is small on purpose: the shingles of a large group of near
+    copies are common, and with full weight on the rare words that differ, the
+    group would fall apart.
+    """
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << SLOT_BITS, np.int64)
         for batch in batches:
@@ -78,7 +85,8 @@ def rarity(docs: DataFrame) -> np.ndarray:
     counted = docs.select("text").mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
     found = np.zeros(1 << SLOT_BITS)
     found[counted["slot"].to_numpy(np.int64)] = counted["n"]
-    return np.log1p(max(1, docs.count()) / np.maximum(found, 1)).astype(np.float32)
+    idf = np.log1p(max(1, docs.count()) / np.maximum(found, 1))
+    return (1 + RARITY * idf / idf.max()).astype(np.float32)
 
 
 def band_keys(keys: np.ndarray, times: np.ndarray, rows: int, idf: np.ndarray) -> np.ndarray:
@@ -174,6 +182,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     texts = materialize(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), f"{folder}/texts")
 
     links = spark.createDataFrame([], "a long, b long")
+    linked = spark.createDataFrame([], "node long, component long")
     classes = members.select("doc_id", F.col("doc_id").alias("class_id")).distinct()
     step = 0
     while not members.isEmpty():
@@ -193,8 +202,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         step += 1
         members = materialize(left.join(several, "key"), f"{folder}/members-{step}")
 
-    nodes = connected_components(links)
-    firsts = first.join(nodes, F.col("first") == F.col("node"), "left").select("same", F.coalesce("component", "first").alias("class_id"))
+    firsts = first.join(linked, F.col("first") == F.col("node"), "left").select("same", F.coalesce("component", "first").alias("class_id"))
     return signed.join(firsts, "same").groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
 
 
