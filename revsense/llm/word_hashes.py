@@ -79,3 +79,11 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, splits: np.ndarray = IS_BL
     starts = np.flatnonzero(inside & (edge[:-1] | np.r_[True, ~inside][:-1]))
     ends = np.flatnonzero(inside & (edge[1:] | np.r_[~inside, True][1:])) + 1
     return Words(mix((sums[ends] - sums[starts]) * inverse[starts]), starts, ends, np.searchsorted(starts, offsets), sums, inverse)
+
+
+def hash_windows(data: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the ``size`` bytes from each place of the data, as far as they fit."""
+    power, inverse = _POWERS if len(data) < CHUNK_BYTES else _powers(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:len(data)], out=sums[1:])
+    return mix((sums[size:] - sums[:-size]) * inverse[:max(0, len(data) + 1 - size)])
