@@ -13,7 +13,7 @@ null instead of being coerced.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # JSON insignificant white space.
@@ -21,7 +21,7 @@ JSON_SPACE = r"[ \t\r\n]"
 # A complete JSON string literal (possessive loops keep long strings cheap).
 JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 # A complete JSON scalar: string, number, true, false or null.
-JSON_SCALAR = (r'^(?:' + r'"(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*"'
+JSON_SCALAR = (r'^(?:' + r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
                r'|-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?'
                r'|true|false|null)$')
 
@@ -60,7 +60,14 @@ def _single_container(trimmed: Column) -> Column:
 
 
 def parse_message(value: Column) -> Column:
-    """The message parsed into a VARIANT; null when the parser rejects it."""
+    """The message parsed into a VARIANT; null when the parser rejects it.
+
+    A repeated key is valid JSON and its last value counts, which the parser
+    has to be told before the expression is built.
+    """
+    session = SparkSession.getActiveSession()
+    if session is not None:
+        session.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return F.try_parse_json(message_text(value))
 
 

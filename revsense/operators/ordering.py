@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revsense.session import materialize, work_dir
+
 DEFAULT_BUCKET_BITS = 12
 MAX_BUCKET_BITS = 24
 
@@ -97,9 +99,9 @@ def range_positions(df: DataFrame, order: Sequence[Column | str], out: str = "po
     sampled boundaries split any hot value range evenly), sorted inside each
     partition and numbered there; per-partition counts, one row per
     partition, give the offsets. There are at least as many range partitions
-    as input splits, so each stays about a split's size. The count is fixed,
-    so adaptive execution leaves the range partitions as they are and both
-    uses of the shuffle see the same partitions.
+    as input splits, so each stays about a split's size. The numbered
+    rows are written to the shared folder before they are counted, so that
+    rows and offsets come from the same partitions.
     """
     n = partitions or max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
                           df.rdd.getNumPartitions())
@@ -107,6 +109,7 @@ def range_positions(df: DataFrame, order: Sequence[Column | str], out: str = "po
               .withColumn("_rp_id", F.monotonically_increasing_id()))
     ranged = ranged.withColumns({"_rp_part": F.shiftright("_rp_id", 33),
                                  "_rp_idx": F.col("_rp_id").bitwiseAND((1 << 33) - 1)})
+    ranged = materialize(ranged, work_dir(df.sparkSession, "ranks"))
     sizes = ranged.groupBy("_rp_part").agg(F.count(F.lit(1)).alias("_rp_n"))
     before = Window.orderBy("_rp_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_rp_part", F.coalesce(F.sum("_rp_n").over(before), F.lit(0)).alias("_rp_off"))

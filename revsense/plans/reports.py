@@ -1,9 +1,10 @@
 """Dashboard report jobs over the stored prediction history.
 
 Each job reads the ``prediction_store`` table of a table folder. Reports with
-a look-back window take ``as_of``: an instant, ``"latest"`` (the default:
-the newest stored timestamp, so a report over exported history is
-reproducible) or ``None`` for the current time as a live dashboard uses.
+a look-back window take ``as_of``: an instant (by default ``REPORT_DATE``, the
+end of the exported history), ``None`` for the current time as a live
+dashboard uses, or ``"latest"`` for the newest stored timestamp, which a
+single record with a wrong clock can move.
 
 The ``*_SQL`` constants state the same results in plain SQL over a view
 named ``prediction_store`` (DuckDB dialect); the tests compare both.
@@ -16,13 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from revsense.operators import reports
 from revsense.sources.tables import read_table
 
+REPORT_DATE = "2025-01-01T00:00:00Z"
+
 
 def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "prediction_store")
 
 
 def sentiment_counts(spark: SparkSession, tables_dir: str, days: int | None = None,
-                     as_of="latest") -> DataFrame:
+                     as_of=REPORT_DATE) -> DataFrame:
     """Stored predictions per sentiment, optionally over the last ``days``."""
     return reports.sentiment_counts(_history(spark, tables_dir), days, as_of)
 
@@ -33,7 +36,7 @@ SELECT sentiment, count(*) AS count FROM prediction_store GROUP BY sentiment
 
 
 def sentiment_over_time(spark: SparkSession, tables_dir: str, days: int | None = 30,
-                        interval: str = "day", as_of="latest") -> DataFrame:
+                        interval: str = "day", as_of=REPORT_DATE) -> DataFrame:
     """Stored predictions per UTC time bucket and sentiment over a look-back window."""
     return reports.sentiment_over_time(_history(spark, tables_dir), days, interval, as_of)
 
@@ -42,7 +45,7 @@ SENTIMENT_OVER_TIME_SQL = """
 SELECT strftime(timezone('UTC', "timestamp"), '%Y-%m-%d') AS bucket, sentiment,
        count(*) AS count
 FROM prediction_store
-WHERE "timestamp" >= (SELECT max("timestamp") FROM prediction_store) - INTERVAL 720 HOUR
+WHERE "timestamp" >= TIMESTAMP '2025-01-01 00:00:00' - INTERVAL 720 HOUR
 GROUP BY 1, 2
 """
 
@@ -95,7 +98,7 @@ FROM c
 
 
 def sentiment_distribution(spark: SparkSession, tables_dir: str, days: int | None = None,
-                           as_of="latest") -> DataFrame:
+                           as_of=REPORT_DATE) -> DataFrame:
     """Each sentiment label's count and whole-number share in a window."""
     return reports.sentiment_distribution(_history(spark, tables_dir), days, as_of)
 
@@ -113,7 +116,7 @@ FROM c, t
 
 
 def trend_matrix(spark: SparkSession, tables_dir: str, days: int | None = 30,
-                 interval: str = "day", as_of="latest") -> DataFrame:
+                 interval: str = "day", as_of=REPORT_DATE) -> DataFrame:
     """One row per time bucket with zero-filled counts per sentiment."""
     return reports.trend_matrix(_history(spark, tables_dir), days, interval, as_of)
 
@@ -121,7 +124,7 @@ def trend_matrix(spark: SparkSession, tables_dir: str, days: int | None = 30,
 TREND_MATRIX_SQL = """
 WITH k AS (
   SELECT timezone('UTC', "timestamp") AS ts, sentiment FROM prediction_store
-  WHERE "timestamp" >= (SELECT max("timestamp") FROM prediction_store) - INTERVAL 720 HOUR)
+  WHERE "timestamp" >= TIMESTAMP '2025-01-01 00:00:00' - INTERVAL 720 HOUR)
 SELECT strftime(ts, '%Y-%m-%d') AS bucket, strftime(ts, '%b %-d') AS label,
        count(*) FILTER (WHERE sentiment = 'positive') AS positive,
        count(*) FILTER (WHERE sentiment = 'neutral') AS neutral,
@@ -180,7 +183,7 @@ FROM r
 
 
 def top_keywords(spark: SparkSession, tables_dir: str, sentiment: str | None = None,
-                 days: int | None = None, as_of="latest", k: int = 10) -> DataFrame:
+                 days: int | None = None, as_of=REPORT_DATE, k: int = 10) -> DataFrame:
     """The k most frequent stored keywords, optionally for one sentiment and window."""
     return reports.top_keywords(_history(spark, tables_dir), sentiment, days, as_of, k)
 
@@ -194,7 +197,7 @@ FROM c ORDER BY count DESC, word LIMIT 10
 
 
 def top_keywords_by_sentiment(spark: SparkSession, tables_dir: str, days: int | None = None,
-                              as_of="latest", k: int = 10) -> DataFrame:
+                              as_of=REPORT_DATE, k: int = 10) -> DataFrame:
     """The ten most frequent stored keywords for each of the three classes."""
     return reports.top_keywords_by_sentiment(_history(spark, tables_dir), days, as_of, k)
 
@@ -261,7 +264,7 @@ FROM prediction_store GROUP BY asin
 
 
 def product_sentiment_trend(spark: SparkSession, tables_dir: str, days: int | None = 30,
-                            as_of="latest") -> DataFrame:
+                            as_of=REPORT_DATE) -> DataFrame:
     """Stored predictions per product and UTC day over a look-back window."""
     return reports.product_sentiment_trend(_history(spark, tables_dir), days, as_of)
 
@@ -274,13 +277,13 @@ SELECT asin, CAST(timezone('UTC', "timestamp") AS DATE) AS day,
        count(*) FILTER (WHERE sentiment = 'unknown') AS unknown,
        count(*) AS total
 FROM prediction_store
-WHERE "timestamp" >= (SELECT max("timestamp") FROM prediction_store) - INTERVAL 720 HOUR
+WHERE "timestamp" >= TIMESTAMP '2025-01-01 00:00:00' - INTERVAL 720 HOUR
 GROUP BY 1, 2
 """
 
 
 def keyword_lift_by_sentiment(spark: SparkSession, tables_dir: str, days: int | None = None,
-                              as_of="latest", k: int = 10, min_count: int = 5) -> DataFrame:
+                              as_of=REPORT_DATE, k: int = 10, min_count: int = 5) -> DataFrame:
     """The ten keywords most characteristic of each sentiment, by lift."""
     return reports.keyword_lift_by_sentiment(_history(spark, tables_dir), days, as_of, k, min_count)
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revsense.operators import messages
+from revsense.plans.reports import REPORT_DATE
 from revsense.plans.training import train_sentiment_model
 from revsense.schemas import PREDICTION_RECORD
 from revsense.session import materialize, work_dir
@@ -146,7 +147,7 @@ def read_message_folder_history(spark: SparkSession, tables_dir: str) -> DataFra
 
 def refresh_dashboard_reports(spark: SparkSession, tables_dir: str, days: int | None = None,
                               sentiment: str | None = None, interval: str = "day",
-                              as_of="latest") -> DataFrame:
+                              as_of=REPORT_DATE) -> DataFrame:
     """Recompute the six dashboard reports as predictions arrive.
 
     Runs the refresh stream once over what has arrived (a deployment runs it

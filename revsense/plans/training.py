@@ -55,6 +55,12 @@ def _reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "review_records")
 
 
+def _table_state(spark: SparkSession, tables_dir: str) -> tuple:
+    """The review table's files with size and time of change: equal as long as the table is."""
+    files = _reviews(spark, tables_dir).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    return tuple(sorted(map(tuple, files.distinct().collect())))
+
+
 def training_sets(spark: SparkSession, tables_dir: str, seed: int, out_dir: str) -> DataFrame:
     """Train and validation keys of the stratified split, written to shared storage.
 
@@ -77,7 +83,7 @@ _SETS: dict[tuple, str] = {}
 def shared_training_sets(spark: SparkSession, tables_dir: str, seed: int) -> DataFrame:
     """The split of one table folder and seed, written once per application and
     shared by every classifier trained on it."""
-    key = (spark.sparkContext.applicationId, tables_dir, seed)
+    key = (spark.sparkContext.applicationId, _table_state(spark, tables_dir), seed)
     if key not in _SETS:
         out_dir = work_dir(spark, "training-sets")
         training_sets(spark, tables_dir, seed, out_dir)
@@ -113,7 +119,7 @@ def train_sentiment_model(spark: SparkSession, tables_dir: str,
     mapping), ``validation`` (scored validation reviews), ``holdout``,
     ``classification_report`` and ``confusion_matrix``.
     """
-    key = (spark.sparkContext.applicationId, tables_dir, classifier, seed, target, vocab_size, min_df)
+    key = (spark.sparkContext.applicationId, _table_state(spark, tables_dir), classifier, seed, target, vocab_size, min_df)
     if key in _TRAINED:
         return _TRAINED[key]
     out_dir = work_dir(spark, f"train-{classifier}")
@@ -123,7 +129,8 @@ def train_sentiment_model(spark: SparkSession, tables_dir: str,
     # the classifier.
     per_part = TRAINING_ROWS_PER_PARTITION["tree" if classifier.startswith("random_forest") else "other"]
     examples = balanced_training_rows(_reviews(spark, tables_dir), train, target, seed) \
-        .coalesce(max(1, -(-3 * target // per_part))).persist()
+        .repartition(max(1, -(-3 * target // per_part)), "review_id") \
+        .sortWithinPartitions("review_id", "label").persist()
     try:
         model = models.fit_sentiment_model(examples, classifier, vocab_size, min_df)
     finally:
@@ -138,7 +145,7 @@ def train_sentiment_model(spark: SparkSession, tables_dir: str,
         .parquet(f"{out_dir}/classification_report")
     evaluation.confusion_matrix(holdout).write.mode("overwrite").parquet(f"{out_dir}/confusion_matrix")
     trained = TrainedModel(classifier, model, path, validation,
-                           _SETS[(spark.sparkContext.applicationId, tables_dir, seed)])
+                           _SETS[(*key[:2], seed)])
     _TRAINED[key] = trained
     return trained
 
@@ -217,13 +224,10 @@ def _feature_tables(spark: SparkSession, tables_dir: str):
     sums all read these tables instead of tokenising the dump again.
     """
     run = work_dir(spark, "features")
-    # Tokenise once: both written tables read the persisted documents.
-    docs = _documents(spark, tables_dir).persist()
-    try:
-        doc_terms = materialize(features.document_terms(docs), f"{run}/doc_terms")
-        labels = materialize(docs.select("review_id", "label"), f"{run}/documents")
-    finally:
-        docs.unpersist()
+    # The label table needs no tokens, so only the first write tokenises.
+    docs = _documents(spark, tables_dir)
+    doc_terms = materialize(features.document_terms(docs), f"{run}/doc_terms")
+    labels = materialize(docs.select("review_id", "label"), f"{run}/documents")
     vocab = materialize(features.fit_vocabulary(doc_terms, features.DEFAULT_VOCAB_SIZE,
                                                 features.DEFAULT_MIN_DF), f"{run}/vocabulary")
     return labels, doc_terms, vocab

@@ -4,6 +4,7 @@ import os
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from revsense.functions.messages import parse_message, rejection_reason
 from revsense.operators import messages
 from revsense.schemas import BROKER_RECORD
 
@@ -162,3 +163,12 @@ def test_published_messages_parse_back_to_the_rows(spark, sf01):
                      for name, v in sorted(obj.items()))
     assert all(set(g) == set(REVIEW_RECORD.fieldNames()) for g in got)
     assert Counter(key(g) for g in got) == Counter(key(r) for r in rows)
+
+
+def test_long_strings_and_repeated_keys_are_judged(spark):
+    values = ['"' + "x" * 200_000 + '"', '{"asin":"a","asin":"b"}', '"a" "b"']
+    df = spark.createDataFrame([(i, v.encode()) for i, v in enumerate(values)], "i int, value binary")
+    got = dict(df.select("i", rejection_reason(F.col("value"))).collect())
+    assert got == {0: "not_object", 1: None, 2: "not_json"}
+    parsed = df.where("i = 1").select(F.variant_get(parse_message(F.col("value")), "$.asin", "string"))
+    assert parsed.first()[0] == "b"

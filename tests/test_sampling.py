@@ -151,3 +151,14 @@ def test_bucket_bits_grow_with_input_splits(spark):
     assert bucket_bits(spark.range(100)) == 12
     assert bucket_bits(spark.range(0, 100000, numPartitions=5000)) == 15
     assert bucket_bits(spark.range(0, 100000, numPartitions=5000), per_split=10 ** 6) == 24
+
+
+def test_range_positions_hold_when_shuffles_are_not_shared(spark):
+    from revsense.operators.ordering import range_positions
+    df = spark.range(20_000).select("id", F.hash("id").alias("h"), F.repeat(F.lit("x"), 50).alias("wide"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = range_positions(df, ["h", "id"]).select("position").distinct().agg(F.count("*"), F.max("position")).first()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert tuple(got) == (20_000, 20_000)
