@@ -17,17 +17,21 @@ BROADCAST_WINDOWS = 4_000_000
 
 # Placeholders go in front of the value they replace, so that a template word can still give its value.
 NUMBER, NAME, UNIT = "\x01", "\x02", "\x03"
-_NUMBER = r"\d+(?:[.,]\d+)*"
+_POINT = r"(?<=\d)[.,](?=\d)"
+_NUMBER = r"\d+(?:p\d+)*"
 _NAME = r"(?<=[\p{Ll}\d,;] )\p{Lu}[\p{Ll}'’]+"
-_UNIT = r"(?<=\d) ?(%|°C|°F|[ck]?m|[mk]?g|mph|km/h|ml|l|inches|inch|feet|ft|miles|mile|pounds|hours|hour|minutes|minute|seconds|days|day|weeks|years|dollars|euros)(?![\p{L}\p{N}])"
-_BETWEEN = r"(?:[^\p{L}\p{M}\p{N}\x01-\x03.,%°/]|[.,/%°](?!\d)(?<!\x03.)|(?<!\d)[.,/])+"
+_UNIT = (r"(?<=\d) ?([ck]?m|[mk]?g|mph|ml|l|inches|inch|feet|ft|miles|mile|pounds|hours|hour|minutes|minute|seconds|days|day"
+         r"|weeks|years|dollars|euros|percent)(?![\p{L}\p{N}])")
+_BETWEEN = r"[^\p{L}\p{M}\p{N}\x01-\x03]+"
 
 
 def template_words(text: Column) -> Column:
     """Lower-case words; numbers, units after them and names within a sentence carry a placeholder."""
     text = F.coalesce(text, F.lit(""))
     text = F.regexp_replace(text, _NAME, f"{NAME}$0")
-    text = F.when(text.rlike(r"\d"), F.regexp_replace(F.regexp_replace(text, _UNIT, f" {UNIT}$1"), _NUMBER, f" {NUMBER}$0 ")).otherwise(text)
+    valued = F.regexp_replace(text, _POINT, "p")
+    valued = F.regexp_replace(F.regexp_replace(valued, _UNIT, f" {UNIT}$1"), _NUMBER, f" {NUMBER}$0 ")
+    text = F.when(text.rlike(r"\d"), valued).otherwise(text)
     return F.array_remove(F.split(F.lower(text), _BETWEEN), "")
 
 
@@ -38,8 +42,9 @@ def _windows(rows: DataFrame, key: str, length: int) -> DataFrame:
     last = F.size("hashes") - length
     window = F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), lambda i: F.xxhash64(
         *[F.get("hashes", i + k) for k in range(length)]))
-    return (rows.select(key, hashes.alias("hashes")).where(F.size("hashes") >= length)
-            .select(key, F.posexplode(window).alias("at", "hash")))
+    # No filter on the size: it would move below the hashing and compute it twice.
+    return (rows.select(key, hashes.alias("hashes"))
+            .select(key, F.posexplode(F.when(last >= 0, window)).alias("at", "hash")))
 
 
 def _slots(rows: DataFrame, key: str, at: str, value: str) -> DataFrame:
