@@ -30,4 +30,6 @@ def test_removal_matches_a_plain_search(spark):
 def test_repeated_rows_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "same " * 30, "x"), (1, "same " * 30, "x")], SCHEMA)
     assert [r.n_removed for r in remove_repeats(docs).collect()] == [0, 0]
+    docs = spark.createDataFrame([(1, "same " * 30, "x"), (2, "same " * 30, "x"), (2, "other words, " * 9, "x"), (None, "same " * 30, "x")], SCHEMA)
+    assert sorted((r.n_bytes, r.n_removed) for r in remove_repeats(docs).collect()) == [(117, 0), (150, 0), (150, 0), (150, 150)]
     assert remove_repeats(docs.where("doc_id < 0")).count() == 0
