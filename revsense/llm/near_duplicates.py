@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revsense.llm.components import connected_components
@@ -38,8 +38,10 @@ _STEPS = np.random.default_rng(22).integers(1, 1 << 62, WORDS).astype(np.uint64)
 
 
 def shingles(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Distinct five-word shingles with their number of occurrences, for runs of rows.
+    """Distinct five-word shingles with their term frequency, for runs of rows.
 
+    The frequency is damped (one more for each factor e), so that a line which
+    a text repeats many times does not outweigh the rest of it.
     A key holds the row (from the start of the run) in its upper 16 bits and
     the shingle's hash below. A text of one to four words is one shingle; a
     text without words has none.
@@ -59,7 +61,7 @@ def shingles(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray
             whole = left >= WORDS
             keys = np.sort((rows[whole].astype(np.uint64) << _HASH_BITS) | (mix(joined[whole]) & _HASH_MASK))
             first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, np.int64)
-            yield start + row, start + end, keys[first], np.diff(np.r_[first, len(keys)])
+            yield start + row, start + end, keys[first], 1 + np.log(np.diff(np.r_[first, len(keys)]))
 
 
 def _slot(keys: np.ndarray) -> np.ndarray:
@@ -132,6 +134,27 @@ def similarity(a: pa.Array, b: pa.Array, idf: np.ndarray) -> np.ndarray:
     return out
 
 
+def _own_weights(texts: DataFrame, idf: np.ndarray) -> DataFrame:
+    """Per document, the weight of the shingles that no other of these texts has (no row where that is nothing)."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            for row, _, keys, times in shingles(batch.column(1)):
+                owner = (keys >> _HASH_BITS).astype(np.int64) + row
+                yield pa.RecordBatch.from_arrays([pa.array((keys & _HASH_MASK).view(np.int64)), pa.array(ids[owner]), pa.array(times * idf[_slot(keys)], pa.float64())],
+                                                 ["shingle", "doc_id", "weight"])
+
+    return (texts.select("doc_id", "text").mapInArrow(run, "shingle long, doc_id long, weight double")
+            .groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id"), F.min("weight").alias("weight")).where("n = 1")
+            .groupBy("doc_id").agg(F.sum("weight").alias("own")))
+
+
+def _heaviest_partner(member: str = "") -> Column:
+    """The largest weight of a text that can be similar enough to this one, whose own shingles are in no other."""
+    weight, own = F.col(f"{member}weight"), F.col(f"{member}own")
+    return (weight - own) * (1 + 1 / SIMILARITY) - weight + 1e-3
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFrame:
     """The pairs ``(a, b)`` whose texts are similar enough."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,8 +173,10 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     doc_id of each goes on. Texts that share a band are candidates. A band's
     group compares all its members with a leader instead of with each other.
     Members that end up in one class need no further comparison; where a group
-    still holds several classes, twice as many leaders follow, until every
-    pair in different classes has been compared. A link is a weighted Jaccard
+    still holds several classes, more leaders follow, until every pair in
+    different classes has been compared. Pairs whose weights rule out a link
+    are left out: what only one text of those still compared has counts
+    against it, and the text with the least of that leads. A link is a weighted Jaccard
     similarity of at least ``SIMILARITY``; classes are the connected
     components of links.
 
@@ -165,18 +190,21 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = [band_keys(keys, times, end - row, idf) for row, end, keys, times in shingles(batch.column(2))]
-            keys = np.concatenate(keys) if keys else np.zeros((0, BANDS), np.uint64)
+            keys, weights = [np.zeros((0, BANDS), np.uint64)], [np.zeros(0)]
+            for row, end, found, times in shingles(batch.column(2)):
+                keys.append(band_keys(found, times, end - row, idf))
+                weights.append(np.bincount((found >> _HASH_BITS).astype(np.int64), times * idf[_slot(found)], end - row))
+            keys = np.concatenate(keys)
             bands = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1) * BANDS, pa.int32()), pa.array(keys.ravel().view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), bands], ["doc_id", "same", "bands"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(np.concatenate(weights)), bands], ["doc_id", "same", "weight", "bands"])
 
     same = F.concat(F.hex(F.xxhash64("text")), F.hex(F.xxhash64(F.lit(1), "text")))
     signed = materialize(docs.select("doc_id", same.alias("same"), "text")
-                         .mapInArrow(sign, "doc_id long, same string, bands array<long>"), f"{folder}/signed")
+                         .mapInArrow(sign, "doc_id long, same string, weight double, bands array<long>"), f"{folder}/signed")
     first = materialize(signed.groupBy("same").agg(F.min("doc_id").alias("first")), f"{folder}/first")
     chosen = signed.join(first, (signed["same"] == first["same"]) & (signed["doc_id"] == first["first"]), "left_semi")
-    members = (chosen.select("doc_id", F.posexplode("bands").alias("band", "key")).where("key <> 0")
-               .select("doc_id", F.xxhash64("band", "key").alias("key")).distinct())
+    members = (chosen.select("doc_id", "weight", F.posexplode("bands").alias("band", "key")).where("key <> 0")
+               .select("doc_id", "weight", F.lit(0.0).alias("own"), F.xxhash64("band", "key").alias("key")).distinct())
     shared = members.groupBy("key").count().where("count > 1").select("key")
     members = materialize(members.join(shared, "key"), f"{folder}/members-0")
     texts = materialize(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), f"{folder}/texts")
@@ -187,20 +215,26 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     step = 0
     while not members.isEmpty():
         placed = members.join(classes, "doc_id")
-        side = F.pmod(F.xxhash64("doc_id", F.lit(step)), F.lit(2 ** step))
-        leaders = placed.groupBy("key", side).agg(F.min(F.struct("doc_id", "class_id")).alias("a")).select("key", "a")
+        side = F.pmod(F.xxhash64("doc_id", F.lit(step)), F.lit(2 ** max(0, 3 * step - 2)))
+        leaders = placed.groupBy("key", side).agg(F.min(F.struct("own", "doc_id", "class_id", "weight")).alias("a")).select("key", "a")
         pairs = (placed.join(leaders, "key").where("class_id <> a.class_id")
+                 .where((F.col("a.weight") <= _heaviest_partner()) & (F.col("weight") <= _heaviest_partner("a.")))
                  .select(F.least("doc_id", "a.doc_id").alias("a"), F.greatest("doc_id", "a.doc_id").alias("b")).distinct())
         found = materialize(_verified(pairs, texts, idf), f"{folder}/links-{step}")
-        links = links.union(found)
-        linked = connected_components(links)
+        if not found.isEmpty():
+            links = links.union(found)
+            linked = connected_components(links)
         classes = (members.select("doc_id").distinct().join(linked, F.col("doc_id") == F.col("node"), "left")
                    .select("doc_id", F.coalesce("component", "doc_id").alias("class_id")))
         left = members.join(leaders.select("key", F.col("a.doc_id").alias("doc_id")), ["key", "doc_id"], "left_anti")
-        several = (left.join(classes, "doc_id").groupBy("key").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
-                   .where("low <> high").select("key"))
+        several = (left.join(classes, "doc_id").groupBy("key")
+                   .agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"), F.min("weight").alias("lightest"))
+                   .where("low <> high").select("key", "lightest"))
         step += 1
-        members = materialize(left.join(several, "key"), f"{folder}/members-{step}")
+        members = materialize(left.join(several, "key").where(F.col("lightest") <= _heaviest_partner()).select(members.columns), f"{folder}/members-{step}")
+        if step == 1:
+            own = _own_weights(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), idf)
+            members = materialize(members.drop("own").join(own, "doc_id", "left").fillna(0.0, ["own"]), f"{folder}/members-own")
 
     firsts = first.join(linked, F.col("first") == F.col("node"), "left").select("same", F.coalesce("component", "first").alias("class_id"))
     return signed.join(firsts, "same").groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
