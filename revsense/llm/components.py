@@ -12,7 +12,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest node it can see."""
     both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -22,15 +22,18 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return least.select("a", F.col("m").alias("b")).union(smaller).distinct()
 
 
-def _state(edges: DataFrame) -> tuple:
-    row = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-    return tuple(row)
+def _settled(edges: DataFrame) -> bool:
+    """Whether each node either is the smallest of its component or has one edge, to that smallest node."""
+    ends = (edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+            .union(edges.select("b", F.lit(0), F.lit(1))))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1").isEmpty()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each node of the edges ``(a, b)`` its component: the smallest node in it.
 
-    Alternates the large-star and small-star steps until no edge moves; the
+    Alternates the large-star and small-star steps until every component is a
+    star around its smallest node; the
     number of rounds grows with the logarithm of the longest path. Each round
     is written to the shared folder, so its lineage stays short and a lost
     executor costs a re-read. Edges stay at most as many as before, whatever
@@ -43,13 +46,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = (edges.where("a <> b")
              .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     edges = materialize(edges, f"{folder}/0")
-    state, step = _state(edges), 0
-    while state[0]:
+    step = 0
+    while not _settled(edges):
         step += 1
         edges = materialize(_small_star(_large_star(edges)), f"{folder}/{step}")
-        after = _state(edges)
-        if after == state:
-            break
-        state = after
     return (edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
             .union(edges.select(F.col("b"), F.col("b"))).distinct())

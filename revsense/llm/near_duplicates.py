@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revsense.llm.components import connected_components
@@ -18,6 +18,8 @@ WORDS = 5
 SIMILARITY = 0.8
 #: Two texts of similarity s meet in a band with probability s**ROWS: at 0.8, 998 of 1,000 pairs meet in one of the bands.
 BANDS, ROWS = 12, 4
+#: Narrower bands for texts that share much but are no near duplicates: at 0.8, 999 of 1,000 pairs meet, at 0.5, 6 in 100.
+FINE_BANDS, FINE_ROWS = 60, 10
 #: Document frequencies are counted in this many slots. Shingles in a slot share its count, so frequencies
 #: below about 1 in 1,000 documents are not told apart, at any size of the corpus.
 SLOT_BITS = 17
@@ -33,7 +35,7 @@ def _draws(seed: int = 20) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 _R, _LOG_C, _BETA = _draws()
-_SEEDS = np.random.default_rng(21).integers(1, 1 << 62, BANDS * ROWS).astype(np.uint64) * np.uint64(2) + np.uint64(1)
+_SEEDS = np.random.default_rng(21).integers(1, 1 << 62, FINE_BANDS * FINE_ROWS).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 _STEPS = np.random.default_rng(22).integers(1, 1 << 62, WORDS).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -91,7 +93,8 @@ def rarity(docs: DataFrame) -> np.ndarray:
     return (1 + RARITY * idf / idf.max()).astype(np.float32)
 
 
-def band_keys(keys: np.ndarray, times: np.ndarray, rows: int, idf: np.ndarray) -> np.ndarray:
+def band_keys(keys: np.ndarray, times: np.ndarray, rows: int, idf: np.ndarray,
+              bands: int = BANDS, width: int = ROWS) -> np.ndarray:
     """One key per row and band, equal for rows whose samples in that band are equal.
 
     Improved consistent weighted sampling: two weighted sets draw the same
@@ -103,16 +106,16 @@ def band_keys(keys: np.ndarray, times: np.ndarray, rows: int, idf: np.ndarray) -
     some = np.flatnonzero(np.diff(np.r_[starts, len(keys)]))
     log_weight = np.log(times * idf[_slot(keys)])
     hashes = mix(keys & _HASH_MASK)
-    out = np.zeros((len(some), BANDS), np.uint64)
-    for k, seed in enumerate(_SEEDS):
+    out = np.zeros((len(some), bands), np.uint64)
+    for k, seed in enumerate(_SEEDS[:bands * width]):
         bits = hashes * seed
         r = _R[bits >> np.uint64(48)]
         beta = _BETA[(bits >> np.uint64(32)) & np.uint64(0xFFFF)]
         level = np.floor(log_weight / r + beta)
         value = _LOG_C[(bits >> np.uint64(16)) & np.uint64(0xFFFF)] - r * (level - beta + 1)
         least = np.minimum.reduceat(value, starts[some]) if len(some) else np.zeros(0)
-        out[:, k // ROWS] = mix(out[:, k // ROWS] + least.view(np.uint64) + np.uint64(k))
-    full = np.zeros((rows, BANDS), np.uint64)
+        out[:, k // width] = mix(out[:, k // width] + least.view(np.uint64) + np.uint64(k))
+    full = np.zeros((rows, bands), np.uint64)
     full[some] = out
     return full
 
@@ -134,25 +137,37 @@ def similarity(a: pa.Array, b: pa.Array, idf: np.ndarray) -> np.ndarray:
     return out
 
 
-def _own_weights(texts: DataFrame, idf: np.ndarray) -> DataFrame:
-    """Per document, the weight of the shingles that no other of these texts has (no row where that is nothing)."""
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _signed(docs: DataFrame, idf: np.ndarray, bands: int, width: int) -> DataFrame:
+    """Per document, the total weight of its shingles and its band keys (0 for a text without words)."""
+    def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy()
-            for row, _, keys, times in shingles(batch.column(1)):
-                owner = (keys >> _HASH_BITS).astype(np.int64) + row
-                yield pa.RecordBatch.from_arrays([pa.array((keys & _HASH_MASK).view(np.int64)), pa.array(ids[owner]), pa.array(times * idf[_slot(keys)], pa.float64())],
-                                                 ["shingle", "doc_id", "weight"])
+            keys, weights = [np.zeros((0, bands), np.uint64)], [np.zeros(0)]
+            for row, end, found, times in shingles(batch.column(2)):
+                keys.append(band_keys(found, times, end - row, idf, bands, width))
+                weights.append(np.bincount((found >> _HASH_BITS).astype(np.int64), times * idf[_slot(found)], end - row))
+            keys = np.concatenate(keys)
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1) * bands, pa.int32()), pa.array(keys.ravel().view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(np.concatenate(weights)), lists], ["doc_id", "same", "weight", "bands"])
+
+    return docs.select("doc_id", "same", "text").mapInArrow(sign, "doc_id long, same string, weight double, bands array<long>")
+
+
+def _members(signed: DataFrame) -> DataFrame:
+    """The members of each band's groups, every text in a class of its own."""
+    return (signed.select("doc_id", "weight", F.posexplode("bands").alias("band", "key")).where("key <> 0")
+            .select("doc_id", "weight", F.xxhash64("band", "key").alias("key"), F.col("doc_id").alias("class_id")).distinct())
+
 
-    return (texts.select("doc_id", "text").mapInArrow(run, "shingle long, doc_id long, weight double")
-            .groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id"), F.min("weight").alias("weight")).where("n = 1")
-            .groupBy("doc_id").agg(F.sum("weight").alias("own")))
+def _placed(members: DataFrame, linked: DataFrame) -> DataFrame:
+    """The members with their current class."""
+    return (members.drop("class_id").join(linked.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+            .select("doc_id", "weight", "key", F.coalesce("component", "doc_id").alias("class_id")))
 
 
-def _heaviest_partner(member: str = "") -> Column:
-    """The largest weight of a text that can be similar enough to this one, whose own shingles are in no other."""
-    weight, own = F.col(f"{member}weight"), F.col(f"{member}own")
-    return (weight - own) * (1 + 1 / SIMILARITY) - weight + 1e-3
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The members of groups that hold several classes."""
+    several = members.groupBy("key").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low <> high")
+    return members.join(several.select("key"), "key").select("doc_id", "weight", "key", "class_id")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFrame:
@@ -172,69 +187,47 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     Equal texts are one class at once (null counts as empty); only the lowest
     doc_id of each goes on. Texts that share a band are candidates. A band's
     group compares all its members with a leader instead of with each other.
-    Members that end up in one class need no further comparison; where a group
-    still holds several classes, more leaders follow, until every pair in
-    different classes has been compared. Pairs whose weights rule out a link
-    are left out: what only one text of those still compared has counts
-    against it, and the text with the least of that leads. A link is a weighted Jaccard
-    similarity of at least ``SIMILARITY``; classes are the connected
-    components of links.
+    Members that end up in one class need no further comparison. The texts of
+    groups that still hold several classes, such as those that share one long
+    passage, are banded again more narrowly; more leaders then follow until
+    every pair in different classes has been compared, except for pairs whose
+    total weights rule out a link. A link is a weighted Jaccard similarity of
+    at least ``SIMILARITY``; classes are the connected components of links.
 
     Returns doc_id and class_id, the lowest doc_id of the class. Rows that
     repeat a doc_id are one document, known by one of its texts.
     """
     spark = docs.sparkSession
     folder = work_dir(spark, "near-duplicates")
-    docs = docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    text = F.coalesce("text", F.lit(""))
+    same = F.concat(F.hex(F.xxhash64(text)), F.hex(F.xxhash64(F.lit(1), text)))
+    docs = docs.where("doc_id is not null").select("doc_id", same.alias("same"), text.alias("text"))
     idf = rarity(docs)
-
-    def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, weights = [np.zeros((0, BANDS), np.uint64)], [np.zeros(0)]
-            for row, end, found, times in shingles(batch.column(2)):
-                keys.append(band_keys(found, times, end - row, idf))
-                weights.append(np.bincount((found >> _HASH_BITS).astype(np.int64), times * idf[_slot(found)], end - row))
-            keys = np.concatenate(keys)
-            bands = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1) * BANDS, pa.int32()), pa.array(keys.ravel().view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(np.concatenate(weights)), bands], ["doc_id", "same", "weight", "bands"])
-
-    same = F.concat(F.hex(F.xxhash64("text")), F.hex(F.xxhash64(F.lit(1), "text")))
-    signed = materialize(docs.select("doc_id", same.alias("same"), "text")
-                         .mapInArrow(sign, "doc_id long, same string, weight double, bands array<long>"), f"{folder}/signed")
+    signed = materialize(_signed(docs, idf, BANDS, ROWS), f"{folder}/signed")
     first = materialize(signed.groupBy("same").agg(F.min("doc_id").alias("first")), f"{folder}/first")
     chosen = signed.join(first, (signed["same"] == first["same"]) & (signed["doc_id"] == first["first"]), "left_semi")
-    members = (chosen.select("doc_id", "weight", F.posexplode("bands").alias("band", "key")).where("key <> 0")
-               .select("doc_id", "weight", F.lit(0.0).alias("own"), F.xxhash64("band", "key").alias("key")).distinct())
-    shared = members.groupBy("key").count().where("count > 1").select("key")
-    members = materialize(members.join(shared, "key"), f"{folder}/members-0")
+    members = materialize(_unsettled(_members(chosen)), f"{folder}/members-0")
     texts = materialize(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), f"{folder}/texts")
 
     links = spark.createDataFrame([], "a long, b long")
     linked = spark.createDataFrame([], "node long, component long")
-    classes = members.select("doc_id", F.col("doc_id").alias("class_id")).distinct()
     step = 0
     while not members.isEmpty():
-        placed = members.join(classes, "doc_id")
-        side = F.pmod(F.xxhash64("doc_id", F.lit(step)), F.lit(2 ** max(0, 3 * step - 2)))
-        leaders = placed.groupBy("key", side).agg(F.min(F.struct("own", "doc_id", "class_id", "weight")).alias("a")).select("key", "a")
-        pairs = (placed.join(leaders, "key").where("class_id <> a.class_id")
-                 .where((F.col("a.weight") <= _heaviest_partner()) & (F.col("weight") <= _heaviest_partner("a.")))
+        side = F.pmod(F.xxhash64("doc_id", F.lit(step)), F.lit(8 ** step))
+        leaders = members.groupBy("key", side).agg(F.min(F.struct("doc_id", "class_id", "weight")).alias("a")).select("key", "a")
+        pairs = (members.join(leaders, "key").where("class_id <> a.class_id")
+                 .where(F.least("weight", "a.weight") >= SIMILARITY * F.greatest("weight", "a.weight") - 1e-3)
                  .select(F.least("doc_id", "a.doc_id").alias("a"), F.greatest("doc_id", "a.doc_id").alias("b")).distinct())
         found = materialize(_verified(pairs, texts, idf), f"{folder}/links-{step}")
+        left = members.join(leaders.select("key", F.col("a.doc_id").alias("doc_id")), ["key", "doc_id"], "left_anti")
         if not found.isEmpty():
             links = links.union(found)
             linked = connected_components(links)
-        classes = (members.select("doc_id").distinct().join(linked, F.col("doc_id") == F.col("node"), "left")
-                   .select("doc_id", F.coalesce("component", "doc_id").alias("class_id")))
-        left = members.join(leaders.select("key", F.col("a.doc_id").alias("doc_id")), ["key", "doc_id"], "left_anti")
-        several = (left.join(classes, "doc_id").groupBy("key")
-                   .agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"), F.min("weight").alias("lightest"))
-                   .where("low <> high").select("key", "lightest"))
         step += 1
-        members = materialize(left.join(several, "key").where(F.col("lightest") <= _heaviest_partner()).select(members.columns), f"{folder}/members-{step}")
         if step == 1:
-            own = _own_weights(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), idf)
-            members = materialize(members.drop("own").join(own, "doc_id", "left").fillna(0.0, ["own"]), f"{folder}/members-own")
+            again = texts.join(_unsettled(_placed(members, linked)).select("doc_id").distinct(), "doc_id", "left_semi")
+            left = _members(_signed(again, idf, FINE_BANDS, FINE_ROWS))
+        members = materialize(_unsettled(_placed(left, linked)), f"{folder}/members-{step}")
 
     firsts = first.join(linked, F.col("first") == F.col("node"), "left").select("same", F.coalesce("component", "first").alias("class_id"))
     return signed.join(firsts, "same").groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
