@@ -33,15 +33,26 @@ def confusion_counts(holdout: DataFrame) -> DataFrame:
 
 def confusion_matrix(holdout: DataFrame) -> DataFrame:
     """Nine rows per model: every (actual, predicted) pair of 0, 1, 2, zeros included."""
-    counts = confusion_counts(holdout)
-    cells = F.array(*[F.struct(F.lit(a).alias("actual"), F.lit(p).alias("predicted"))
+    actual, predicted = F.col("actual"), F.col("predicted")
+    cells = F.array(*[F.struct(F.lit(a).alias("actual"), F.lit(p).alias("predicted"),
+                               F.count_if((actual == a) & (predicted == p)).alias("count"))
                       for a in CLASSES for p in CLASSES])
-    grid = counts.select("model").distinct() \
-        .select("model", F.explode(cells).alias("cell")) \
-        .select("model", "cell.actual", "cell.predicted")
-    return (grid.join(counts, ["model", "actual", "predicted"], "left")
-            .select("model", "actual", "predicted",
-                    F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count")))
+    return (evaluation_pairs(holdout).groupBy("model").agg(cells.alias("cells"))
+            .select("model", F.inline("cells")))
+
+
+def prediction_drift(scored: DataFrame) -> DataFrame:
+    """How many reviews two models judge differently, per true class and in all.
+
+    ``scored`` holds each review's ``label`` and the predictions ``before`` and
+    ``after``. Always four rows; the share of an empty class is null.
+    """
+    changed = ~F.col("before").eqNullSafe(F.col("after"))
+    groups = {**{name: F.col("label") == k for k, name in LABEL_NAMES.items()}, "all": F.lit(True)}
+    counts = F.array(*[F.struct(F.lit(name).alias("class"), F.count_if(rows).alias("reviews"),
+                                F.count_if(rows & changed).alias("changed")) for name, rows in groups.items()])
+    return (scored.agg(counts.alias("counts")).select(F.inline("counts"))
+            .withColumn("share", F.try_divide("changed", "reviews")))
 
 
 def _ratio(a, b):

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revsense.functions.labels import LABEL_NAMES, UNKNOWN
+from revsense.functions.labels import LABEL_NAMES, UNKNOWN, is_rated, label_name, rating_to_label
 from revsense.operators.ordering import range_positions
 from revsense.functions.timefmt import (
     as_instant, bucket_label, display_time, lookback_cutoff, normalize_interval, time_bucket, utc_date,
@@ -140,20 +140,49 @@ def sentiment_label(c: str = "sentiment") -> Column:
 def sentiment_distribution(history: DataFrame, days: int | None = None, as_of=None) -> DataFrame:
     """Per sentiment label: count, window total and whole-number percent.
 
-    The total is a scalar subquery over the kept rows, so no window or join
-    spans the table. Rows are ordered positive, neutral, negative, others.
+    The total adds up the few grouped counts, so the history is read once.
+    Rows are ordered positive, neutral, negative, others.
     """
     kept = lookback(history, days, as_of)
-    total = kept.agg(F.count(F.lit(1)).cast("long")).scalar()
     order = F.coalesce(F.array_position(F.array(*[F.lit(s) for s in SENTIMENTS]),
                                         F.col("sentiment")), F.lit(len(SENTIMENTS) + 1))
     return (kept.groupBy(sentiment_label().alias("sentiment"))
             .agg(F.count(F.lit(1)).cast("long").alias("count"))
-            .withColumn("total", total)
+            .withColumn("total", F.sum("count").over(Window.partitionBy()))
             .withColumn("percent", rounded_percent(F.col("count"), F.col("total")))
             .orderBy(order, "sentiment"))
 
 
+def prediction_accuracy(history: DataFrame, interval: str = "day") -> DataFrame:
+    """How often stored predictions agree with the star ratings that customers gave.
+
+    One row per time bucket and true class (0, 1, 2, from the rating) with its
+    rated predictions, those whose sentiment names that class, and their
+    share. Records without a timestamp or a rating are left out; a sentiment
+    that is missing, unknown or spelt otherwise is not correct.
+    """
+    label = rating_to_label("score")
+    return (history.filter(F.col("timestamp").isNotNull() & is_rated("score"))
+            .groupBy(time_bucket(F.col("timestamp"), interval).alias("bucket"), label.cast("int").alias("label"))
+            .agg(F.count(F.lit(1)).alias("rated"), F.count_if(F.col("sentiment") == label_name(label)).alias("correct"))
+            .withColumn("accuracy", F.col("correct") / F.col("rated")))
+
+
+def deduplicate_history(history: DataFrame) -> DataFrame:
+    """One record per prediction that redelivered messages stored repeatedly.
+
+    Records that agree in all but ``record_id`` and ``timestamp`` are copies,
+    however far apart; the earliest stays (no timestamp counts as latest, then
+    the lowest id), with the number of ``copies``. Copies combine in each task
+    before the shuffle, so a much repeated record is no hot spot.
+    """
+    content = [c for c in history.columns if c not in ("record_id", "timestamp")]
+    order = F.struct(F.col("timestamp").isNull().alias("undated"), "timestamp", "record_id")
+    return (history.groupBy(*content).agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("copies"))
+            .withColumns({c: F.col(f"first.{c}") for c in ("record_id", "timestamp")})
+            .select(*history.columns, "copies"))
+
+
 def trend_matrix(history: DataFrame, days: int | None = 30, interval: str = "day",
                  as_of=None) -> DataFrame:
     """One row per time bucket with a zero-filled count per sentiment.
@@ -295,20 +324,21 @@ def keyword_lift_by_sentiment(history: DataFrame, days: int | None = None, as_of
     lift = (occurrences in the sentiment / keyword occurrences of the
     sentiment) / (occurrences overall / keyword occurrences overall), for words
     seen at least ``min_count`` times overall; the top ``k`` per negative,
-    neutral and positive by lift, then count, then word. Counts combine
-    map-side; the per-sentiment totals (three rows) are broadcast.
+    neutral and positive by lift, then count, then word. One aggregate by word
+    holds every count, and the totals add up its rows.
     """
     if k <= 0:
         raise ValueError("k must be positive")
-    counts = keyword_counts(lookback(history, days, as_of), ("sentiment",))
-    overall = counts.agg(F.sum("count")).scalar()
-    per_word = counts.groupBy("word").agg(F.sum("count").alias("word_total"))
-    named = counts.filter(F.col("sentiment").isin(*LABEL_NAMES.values()))
-    per_sentiment = named.groupBy("sentiment").agg(F.sum("count").alias("sentiment_total"))
-    lift = (F.col("count") / F.col("sentiment_total")) / (F.col("word_total") / overall)
+    names = list(LABEL_NAMES.values())
+    words = explode_keywords(lookback(history, days, as_of)).groupBy("word").agg(
+        F.count(F.lit(1)).alias("overall"), *[count_if_equal("sentiment", s).alias(s) for s in names])
+    totals = words.agg(F.struct(*[F.sum(c).alias(c) for c in ("overall", *names)])).scalar()
+    cells = F.array(*[F.struct(F.lit(s).alias("sentiment"), F.col(s).alias("count"),
+                               totals[s].alias("sentiment_total")) for s in names])
+    lift = (F.col("count") / F.col("sentiment_total")) / (F.col("overall") / totals["overall"])
     order = Window.partitionBy("sentiment").orderBy(F.desc("lift"), F.desc("count"), F.asc("word"))
-    return (named.join(per_word, "word").filter(F.col("word_total") >= min_count)
-            .join(F.broadcast(per_sentiment), "sentiment")
+    return (words.filter(F.col("overall") >= min_count)
+            .select("word", "overall", F.inline(cells)).filter("count > 0")
             .withColumn("lift", lift.cast("double"))
             .withColumn("rank", F.row_number().over(order).cast("int"))
             .filter(F.col("rank") <= k)

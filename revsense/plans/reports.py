@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revsense.operators import reports
+from revsense.session import materialize, work_dir
 from revsense.sources.tables import read_table
 
 REPORT_DATE = "2025-01-01T00:00:00Z"
@@ -263,6 +264,39 @@ FROM prediction_store GROUP BY asin
 """
 
 
+def prediction_accuracy_over_time(spark: SparkSession, tables_dir: str, interval: str = "day") -> DataFrame:
+    """Agreement of stored predictions with star ratings, to notice when the served model gets worse."""
+    return reports.prediction_accuracy(_history(spark, tables_dir), interval)
+
+
+PREDICTION_ACCURACY_OVER_TIME_SQL = """
+WITH r AS (
+  SELECT strftime(timezone('UTC', "timestamp"), '%Y-%m-%d') AS bucket, sentiment,
+         CASE WHEN score < 3 THEN 0 WHEN score = 3 THEN 1 ELSE 2 END AS label
+  FROM prediction_store WHERE "timestamp" IS NOT NULL AND score IS NOT NULL AND NOT isnan(score))
+SELECT bucket, label, count(*) AS rated,
+       count(*) FILTER (WHERE sentiment = ['negative', 'neutral', 'positive'][label + 1]) AS correct,
+       correct / rated AS accuracy
+FROM r GROUP BY bucket, label
+"""
+
+
+def deduplicate_prediction_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the history anew without the repeats of redelivered messages, so that reports count each review once."""
+    return materialize(reports.deduplicate_history(_history(spark, tables_dir)),
+                       f"{work_dir(spark, 'history')}/prediction_store")
+
+
+DEDUPLICATE_PREDICTION_HISTORY_SQL = """
+SELECT * EXCLUDE (place) FROM (
+  SELECT *, count(*) OVER (PARTITION BY reviewID, asin, reviewerName, text, filtered_words, sentiment, source, score) AS copies,
+         row_number() OVER (PARTITION BY reviewID, asin, reviewerName, text, filtered_words, sentiment, source, score
+                            ORDER BY "timestamp" NULLS LAST, record_id) AS place
+  FROM prediction_store)
+WHERE place = 1
+"""
+
+
 def product_sentiment_trend(spark: SparkSession, tables_dir: str, days: int | None = 30,
                             as_of=REPORT_DATE) -> DataFrame:
     """Stored predictions per product and UTC day over a look-back window."""

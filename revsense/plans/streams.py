@@ -18,7 +18,7 @@ from revsense.plans.reports import REPORT_DATE
 from revsense.plans.training import train_sentiment_model
 from revsense.schemas import PREDICTION_RECORD
 from revsense.session import materialize, work_dir
-from revsense.sources.messages import as_topic_records, read_message_folder
+from revsense.sources.messages import publish, read_message_folder
 from revsense.sources.tables import read_table
 from revsense.streaming import jobs
 
@@ -78,7 +78,7 @@ def publish_review_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     out = work_dir(spark, "publish")
     published = messages.publish(read_table(spark, tables_dir, "review_records"))
-    as_topic_records(published.select("value")).write.mode("append").parquet(f"{out}/topic_raw")
+    publish(published.select("value"), f"{out}/topic_raw")
     landed = spark.read.parquet(f"{out}/topic_raw")
     return landed.select(F.get_json_object(F.col("value").cast("string"), "$.review_id")
                          .cast("long").alias("review_id"),

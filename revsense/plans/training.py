@@ -206,6 +206,21 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
                          diff.alias("max_prob_diff"))
 
 
+def validation_drift(spark: SparkSession, tables_dir: str, old: str = "random_forest",
+                     new: str = "logistic_regression") -> DataFrame:
+    """Share of validation reviews that a new model judges differently from the old one.
+
+    Both models are read back from where training saved them, as a deployment
+    would before it replaces one with the other.
+    """
+    before, after = (train_sentiment_model(spark, tables_dir, name) for name in (old, new))
+    rows = spark.read.parquet(before.sets_path).filter(F.col("split") == "validation").select("label", "text")
+    first = models.predict(models.load_model(before.path, spark), rows) \
+        .select("label", "text", F.col("prediction").alias("before"))
+    second = models.predict(models.load_model(after.path, spark), first)
+    return evaluation.prediction_drift(second.select("label", "before", F.col("prediction").alias("after")))
+
+
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.documents(_reviews(spark, tables_dir))
 

@@ -68,6 +68,23 @@ def as_topic_records(values: DataFrame, timestamp=None) -> DataFrame:
         F.col("value").cast("binary").alias("value"))
 
 
+def publish(values: DataFrame, topic_dir: str) -> None:
+    """Append message values to a landing folder.
+
+    Offsets continue after the highest one stored for their partition, so no
+    two messages of the folder share a position. Publish to a folder from one
+    job at a time.
+    """
+    spark = values.sparkSession
+    # An empty append creates the folder on first use.
+    spark.createDataFrame([], BROKER_RECORD).write.mode("append").parquet(topic_dir)
+    stored = (spark.read.schema(BROKER_RECORD).parquet(topic_dir)
+              .groupBy("partition").agg((F.max("offset") + 1).alias("next")))
+    (as_topic_records(values).join(F.broadcast(stored), "partition", "left")
+     .withColumn("offset", F.col("offset") + F.coalesce("next", F.lit(0)))
+     .select(*BROKER_RECORD.fieldNames()).write.mode("append").parquet(topic_dir))
+
+
 def publish_lines(spark: SparkSession, path: str, topic_dir: str,
                   quarantine_dir: str | None = None) -> None:
     """Publish a JSON Lines review file to a topic folder, one message per line.
@@ -80,6 +97,6 @@ def publish_lines(spark: SparkSession, path: str, topic_dir: str,
     lines = spark.read.text(path).select(F.col("value").cast("binary").alias("value"))
     checked = lines.withColumn("reason", rejection_reason(F.col("value")))
     good = checked.filter(F.col("reason").isNull()).select("value")
-    as_topic_records(good).write.mode("append").parquet(topic_dir)
+    publish(good, topic_dir)
     if quarantine_dir:
         checked.filter(F.col("reason").isNotNull()).write.mode("append").parquet(quarantine_dir)

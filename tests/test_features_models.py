@@ -144,3 +144,19 @@ def test_corpus_statistics_equal_per_document_statistics(spark):
     direct = sorted(tuple(r) for r in features.corpus_term_statistics(d).collect())
     via_docs = sorted(tuple(r) for r in features.term_statistics(features.document_terms(d)).collect())
     assert direct == via_docs
+
+
+def test_drift_counts_changed_predictions_per_class(spark):
+    from revsense.operators.evaluation import prediction_drift
+    schema = "label int, before int, after int"
+    scored = spark.createDataFrame([(0, 0, 0), (0, 0, 1), (0, 2, 1), (2, 2, 2)], schema)
+    assert [tuple(r) for r in prediction_drift(scored).collect()] == [
+        ("negative", 3, 2, 2 / 3), ("neutral", 0, 0, None), ("positive", 1, 0, 0.0), ("all", 4, 2, 0.5)]
+    assert [r.share for r in prediction_drift(scored.limit(0)).collect()] == [None] * 4
+
+
+def test_drift_of_saved_models(spark, sf01):
+    from revsense.plans import training
+    same = training.validation_drift(spark, sf01, "naive_bayes", "naive_bayes").collect()
+    assert len(same) == 4 and all(r.changed == 0 for r in same)
+    assert same[3].reviews == training.train_naive_bayes(spark, sf01).count() == sum(r.reviews for r in same[:3])

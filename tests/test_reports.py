@@ -20,6 +20,8 @@ CASES = [
     (plans.bucket_label, plans.BUCKET_LABEL_SQL),
     (plans.sentiment_by_product, plans.SENTIMENT_BY_PRODUCT_SQL),
     (plans.product_sentiment_trend, plans.PRODUCT_SENTIMENT_TREND_SQL),
+    (plans.prediction_accuracy_over_time, plans.PREDICTION_ACCURACY_OVER_TIME_SQL),
+    (plans.deduplicate_prediction_history, plans.DEDUPLICATE_PREDICTION_HISTORY_SQL),
     (plans.keyword_lift_by_sentiment, plans.KEYWORD_LIFT_BY_SENTIMENT_SQL),
 ]
 

@@ -69,6 +69,17 @@ def test_publish_lines_skips_invalid_lines(spark, tmp_path):
     assert sorted(r.reviewerID for r in decoded) == ["A1", "A2"]
 
 
+def test_repeated_publishes_share_no_position(spark):
+    from revsense.sources.messages import publish
+    topic = f"{work_dir(spark, 't-publish')}/topic"
+    for n in (7, 3, 5):
+        publish(spark.range(n).repartition(2).selectExpr("cast(id AS string) AS value"), topic)
+    stored = spark.read.parquet(topic)
+    assert stored.count() == stored.select("partition", "offset").distinct().count() == 15
+    last = stored.groupBy("partition").agg((F.max("offset") + 1).alias("next"), F.count("*").alias("n"))
+    assert all(r.next == r.n for r in last.collect())
+
+
 def test_stamp_ingestion(spark, sf01):
     import datetime as dt
     fixed = dt.datetime(2024, 12, 31, 23, 30, tzinfo=dt.timezone(dt.timedelta(hours=-5)))
