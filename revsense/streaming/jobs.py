@@ -247,6 +247,8 @@ def keyword_top_stream(arrivals: DataFrame, out_path: str, checkpoint_dir: str,
     and the new one goes to the other slot, so a batch that fails part-way
     through a write is replayed from intact input. The result is then
     published to ``out_path``. Only ``k`` rows per slot live outside the state.
+    If the previous top k is lost, the stream stops with an error: going on
+    without it would leave out words that no new prediction holds.
     """
     rows = arrivals if not sentiment else arrivals.filter(F.col("sentiment") == sentiment)
     counts = (rows.select(F.explode("filtered_words").alias("word"))
@@ -258,12 +260,11 @@ def keyword_top_stream(arrivals: DataFrame, out_path: str, checkpoint_dir: str,
         spark = changed.sparkSession
         kept = []
         if batch_id > 0:
-            try:
-                kept = spark.read.parquet(f"{slots}/slot={(batch_id - 1) % 2}") \
-                    .filter(F.col("batch") == batch_id - 1).select("word", "count").collect()
-            except Exception as exc:
-                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                    raise
+            slot = f"{slots}/slot={(batch_id - 1) % 2}"
+            stored = spark.read.parquet(slot).filter(F.col("batch") == batch_id - 1).collect()
+            if not stored:
+                raise RuntimeError(f"{slot} does not hold the keywords of batch {batch_id - 1}")
+            kept = [(r["word"], r["count"]) for r in stored if r["rank"]]
         previous = spark.createDataFrame(kept, "word string, count bigint")
         top = (previous.unionByName(changed.select("word", "count"))
                .groupBy("word").agg(F.max("count").alias("count"))
@@ -271,7 +272,9 @@ def keyword_top_stream(arrivals: DataFrame, out_path: str, checkpoint_dir: str,
         ranked = top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                             "word", "count").persist()
         try:
-            ranked.withColumn("batch", F.lit(batch_id)).coalesce(1).write.mode("overwrite") \
+            # A row of rank 0 tells an empty top k from a lost one.
+            mark = spark.range(1).selectExpr("0 AS rank", "CAST(null AS string) AS word", "0L AS count")
+            ranked.union(mark).withColumn("batch", F.lit(batch_id)).coalesce(1).write.mode("overwrite") \
                 .parquet(f"{slots}/slot={batch_id % 2}")
             ranked.coalesce(1).write.mode("overwrite").parquet(out_path)
         finally:

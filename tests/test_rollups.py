@@ -104,3 +104,23 @@ def test_keyword_top_stream_survives_a_failed_write(spark, sf01):
                             available_now=True).awaitTermination()
     got = rows_of(spark.read.parquet(f"{run}/top"))
     assert got == rows_of(reports.top_keywords(history, None, None, None, 10))
+
+
+def test_keyword_top_stream_stops_when_its_last_result_is_lost(spark, sf01):
+    import shutil
+    from pyspark.errors import StreamingQueryException
+    from revsense.sources.tables import read_table
+    from revsense.streaming import jobs
+    run = work_dir(spark, "t-keywords-lost")
+    history = read_table(spark, sf01, "prediction_store").limit(50)
+
+    def arrive_and_run():
+        history.write.mode("append").parquet(f"{run}/landing")
+        stream = spark.readStream.schema(PREDICTION_RECORD).parquet(f"{run}/landing")
+        jobs.keyword_top_stream(stream, f"{run}/top", f"{run}/ck", None, 10,
+                                available_now=True).awaitTermination()
+
+    arrive_and_run()
+    shutil.rmtree(f"{run}/ck/top/slot=0".removeprefix("file:"))
+    with pytest.raises(StreamingQueryException):
+        arrive_and_run()
