@@ -18,8 +18,6 @@ from revsense.operators.prepare import eligible_reviews, review_model_text
 
 DEFAULT_VOCAB_SIZE = 10_000
 DEFAULT_MIN_DF = 2
-# Vocabularies up to this many terms are broadcast to the term-count join.
-BROADCAST_VOCAB_LIMIT = 1_000_000
 
 
 def documents(reviews: DataFrame) -> DataFrame:
@@ -85,15 +83,9 @@ def fit_vocabulary(doc_terms: DataFrame, size: int = DEFAULT_VOCAB_SIZE,
                       "total_count", "doc_count")
 
 
-def _vocab_side(vocabulary: DataFrame, size: int) -> DataFrame:
-    return F.broadcast(vocabulary) if size <= BROADCAST_VOCAB_LIMIT else vocabulary
-
-
-def term_counts(doc_terms: DataFrame, vocabulary: DataFrame,
-                size: int = DEFAULT_VOCAB_SIZE) -> DataFrame:
+def term_counts(doc_terms: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Per (document, vocabulary term): occurrences ``tf``; other terms ignored."""
-    return doc_terms.join(_vocab_side(vocabulary.select("term", "term_index", "doc_count"), size),
-                          "term")
+    return doc_terms.join(vocabulary.select("term", "term_index", "doc_count"), "term")
 
 
 def idf_weight(n_docs, doc_count):
