@@ -60,13 +60,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
     names turn into typed placeholders. Documents and items that share windows
     of ``WINDOW`` template words are candidates (an item with fewer words is
     one window of its own length). The values in the placeholders must then be
-    consistent: one value of the item always stands for the same value in the
-    document. Where they are not, only windows without placeholders count.
+    consistent within each occurrence, the windows that match at one distance
+    between document and item: there, one value of the item always stands for
+    the same value in the document. Where they are not, only windows without
+    placeholders count. All occurrences count together, so that words put into
+    an item hide nothing, and other questions of its template do not either.
 
     Null or empty texts hold nothing and match nothing; repeated rows and
     repeated items count once. Returns one row per doc_id and item_id with at
     least ``min_share`` of the item's windows: matched, share, and
-    reparameterised (whether a value differs).
+    reparameterised (whether a value differs in every occurrence of a window).
     """
     spark = docs.sparkSession
     folder = work_dir(spark, "leaks")
@@ -85,24 +88,26 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
         found = hits if found is None else found.union(hits)
     if found is None:
         return spark.createDataFrame([], "doc_id long, item_id long, matched long, share double, reparameterised boolean")
-    found = materialize(found.distinct(), f"{folder}/hits")
+    found = materialize(found.distinct().withColumn("shift", F.col("at") - F.col("item_at")), f"{folder}/hits")
 
+    occurrence = ["doc_id", "item_id", "shift"]
     item_slots = _slots(items, "item_id", "slot", "item_value")
     filled = (found.join(item_slots, "item_id").where("slot >= item_at and slot < item_at + length")
-              .select("doc_id", "item_id", "item_at", (F.col("at") + F.col("slot") - F.col("item_at")).alias("place"), "item_value"))
+              .select(*occurrence, "item_at", (F.col("shift") + F.col("slot")).alias("place"), "item_value"))
     named = texts.join(filled.select("doc_id").distinct(), "doc_id", "left_semi")
     pairs = filled.join(_slots(named, "doc_id", "place", "value"), ["doc_id", "place"])
-    consistent = (pairs.groupBy("doc_id", "item_id", "item_value").agg(F.min("value").alias("least"), F.max("value").alias("most"))
-                  .groupBy("doc_id", "item_id").agg(F.min(F.col("least") == F.col("most")).alias("consistent"),
-                                                    F.max(F.col("least") != F.col("item_value")).alias("differs")))
-    with_slots = filled.select("doc_id", "item_id", "item_at", F.lit(True).alias("has_slots")).distinct()
+    consistent = (pairs.groupBy(*occurrence, "item_value").agg(F.min("value").alias("least"), F.max("value").alias("most"))
+                  .groupBy(*occurrence).agg(F.min(F.col("least") == F.col("most")).alias("consistent"),
+                                            F.max(F.col("least") != F.col("item_value")).alias("differs")))
+    with_slots = filled.select(*occurrence, "item_at", F.lit(True).alias("has_slots")).distinct()
     total = items.groupBy("item_id").agg(F.max(F.size("words") - size + 1).alias("windows"))
-    counted = (found.select("doc_id", "item_id", "item_at").distinct()
-               .join(with_slots, ["doc_id", "item_id", "item_at"], "left")
-               .join(consistent, ["doc_id", "item_id"], "left")
-               .where("has_slots is null or consistent"))
+    counted = (found.select(*occurrence, "item_at")
+               .join(with_slots, [*occurrence, "item_at"], "left")
+               .join(consistent, occurrence, "left")
+               .where("has_slots is null or consistent")
+               .groupBy("doc_id", "item_id", "item_at").agg(F.min(F.coalesce(F.col("has_slots") & F.col("differs"), F.lit(False))).alias("differs")))
     return (counted.groupBy("doc_id", "item_id")
-            .agg(F.count(F.lit(1)).alias("matched"), F.max(F.coalesce(F.col("differs") & F.col("consistent"), F.lit(False))).alias("reparameterised"))
+            .agg(F.count(F.lit(1)).alias("matched"), F.max("differs").alias("reparameterised"))
             .join(total, "item_id").withColumn("share", F.col("matched") / F.col("windows"))
             .where(F.col("share") >= min_share)
             .select("doc_id", "item_id", "matched", "share", "reparameterised"))

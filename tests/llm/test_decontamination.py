@@ -21,6 +21,14 @@ def test_whole_and_reparameterised_items_are_found(spark):
     assert got[0, 1].share == 1 and got[9, 2].share == 1
 
 
+def test_other_questions_of_the_same_template_hide_no_item(spark):
+    sibling = QUESTION.replace("12", "40").replace("3.5", "7").replace("Anna", "Maria")
+    got = leaks(spark, [f"{QUESTION} {sibling}", f"{sibling} {QUESTION.replace('12', '40', 1)}", QUESTION.replace("flour", "fine white flour")])
+    assert set(got) == {(0, 1), (1, 1), (2, 1)}
+    assert got[0, 1].share == 1 and not got[0, 1].reparameterised
+    assert got[1, 1].share == 1 and got[1, 1].reparameterised
+
+
 def test_repeated_rows_and_items_count_once(spark):
     docs = spark.createDataFrame([(1, PLAIN, "x"), (1, PLAIN, "x"), (2, "clean text", "x")], SCHEMA)
     items = spark.createDataFrame([(2, PLAIN), (2, PLAIN)], "item_id long, text string")
