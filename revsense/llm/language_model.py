@@ -18,10 +18,10 @@ from revsense.session import materialize, work_dir
 
 #: The hash of the token that ends every text; no word has it but by chance.
 END = np.uint64(0x5EED)
-#: Pairs are kept between this many of the most frequent tokens, if seen at least twice.
-PAIR_WORDS = 1 << 16
 DISCOUNT = 0.75
-_STEP = 10 / 255
+#: What the codes of a pair's count stand for: counts up to 128 are exact, higher ones within a tenth.
+_STEP = 0.2
+_SEEN = np.r_[np.arange(1, 129), 128 * np.exp(_STEP * np.arange(1, 129))]
 
 
 def _tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -31,12 +31,20 @@ def _tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield np.insert(words.hashes, words.firsts[1:], END), words.firsts[1:] + np.arange(len(offsets) - 1)
 
 
-def _mapped(values: np.ndarray) -> np.ndarray:
-    """The same array in a memory-mapped file that goes when its process ends."""
+def _mapped(runs: Iterable[np.ndarray], kind: type) -> np.ndarray:
+    """The runs one after the other, in a memory-mapped file that goes when its process ends."""
+    size = 0
     with tempfile.TemporaryFile() as file:
-        values.tofile(file)
+        for run in runs:
+            run.astype(kind).tofile(file)
+            size += len(run)
         file.flush()
-        return np.memmap(file, values.dtype, "r", shape=values.shape) if values.size else values
+        return np.memmap(file, kind, "r", shape=size) if size else np.zeros(0, kind)
+
+
+def _codes(seen: np.ndarray) -> np.ndarray:
+    """One byte per count, see ``_SEEN``."""
+    return np.where(seen <= 128, seen - 1, np.minimum(127 + np.rint(np.log(np.maximum(seen, 128) / 128) / _STEP), 255))
 
 
 class Monotone:
@@ -46,10 +54,20 @@ class Monotone:
     lower bits finds a number. The pointers are themselves ascending.
     """
 
-    def __init__(self, values: np.ndarray, upper_bits: int):
-        upper = (values >> np.uint64(32)).astype(np.int64)
-        self.pointers = _mapped(np.searchsorted(upper, np.arange((1 << upper_bits) + 1)).astype(np.int32))
-        self.lower = _mapped((values & np.uint64(0xFFFFFFFF)).astype(np.uint32))
+    def __init__(self, values: np.ndarray | Iterator[np.ndarray], upper_bits: int):
+        """``values`` are all numbers, or runs of them that need not fit into memory together."""
+        sizes = np.zeros((1 << upper_bits) + 1, np.int64)
+
+        def lower() -> Iterator[np.ndarray]:
+            for run in [values] if isinstance(values, np.ndarray) else values:
+                if len(run):
+                    upper = (run >> np.uint64(32)).astype(np.int64)
+                    found = np.bincount(upper - upper[0])
+                    sizes[upper[0] + 1:upper[0] + 1 + len(found)] += found
+                    yield run & np.uint64(0xFFFFFFFF)
+
+        self.lower = _mapped(lower(), np.uint32)
+        self.pointers = _mapped([np.cumsum(sizes)], np.int64 if len(self.lower) >> 31 else np.int32)
 
     def find(self, values: np.ndarray) -> np.ndarray:
         """The place of each number, or -1."""
@@ -66,25 +84,18 @@ class Monotone:
 
 
 class Trie:
-    """All training tokens with their counts, and below the frequent ones their successors with quantised probabilities."""
+    """All training tokens with their counts, and below each one its successors with quantised counts."""
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, pairs: tuple[np.ndarray, np.ndarray, np.ndarray]):
+    def __init__(self, words: np.ndarray, counts: np.ndarray, pairs: Iterator[np.ndarray], seen: Iterator[np.ndarray]):
         self.bits = max(8, int(len(words)).bit_length())
         self.total, self.size = int(counts.sum()), len(words)
         words = words >> np.uint64(32 - self.bits)
         order = np.argsort(words)
-        self.words, self.counts = Monotone(words[order], self.bits), _mapped(counts[order].astype(np.int64))
-        contexts, nexts, seen = pairs
-        before, after = self.place(contexts), self.place(nexts)
-        follows = np.bincount(before, seen, self.size)
-        kinds = np.bincount(before, minlength=self.size)
-        mine = np.maximum(self.counts, 1)
-        self.rest = _mapped(np.log10(np.clip(1 - (follows - DISCOUNT * kinds) / mine, 1e-9, 1)).astype(np.float32))
-        chance = (seen - DISCOUNT) / mine[before] + 10.0 ** (self.rest[before] + self.alone(after))
-        keys = (before.astype(np.uint64) << np.uint64(32)) | after.astype(np.uint64)
-        order = np.argsort(keys)
-        self.pairs = Monotone(keys[order], self.bits)
-        self.codes = _mapped(np.clip(np.rint(-np.log10(chance[order]) / _STEP), 0, 255).astype(np.uint8))
+        self.words, self.counts = Monotone(words[order], self.bits), _mapped([counts[order]], np.int64)
+        self.pairs, self.codes = Monotone(pairs, self.bits), _mapped(map(_codes, seen), np.uint8)
+        # Every pair is held, so what the discount takes from a token's successors is all that is left for others.
+        kinds = np.diff(self.pairs.pointers)[:self.size]
+        self.rest = _mapped([np.log10(np.where(kinds > 0, DISCOUNT * kinds / np.maximum(self.counts, 1), 1))], np.float32)
 
     def place(self, hashes: np.ndarray) -> np.ndarray:
         return self.words.find(hashes >> np.uint64(32 - self.bits))
@@ -103,28 +114,30 @@ class Trie:
         score = base + np.where(before >= 0, self.rest[before], 0) if self.size else base.copy()
         both = np.flatnonzero((before >= 0) & (places >= 0))
         at = self.pairs.find((before[both].astype(np.uint64) << np.uint64(32)) | places[both].astype(np.uint64))
-        score[both[at >= 0]] = -_STEP * self.codes[at[at >= 0]]
+        both, at = both[at >= 0], at[at >= 0]
+        score[both] = np.log10((_SEEN[self.codes[at]] - DISCOUNT) / self.counts[before[both]] + 10 ** score[both])
         return places, score
 
 
 _TRIES: dict[tuple[str, ...], Trie] = {}
 
 
-def _load(words: tuple[str, ...], pairs: tuple[str, ...]) -> Trie:
+def _column(paths: tuple[str, ...], name: str) -> Iterator[np.ndarray]:
+    """A column of a table on shared storage, in runs."""
+    for path in paths:
+        store, file = fs.FileSystem.from_uri(path)
+        with store.open_input_file(file) as source:
+            for batch in pq.ParquetFile(source).iter_batches(columns=[name]):
+                yield batch.column(0).to_numpy()
+
+
+def _load(words: tuple[str, ...], pairs: tuple[str, ...] = ()) -> Trie:
     """Build the trie from the count tables on shared storage, once per Python worker."""
-    def read(paths: tuple[str, ...]) -> list[np.ndarray]:
-        tables = []
-        for path in paths:
-            store, name = fs.FileSystem.from_uri(path)
-            tables.append(pq.read_table(store.open_input_file(name)))
-        return [c.to_numpy() for c in pa.concat_tables(tables).columns]
-
-    if words not in _TRIES:
+    if words + pairs not in _TRIES:
         _TRIES.clear()
-        word, count = read(words)
-        before, after, seen = read(pairs)
-        _TRIES[words] = Trie(word.view(np.uint64), count, (before.view(np.uint64), after.view(np.uint64), seen))
-    return _TRIES[words]
+        word, count = (np.concatenate([np.zeros(0, np.int64), *_column(words, name)]) for name in ("word", "n"))
+        _TRIES[words + pairs] = Trie(word.view(np.uint64), count, (x.view(np.uint64) for x in _column(pairs, "pair")), _column(pairs, "n"))
+    return _TRIES[words + pairs]
 
 
 def count_tokens(docs: DataFrame) -> DataFrame:
@@ -138,38 +151,41 @@ def count_tokens(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def count_pairs(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """How often two of the frequent tokens follow each other, as ``(before, after, n)``."""
+def count_pairs(docs: DataFrame, words: tuple[str, ...]) -> DataFrame:
+    """How often each token follows each other one, as ``(pair, n)``.
+
+    ``words`` are the files with the token counts of the same texts. A pair is
+    the first token's place in the trie in the upper 32 bits, and the second's
+    in the lower ones.
+    """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trie = _load(words)
         for batch in batches:
             for hashes, ends in _tokens(batch.column(0)):
-                at = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)
-                known = frequent[at] == hashes
-                joined = known[:-1] & known[1:]
+                places = trie.place(hashes)
+                joined = np.ones(len(places) - 1, bool)
                 joined[ends[:-1]] = False
-                keys, n = np.unique((at[:-1][joined] << 16) | at[1:][joined], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(frequent[keys >> 16].view(np.int64)), pa.array(frequent[keys & 0xFFFF].view(np.int64)), pa.array(n)],
-                                                 ["before", "after", "n"])
+                pairs, n = np.unique(((places[:-1] << 32) | places[1:])[joined], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
 
-    pairs = docs.select("text").mapInArrow(run, "before long, after long, n long") if len(frequent) else docs.sparkSession.createDataFrame([], "before long, after long, n long")
-    return pairs.groupBy("before", "after").agg(F.sum("n").alias("n")).where("n > 1")
+    return docs.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Score the texts of ``docs`` with a model of those in ``training``.
 
     Tokens are words between blanks, A-Z as a-z, and an end token per text.
-    The trie holds every training token with its count. Below the most
-    frequent ones it holds their successors, with absolute discounting. Null
+    The trie holds every training token with its count, and below it all its
+    successors, with absolute discounting. Null
     texts are empty and consist of the end token. Without training texts all
     tokens are unknown. Returns doc_id, n_tokens, n_known, train_tokens,
     base_score (each token by itself) and score, both as log10 probabilities.
     """
     folder = work_dir(docs.sparkSession, "language-model")
     words = materialize(count_tokens(training), f"{folder}/words")
-    top = words.orderBy(F.desc("n"), "word").limit(PAIR_WORDS).select("word").toPandas()["word"].to_numpy(np.int64)
-    pairs = materialize(count_pairs(training, np.sort(top.view(np.uint64))), f"{folder}/pairs")
-    files = tuple(sorted(words.inputFiles())), tuple(sorted(pairs.inputFiles()))
+    word_files = tuple(sorted(words.inputFiles()))
+    pairs = materialize(count_pairs(training, word_files).orderBy("pair"), f"{folder}/pairs")
+    files = word_files, tuple(sorted(pairs.inputFiles()))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = _load(*files)

@@ -48,6 +48,18 @@ def test_counts_are_exact_and_the_model_beats_single_tokens(spark):
     assert sum(r.score for r in fresh) > 0.6 * sum(r.base_score for r in fresh)
 
 
+def test_successors_of_rare_tokens_count(spark):
+    # 70,000 frequent tokens, and a pair of rare ones that always stand together.
+    common = " ".join(f"w{i}" for i in range(70_000))
+    docs = spark.createDataFrame([(1, common, "x"), (2, common, "x"), (3, common, "x"), (4, "rare pair", "x"), (5, "pair rare", "x")], SCHEMA)
+    got = {r.doc_id: r for r in score_texts(docs, docs.where("doc_id < 5")).collect()}
+    total, size = 3 * 70_001 + 3, 70_003
+    alone = {n: (n + 1) / (total + size + 1) for n in (1, 4)}
+    want = math.log10(alone[1]) + math.log10(0.25 + 0.75 * alone[1]) + math.log10(0.25 + 0.75 * alone[4])
+    assert math.isclose(got[4].score, want, rel_tol=1e-6)
+    assert got[5].score < got[4].score - 3
+
+
 def test_no_training_texts_and_no_texts(spark):
     docs = spark.createDataFrame([(1, "a b", "x")], SCHEMA)
     got = score_texts(docs, docs.where("doc_id < 0")).collect()
