@@ -22,7 +22,9 @@ _HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){
 KINDS = list(FORMATS)
 
 #: An identifier of any kind: a run of letters, digits and joining marks with at least six digits.
-IDENTIFIER = r"(?<![A-Za-z0-9._@+-])(?=[A-Za-z._@+-]*+(?:[0-9][A-Za-z._@+-]*+){6})[A-Za-z0-9._@+-]*+(?<=[A-Za-z0-9])"
+IDENTIFIER = r"(?<![A-Za-z0-9._@+-])(?=[A-Za-z._@+-]*+(?:[0-9][A-Za-z._@+-]*+){6})(?:[._@+-]*+[A-Za-z0-9]++)++"
+#: One written in blocks of digits, with single blanks or marks between them.
+BLOCKS = r"(?<![A-Za-z0-9._@+-])(?<![0-9]\x20)(?=(?:[0-9][\x20._+-]?+){6})[0-9]++(?:[\x20._+-]?+[0-9]++(?![A-Za-z@]))++"
 CONTEXT = 40
 
 _SPAN = "struct<kind:string,start:int,end:int,value:string>"
@@ -88,7 +90,10 @@ def find_formats(docs: DataFrame) -> DataFrame:
     for kind in KINDS:
         base = base.withColumn(kind, _spans(F.col("text"), kind, FORMATS[kind], _HINTS[kind]))
     base = base.select("doc_id", "text", "text_key", F.concat(*map(_well_formed, KINDS)).alias("found"),
-                       _spans(F.col("text"), "open", IDENTIFIER, "[0-9]").alias("open"))
+                       _spans(F.col("text"), "open", IDENTIFIER, "[0-9]").alias("open"),
+                       _spans(F.col("text"), "open", BLOCKS, r"[0-9]\x20[0-9]").alias("blocks"))
+    base = base.withColumn("blocks", F.filter("blocks", lambda x: F.contains(x["value"], F.lit(" ")) & _apart(x, F.col("found"))))
+    base = base.withColumn("open", F.concat("blocks", F.filter("open", lambda x: _apart(x, F.col("found")) & _apart(x, F.col("blocks")))))
 
     def around(x: Column) -> Column:
         left = F.substring(F.col("text"), F.greatest(x["start"] - CONTEXT, F.lit(0)) + 1, F.least(x["start"], F.lit(CONTEXT)))
@@ -98,7 +103,7 @@ def find_formats(docs: DataFrame) -> DataFrame:
                         ascii_lower(F.regexp_extract(right, r"^\s*(\S+)", 1)).alias("right"))
 
     return base.select("doc_id", "text_key", F.transform("found", around).alias("found"),
-                       F.transform(F.filter("open", lambda x: _apart(x, F.col("found"))), around).alias("open"))
+                       F.transform("open", around).alias("open"))
 
 
 def discover(spans: DataFrame, rounds: int = 3, min_support: int = 8, min_confidence: float = 0.9) -> DataFrame:
@@ -106,9 +111,10 @@ def discover(spans: DataFrame, rounds: int = 3, min_support: int = 8, min_confid
 
     ``spans`` is the result of :func:`find_formats`. Instances (spans) and
     patterns (the words left of one, or the word right of it, with the kind)
-    form a graph. A pattern's confidence is the summed score of its instances
-    over their number plus one; an open instance's score is that of its best
-    pattern with enough support. Well-formed data scores 1 throughout, and
+    form a graph. A pattern's confidence in a kind is the summed score of its
+    instances of that kind, over that of all kinds plus one. Instances not yet
+    known say nothing against it, however many there are. An open instance's
+    score is that of its best pattern with enough support. Well-formed data scores 1 throughout, and
     scores spread for ``rounds`` rounds, so a found identifier can lend trust
     to its own contexts. Returns doc_id, text_key, kind, start, end.
     """
@@ -120,12 +126,12 @@ def discover(spans: DataFrame, rounds: int = 3, min_support: int = 8, min_confid
     instance = ["doc_id", "text_key", "start", "end"]
     known = links.where("kind <> 'open'").select("pattern", "kind", F.lit(1.0).alias("score"))
     opened = links.where("kind = 'open'").drop("kind")
-    sizes = links.groupBy("pattern").agg(F.count(F.lit(1)).alias("size"))
     scored = None
     for step in range(rounds):
         votes = known if scored is None else known.union(opened.join(scored, instance).select("pattern", "kind", "score"))
-        trusted = (votes.groupBy("pattern", "kind").agg(F.sum("score").alias("sum")).join(sizes, "pattern")
-                   .withColumn("confidence", F.col("sum") / (F.col("size") + 1))
+        sums = votes.groupBy("pattern", "kind").agg(F.sum("score").alias("sum"))
+        trusted = (sums.join(sums.groupBy("pattern").agg(F.sum("sum").alias("all")), "pattern")
+                   .withColumn("confidence", F.col("sum") / (F.col("all") + 1))
                    .where((F.col("sum") >= min_support) & (F.col("confidence") >= min_confidence)))
         best = F.max(F.struct("confidence", "kind")).alias("best")
         scored = materialize(opened.join(trusted, "pattern").groupBy(*instance).agg(best)

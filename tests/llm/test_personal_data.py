@@ -55,6 +55,16 @@ def test_contexts_of_known_data_reveal_other_identifiers(spark):
     assert got[41].spans == ""
 
 
+def test_many_unknown_identifiers_do_not_hide_each_other(spark):
+    # Made-up numbers: as many without the plus sign as with it, in three ways of writing.
+    texts = [f"please call my desk +1 555 010 {1000 + i} today" for i in range(40)]
+    texts += [f"please call my desk {n}" for i in range(20) for n in (f"555-010-{4000 + i}.", f"555 010 {4000 + i} today")]
+    texts += ["order 555 010 4243 shipped"]
+    got = {r.doc_id: r.spans for r in find_personal_data(frame(spark, texts)).collect()}
+    assert {got[i] for i in range(40, 80)} == {"phone:20:32"}
+    assert got[80] == ""
+
+
 def test_masking_keeps_rows_and_columns(spark):
     docs = frame(spark, ["to a@b.io, from é 10.0.0.1!", None, "clean", "to a@b.io, from é 10.0.0.1!"]).unionAll(frame(spark, ["other a@b.io"]))
     got = mask_personal_data(docs)
