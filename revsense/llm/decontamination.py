@@ -16,19 +16,21 @@ MIN_SHARE = 0.1
 BROADCAST_WINDOWS = 4_000_000
 
 # Placeholders go in front of the value they replace, so that a template word can still give its value.
-NUMBER, NAME, UNIT = "\x01", "\x02", "\x03"
+# FIRST marks a capitalised word that begins a sentence: it can be a name or any other word.
+NUMBER, NAME, UNIT, FIRST = "\x01", "\x02", "\x03", "\x04"
 _POINT = r"(?<=\d)[.,](?=\d)"
 _NUMBER = r"\d+(?:p\d+)*"
 _NAME = r"(?<=[\p{Ll}\d,;] )\p{Lu}[\p{Ll}'’]+"
+_FIRST = r"(?<![\p{L}\p{M}\p{N}'’\x02])\p{Lu}[\p{Ll}'’]+"
 _UNIT = (r"(?<=\d) ?([ck]?m|[mk]?g|mph|ml|l|inches|inch|feet|ft|miles|mile|pounds|hours|hour|minutes|minute|seconds|days|day"
          r"|weeks|years|dollars|euros|percent)(?![\p{L}\p{N}])")
-_BETWEEN = r"[^\p{L}\p{M}\p{N}\x01-\x03]+"
+_BETWEEN = r"[^\p{L}\p{M}\p{N}\x01-\x04]+"
 
 
 def template_words(text: Column) -> Column:
-    """Lower-case words; numbers, units after them and names within a sentence carry a placeholder."""
+    """Lower-case words; numbers, units after them, names within a sentence and capitalised first words carry a placeholder."""
     text = F.coalesce(text, F.lit(""))
-    text = F.regexp_replace(text, _NAME, f"{NAME}$0")
+    text = F.regexp_replace(F.regexp_replace(text, _NAME, f"{NAME}$0"), _FIRST, f"{FIRST}$0")
     valued = F.regexp_replace(text, _POINT, "p")
     valued = F.regexp_replace(F.regexp_replace(valued, _UNIT, f" {UNIT}$1"), _NUMBER, f" {NUMBER}$0 ")
     text = F.when(text.rlike(r"\d"), valued).otherwise(text)
@@ -36,28 +38,39 @@ def template_words(text: Column) -> Column:
 
 
 def _windows(rows: DataFrame, key: str, length: int) -> DataFrame:
-    """One row per window of template words: its key, position and hash."""
-    kinds = [NUMBER, NAME, UNIT]
-    hashes = F.transform("words", lambda w: F.xxhash64(F.when(F.left(w, F.lit(1)).isin(kinds), F.left(w, F.lit(1))).otherwise(w)))
-    last = F.size("hashes") - length
-    window = F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), lambda i: F.xxhash64(
-        *[F.get("hashes", i + k) for k in range(length)]))
+    """Two rows per window of template words, with its key, position and hash: first words as they are, and as names."""
+    def read(named: bool) -> Column:
+        def one(w: Column) -> Column:
+            mark = F.left(w, F.lit(1))
+            return F.xxhash64(F.when(mark.isin(NUMBER, NAME, UNIT), mark)
+                              .when(mark == FIRST, F.lit(NAME) if named else F.substring(w, 2, 1 << 30)).otherwise(w))
+        return F.transform("words", one)
+
+    last = F.size("plain") - length
+
+    def window(hashes: str) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), lambda i: F.xxhash64(
+            *[F.get(hashes, i + k) for k in range(length)]))
+
     # No filter on the size: it would move below the hashing and compute it twice.
-    return (rows.select(key, hashes.alias("hashes"))
-            .select(key, F.posexplode(F.when(last >= 0, window)).alias("at", "hash")))
+    return (rows.select(key, read(False).alias("plain"), read(True).alias("named"))
+            .select(key, (last + 1).alias("n"), F.posexplode(F.when(last >= 0, F.concat(window("plain"), window("named")))).alias("at", "hash"))
+            .select(key, (F.col("at") % F.col("n")).alias("at"), (F.col("at") >= F.col("n")).alias("named"), "hash"))
 
 
 def _slots(rows: DataFrame, key: str, at: str, value: str) -> DataFrame:
     """The template words that hold a placeholder, with their position."""
     slots = rows.select(key, F.posexplode("words").alias(at, value))
-    return slots.where(F.left(value, F.lit(1)).isin(NUMBER, NAME, UNIT)).distinct()
+    return slots.where(F.left(value, F.lit(1)).isin(NUMBER, NAME, UNIT, FIRST)).distinct()
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """Find the documents that hold a benchmark item or a re-parameterised copy of it.
 
     Texts become templates: case and punctuation go, and numbers, units and
-    names turn into typed placeholders. Documents and items that share windows
+    names turn into typed placeholders. Whether a capitalised word that begins
+    a sentence is a name cannot be told from one text, so all texts are read
+    twice, with such words as they are and with all of them as names. Documents and items that share windows
     of ``WINDOW`` template words are candidates (an item with fewer words is
     one window of its own length). The values in the placeholders must then be
     consistent within each occurrence, the windows that match at one distance
@@ -82,20 +95,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
     found = None
     for length in lengths:
         own = materialize(_windows(items.where(size == length), "item_id", length)
-                          .select("item_id", F.col("at").alias("item_at"), "hash"), f"{folder}/windows-{length}")
+                          .select("item_id", F.col("at").alias("item_at"), "named", "hash"), f"{folder}/windows-{length}")
         side = F.broadcast(own) if own.count() <= BROADCAST_WINDOWS else own
-        hits = _windows(texts, "doc_id", length).join(side, "hash").select("doc_id", "at", "item_id", "item_at", F.lit(length).alias("length"))
+        hits = _windows(texts, "doc_id", length).join(side, ["hash", "named"]).select("doc_id", "at", "item_id", "item_at", "named", F.lit(length).alias("length"))
         found = hits if found is None else found.union(hits)
     if found is None:
         return spark.createDataFrame([], "doc_id long, item_id long, matched long, share double, reparameterised boolean")
     found = materialize(found.distinct().withColumn("shift", F.col("at") - F.col("item_at")), f"{folder}/hits")
 
-    occurrence = ["doc_id", "item_id", "shift"]
+    occurrence = ["doc_id", "item_id", "shift", "named"]
     item_slots = _slots(items, "item_id", "slot", "item_value")
     filled = (found.join(item_slots, "item_id").where("slot >= item_at and slot < item_at + length")
-              .select(*occurrence, "item_at", (F.col("shift") + F.col("slot")).alias("place"), "item_value"))
-    named = texts.join(filled.select("doc_id").distinct(), "doc_id", "left_semi")
-    pairs = filled.join(_slots(named, "doc_id", "place", "value"), ["doc_id", "place"])
+              .where(F.col("named") | (F.left("item_value", F.lit(1)) != FIRST))
+              .select(*occurrence, "item_at", (F.col("shift") + F.col("slot")).alias("place"),
+                      F.translate("item_value", FIRST, NAME).alias("item_value")))
+    held = found.select("doc_id").distinct()
+    held = F.broadcast(held) if held.count() <= BROADCAST_WINDOWS else held
+    named = docs.join(held, "doc_id", "left_semi").select("doc_id", template_words(F.col("text")).alias("words"))
+    pairs = filled.join(_slots(named, "doc_id", "place", "value"), ["doc_id", "place"]).withColumn("value", F.translate("value", FIRST, NAME))
     consistent = (pairs.groupBy(*occurrence, "item_value").agg(F.min("value").alias("least"), F.max("value").alias("most"))
                   .groupBy(*occurrence).agg(F.min(F.col("least") == F.col("most")).alias("consistent"),
                                             F.max(F.col("least") != F.col("item_value")).alias("differs")))

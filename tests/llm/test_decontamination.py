@@ -29,6 +29,14 @@ def test_other_questions_of_the_same_template_hide_no_item(spark):
     assert got[1, 1].share == 1 and got[1, 1].reparameterised
 
 
+def test_names_that_begin_sentences_can_change(spark):
+    item = "Anna has 5 red apples. Anna buys 3 more apples. Anna eats 2 of them. How many are left?"
+    changed = item.replace("Anna", "Maria").replace("5", "9")
+    got = leaks(spark, [f"The pond froze. The {changed} The end.", item, item.lower(), changed.replace("Maria", "Jim", 1)], items=[(1, item)])
+    assert {k: r.share for k, r in got.items() if k[0] < 3} == {(0, 1): 1, (1, 1): 1, (2, 1): 1}
+    assert [got[i, 1].reparameterised for i in range(3)] == [True, False, False]
+
+
 def test_repeated_rows_and_items_count_once(spark):
     docs = spark.createDataFrame([(1, PLAIN, "x"), (1, PLAIN, "x"), (2, "clean text", "x")], SCHEMA)
     items = spark.createDataFrame([(2, PLAIN), (2, PLAIN)], "item_id long, text string")
