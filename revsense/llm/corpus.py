@@ -7,6 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revsense.session import materialize, work_dir
+
 #: Characters that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 BLANKS = " \t\n\x0b\x0c\r"
 BLANK_RUN = r"[\x20\x09-\x0D]+"
@@ -17,6 +19,14 @@ def read_corpus(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def number_rows(docs: DataFrame) -> DataFrame:
+    """Each row as a struct ``row`` with a number ``key`` of its own, as a doc_id can be null or repeat.
+
+    The rows are written, because the numbers would change if they were computed again.
+    """
+    return materialize(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), work_dir(docs.sparkSession, "rows"))
+
+
 def words_of(text: Column) -> Column:
     """The words of a text: maximal runs without blanks; null and blank texts have none."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), BLANK_RUN), "")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revsense.llm.components import connected_components
-from revsense.llm.corpus import read_corpus
+from revsense.llm.corpus import number_rows, read_corpus
 from revsense.llm.word_hashes import hash_words, mix, slices
 from revsense.session import materialize, work_dir
 
@@ -239,6 +239,12 @@ def corpus_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """Keep one document of each class of near duplicates (the lowest doc_id), with all its columns."""
-    kept = near_duplicate_classes(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of each class of near duplicates (the lowest doc_id, null last), with all its columns.
+
+    Rows with a null or repeated doc_id are judged by their own text, like all others.
+    """
+    rows = number_rows(docs)
+    classes = near_duplicate_classes(rows.select(F.col("key").alias("doc_id"), "row.text")).withColumnRenamed("doc_id", "key")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
+    kept = (rows.select("key", "row.doc_id").join(classes, "key").groupBy("class_id").agg(F.min(order).alias("first")).select("first.key"))
+    return rows.join(kept, "key", "left_semi").select("row.*")

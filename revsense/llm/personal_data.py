@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revsense.llm.corpus import ascii_lower, read_corpus
+from revsense.llm.corpus import ascii_lower, number_rows, read_corpus
 from revsense.session import materialize, work_dir
 
 # Possessive quantifiers and the look-behind change no match; they keep long runs
@@ -169,8 +169,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
-    """Replace all personal data in the texts by its kind in angle brackets, all columns and rows kept."""
-    finds = (find_personal_data(docs).where("size(found) > 0").select("doc_id", "text_key", "found").dropDuplicates(["doc_id", "text_key"]))
+    """Replace all personal data in the texts by its kind in angle brackets, all columns and rows kept, also those without a doc_id."""
+    rows = number_rows(docs)
+    finds = (find_personal_data(rows.select(F.col("key").alias("doc_id"), "row.text")).where("size(found) > 0")
+             .select(F.col("doc_id").alias("key"), "found"))
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
     def replace(state: Column, x: Column) -> Column:
@@ -180,9 +182,8 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
 
     ordered = F.sort_array(F.transform("found", lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), x["kind"].alias("kind"))))
     masked = F.aggregate(ordered, start, replace, lambda state: F.concat(state["out"], F.substr("text", state["at"] + 1)))
-    keyed = docs.select(F.struct("*").alias("row"), "doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"))
     text = F.when(F.col("found").isNull(), F.col("text")).otherwise(masked)
-    return keyed.join(finds, ["doc_id", "text_key"], "left").select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    return rows.select("key", "row", "row.text").join(finds, "key", "left").select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 def corpus_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
