@@ -48,7 +48,7 @@ def _codes(seen: np.ndarray) -> np.ndarray:
 
 
 class Monotone:
-    """Ascending numbers in Elias-Fano form: shared upper bits as pointers, 32 lower bits each.
+    """Ascending numbers, split in two as in Elias-Fano form: shared upper bits as pointers, 32 lower bits each.
 
     The upper bits select a short run, in which a successor search over the
     lower bits finds a number. The pointers are themselves ascending.
