@@ -60,7 +60,8 @@ def _windows(rows: DataFrame, key: str, length: int) -> DataFrame:
 
 def _slots(rows: DataFrame, key: str, at: str, value: str) -> DataFrame:
     """The template words that hold a placeholder, with their position."""
-    slots = rows.select(key, F.posexplode("words").alias(at, value))
+    # Without "outer", Spark would filter on the size of the words below the next join, and make every text a template once more.
+    slots = rows.select(key, F.posexplode_outer("words").alias(at, value))
     return slots.where(F.left(value, F.lit(1)).isin(NUMBER, NAME, UNIT, FIRST)).distinct()
 
 
