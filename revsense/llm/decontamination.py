@@ -11,6 +11,8 @@ from revsense.session import materialize, work_dir
 #: Template words per window, and the share of an item's windows that counts as a leak.
 WINDOW = 8
 MIN_SHARE = 0.1
+#: Ordinary words that a full window needs for its values to differ from the item's.
+MIN_ORDINARY = 4
 
 #: A benchmark with at most this many windows (16 bytes each) is broadcast; a larger one is joined by shuffle.
 BROADCAST_WINDOWS = 4_000_000
@@ -77,7 +79,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
     consistent within each occurrence, the windows that match at one distance
     between document and item: there, one value of the item always stands for
     the same value in the document. Where they are not, only windows without
-    placeholders count. All occurrences count together, so that words put into
+    placeholders count. Short items and windows of few ordinary words, such as
+    sums, are common by chance, so there the values have to be the item's own. All occurrences count together, so that words put into
     an item hide nothing, and other questions of its template do not either.
 
     Null or empty texts hold nothing and match nothing; repeated rows and
@@ -108,7 +111,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
     item_slots = _slots(items, "item_id", "slot", "item_value")
     filled = (found.join(item_slots, "item_id").where("slot >= item_at and slot < item_at + length")
               .where(F.col("named") | (F.left("item_value", F.lit(1)) != FIRST))
-              .select(*occurrence, "item_at", (F.col("shift") + F.col("slot")).alias("place"),
+              .select(*occurrence, "item_at", "length", (F.col("shift") + F.col("slot")).alias("place"),
                       F.translate("item_value", FIRST, NAME).alias("item_value")))
     held = found.select("doc_id").distinct()
     held = F.broadcast(held) if held.count() <= BROADCAST_WINDOWS else held
@@ -117,13 +120,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
     consistent = (pairs.groupBy(*occurrence, "item_value").agg(F.min("value").alias("least"), F.max("value").alias("most"))
                   .groupBy(*occurrence).agg(F.min(F.col("least") == F.col("most")).alias("consistent"),
                                             F.max(F.col("least") != F.col("item_value")).alias("differs")))
-    with_slots = filled.select(*occurrence, "item_at", F.lit(True).alias("has_slots")).distinct()
+    with_slots = filled.groupBy(*occurrence, "item_at").agg(F.when(F.max("length") == WINDOW, WINDOW - F.count(F.lit(1))).otherwise(0).alias("ordinary"))
     total = items.groupBy("item_id").agg(F.max(F.size("words") - size + 1).alias("windows"))
     counted = (found.select(*occurrence, "item_at")
                .join(with_slots, [*occurrence, "item_at"], "left")
                .join(consistent, occurrence, "left")
-               .where("has_slots is null or consistent")
-               .groupBy("doc_id", "item_id", "item_at").agg(F.min(F.coalesce(F.col("has_slots") & F.col("differs"), F.lit(False))).alias("differs")))
+               .where(F.col("ordinary").isNull() | (F.col("consistent") & (~F.col("differs") | (F.col("ordinary") >= MIN_ORDINARY))))
+               .groupBy("doc_id", "item_id", "item_at").agg(F.min(F.coalesce(F.col("ordinary").isNotNull() & F.col("differs"), F.lit(False))).alias("differs")))
     return (counted.groupBy("doc_id", "item_id")
             .agg(F.count(F.lit(1)).alias("matched"), F.max("differs").alias("reparameterised"))
             .join(total, "item_id").withColumn("share", F.col("matched") / F.col("windows"))

@@ -37,6 +37,12 @@ def test_names_that_begin_sentences_can_change(spark):
     assert [got[i, 1].reparameterised for i in range(3)] == [True, False, False]
 
 
+def test_short_sums_match_only_with_their_own_values(spark):
+    items = [(1, "What is 5 times 3?"), (2, "Add 5, 4, 3 and 2, 1, 6, 7 now")]
+    got = leaks(spark, ["so what is 2 times 2 then", "so what is 5 times 3 then", "add 9, 8, 7 and 6, 5, 4, 3 now", items[1][1]], items)
+    assert set(got) == {(1, 1), (3, 2)}
+
+
 def test_repeated_rows_and_items_count_once(spark):
     docs = spark.createDataFrame([(1, PLAIN, "x"), (1, PLAIN, "x"), (2, "clean text", "x")], SCHEMA)
     items = spark.createDataFrame([(2, PLAIN), (2, PLAIN)], "item_id long, text string")
