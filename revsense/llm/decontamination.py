@@ -41,12 +41,10 @@ def template_words(text: Column) -> Column:
 
 def _windows(rows: DataFrame, key: str, length: int) -> DataFrame:
     """Two rows per window of template words, with its key, position and hash: first words as they are, and as names."""
-    def read(named: bool) -> Column:
-        def one(w: Column) -> Column:
-            mark = F.left(w, F.lit(1))
-            return F.xxhash64(F.when(mark.isin(NUMBER, NAME, UNIT), mark)
-                              .when(mark == FIRST, F.lit(NAME) if named else F.substring(w, 2, 1 << 30)).otherwise(w))
-        return F.transform("words", one)
+    # Placeholders sort below all words, so most words take only the first comparison.
+    plain = F.transform("words", lambda w: F.xxhash64(
+        F.when(w >= "0", w).when(w > FIRST, F.substring(w, 2, 1 << 30)).otherwise(F.left(w, F.lit(1)))))
+    named = F.zip_with("words", "plain", lambda w, h: F.when(w.startswith(FIRST), F.xxhash64(F.lit(NAME))).otherwise(h))
 
     last = F.size("plain") - length
 
@@ -55,7 +53,7 @@ def _windows(rows: DataFrame, key: str, length: int) -> DataFrame:
             *[F.get(hashes, i + k) for k in range(length)]))
 
     # No filter on the size: it would move below the hashing and compute it twice.
-    return (rows.select(key, read(False).alias("plain"), read(True).alias("named"))
+    return (rows.select(key, "words", plain.alias("plain")).select(key, "plain", named.alias("named"))
             .select(key, (last + 1).alias("n"), F.posexplode(F.when(last >= 0, F.concat(window("plain"), window("named")))).alias("at", "hash"))
             .select(key, (F.col("at") % F.col("n")).alias("at"), (F.col("at") >= F.col("n")).alias("named"), "hash"))
 
