@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 JSON_SPACE = r"[ \t\r\n]"
 # A complete JSON string literal (possessive loops keep long strings cheap).
 JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-# A complete JSON scalar: string, number, true, false or null.
+# A complete JSON scalar: string, number, true, false or null. Patterns end in \z,
+# because $ also matches before a line end such as U+2028.
 JSON_SCALAR = (r'^(?:' + r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
                r'|-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?'
-               r'|true|false|null)$')
+               r'|true|false|null)\z')
 
 REASONS = ("blank", "not_utf8", "not_json", "not_object")
 
@@ -36,7 +37,7 @@ def message_text(value: Column) -> Column:
 
 
 def _strip_json_space(text: Column) -> Column:
-    return F.regexp_replace(text, f"^{JSON_SPACE}+|{JSON_SPACE}+$", "")
+    return F.regexp_replace(text, rf"^{JSON_SPACE}+|{JSON_SPACE}+\z", "")
 
 
 def _single_container(trimmed: Column) -> Column:
@@ -85,7 +86,7 @@ def rejection_reason(value: Column, parsed: Column | None = None) -> Column:
     parsed_ok = (parsed if parsed is not None else parse_message(value)).isNotNull()
     well_formed = parsed_ok & F.when(first.isin("{", "["), _single_container(trimmed)) \
         .otherwise(trimmed.rlike(JSON_SCALAR))
-    return (F.when(value.isNull() | text.rlike(f"^{JSON_SPACE}*$"), F.lit("blank"))
+    return (F.when(value.isNull() | text.rlike(rf"^{JSON_SPACE}*\z"), F.lit("blank"))
             .when(~F.is_valid_utf8(text), F.lit("not_utf8"))
             .when(~F.coalesce(well_formed, F.lit(False)), F.lit("not_json"))
             .when(first != "{", F.lit("not_object")))

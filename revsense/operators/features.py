@@ -30,8 +30,13 @@ def documents(reviews: DataFrame) -> DataFrame:
 
 def document_terms(docs: DataFrame, doc_key: str = "review_id",
                    carry: tuple[str, ...] = ("label",)) -> DataFrame:
-    """One row per (document, term) with its count ``tf`` in that document."""
-    return (docs.select(doc_key, *carry, F.explode("filtered").alias("term"))
+    """One row per (document, term) with its count ``tf`` in that document.
+
+    A plain ``explode`` would make Spark filter on the size of the tokens
+    below the deduplication, and tokenise every review twice.
+    """
+    return (docs.select(doc_key, *carry, F.explode_outer("filtered").alias("term"))
+            .where(F.col("term").isNotNull())
             .groupBy(doc_key, *carry, "term")
             .agg(F.count(F.lit(1)).alias("tf")))
 

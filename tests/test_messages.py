@@ -35,6 +35,8 @@ VALUES = [
     b'{"a":"}"} x', b"[1] 2", b"42 43", b'"a" "b"', b'{"a":[1,{"b":"]"}]}', b'{"a":1}}',
     b'{"a":1}]', b'{"a":"\\u00e9\\ud83d\\ude00"}', b'{"a":"x\\"y"}  ', b'{"a":1,}', b'{"a":01}',
     b'\t\r\n', b'{"a":{"b":[]}} ,', b'{}', b'[]', b'{"a": -1.5e3}', "{\"a\": \"café\"}".encode(),
+    # Line ends that are no JSON white space.
+    *[f"{v}{end}".encode() for v in ("", "true", '"x"', '{"a":1}', " ") for end in ("\u2028", "\x85", "\u2029", "\x0b")],
 ]
 
 
