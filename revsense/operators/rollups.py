@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from revsense.functions.labels import UNKNOWN
 from revsense.functions.timefmt import (
-    MICROS_PER_HOUR, as_instant, lookback_cutoff, normalize_interval, time_bucket, utc_date,
+    MICROS_PER_DAY, MICROS_PER_HOUR, as_instant, lookback_cutoff, normalize_interval, time_bucket, utc_date,
 )
 from revsense.operators import reports
 
@@ -50,6 +50,50 @@ def activity_rollup(history: DataFrame) -> DataFrame:
         F.max("timestamp").alias("latest"))
 
 
+def merge_activity(rollups: DataFrame) -> DataFrame:
+    """One rollup of the rows of several."""
+    return rollups.groupBy("hour", "sentiment", "source").agg(
+        F.sum("n").alias("n"), F.sum("score_sum").alias("score_sum"),
+        F.sum("score_n").alias("score_n"), F.max("latest").alias("latest"))
+
+
+def daily_keyword_counts(history: DataFrame) -> DataFrame:
+    """Occurrences of each stored keyword per UTC day and sentiment; the day is null where the timestamp is."""
+    return (history.select(utc_date(F.col("timestamp")).alias("day"), "sentiment",
+                           F.explode("filtered_words").alias("word"))
+            .groupBy("day", "sentiment", "word").agg(F.count(F.lit(1)).cast("long").alias("count")))
+
+
+def merge_keyword_counts(counts: DataFrame) -> DataFrame:
+    """One table of daily keyword counts from several."""
+    return counts.groupBy("day", "sentiment", "word").agg(F.sum("count").alias("count"))
+
+
+def top_keywords(counts: DataFrame, history: DataFrame, sentiment: str | None = None,
+                 days: int | None = None, as_of=None, k: int = 10) -> DataFrame:
+    """Same result as :func:`revsense.operators.reports.top_keywords`, from daily keyword counts.
+
+    A window adds up its whole days and counts the history only for the part
+    of a day at its start.
+    """
+    if k <= 0:
+        raise ValueError("k must be positive")
+    if days:
+        if days < 0:
+            raise ValueError("days must not be negative")
+        cutoff = lookback_cutoff(reports.resolve_as_of(history, as_of), days)
+        first_day = F.ceil(F.unix_micros(cutoff) / F.lit(MICROS_PER_DAY)).cast("int")
+        partial = history.filter((F.col("timestamp") >= cutoff) &
+                                 (F.col("timestamp") < F.timestamp_micros(first_day * F.lit(MICROS_PER_DAY))))
+        if "ingest_date" in history.columns:
+            partial = partial.filter(F.col("ingest_date") == utc_date(cutoff))
+        counts = counts.filter(F.col("day") >= F.date_from_unix_date(first_day)).unionByName(daily_keyword_counts(partial))
+    order = [F.desc("count"), F.asc("word")]
+    top = (reports.filter_sentiment(counts, sentiment).groupBy("word")
+           .agg(F.sum("count").alias("count")).orderBy(*order).limit(k))
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "word", "count")
+
+
 def _as_of(rollup: DataFrame, as_of) -> Column:
     if as_of is None:
         return F.current_timestamp()
@@ -168,21 +212,20 @@ def source_matrix(rollup: DataFrame) -> DataFrame:
           for s in reports.SENTIMENTS])
 
 
-def dashboard(rollup: DataFrame, history: DataFrame, days: int | None = None,
+def dashboard(rollup: DataFrame, keywords: DataFrame, history: DataFrame, days: int | None = None,
               sentiment: str | None = None, interval: str = "day", as_of=None) -> dict[str, DataFrame]:
-    """The six dashboard reports for one set of filters, from the rollup.
+    """The six dashboard reports for one set of filters, from running counts.
 
     ``days`` reaches the counts, the trend (30 days when no window is chosen)
     and the keywords; ``sentiment`` reaches the recent reviews and keywords.
-    Keyword counts scan the history of the window (all of it when no window
-    is chosen).
+    Top keywords come from ``keywords``, the daily keyword counts.
     """
     return {
         "sentiment_counts": sentiment_counts(rollup, history, days, as_of),
         "sentiment_over_time": sentiment_over_time(rollup, history, days or 30, interval, as_of),
         "recent_reviews": recent_reviews(rollup, history, sentiment, 10),
-        "top_keywords": reports.top_keywords(history, sentiment, days, _as_of(rollup, as_of)
-                                             if days else None, 10),
+        "top_keywords": top_keywords(keywords, history, sentiment, days,
+                                     _as_of(rollup, as_of) if days else None),
         "sentiment_by_source": sentiment_by_source(rollup),
         "overview_stats": overview_stats(rollup),
     }

@@ -10,9 +10,12 @@ session's shared checkpoint directory.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revsense.functions.timefmt import as_instant
 from revsense.operators import messages
 from revsense.plans.reports import REPORT_DATE
 from revsense.plans.training import train_sentiment_model
@@ -20,7 +23,8 @@ from revsense.schemas import PREDICTION_RECORD
 from revsense.session import materialize, work_dir
 from revsense.sources.messages import publish, read_message_folder
 from revsense.sources.tables import read_table
-from revsense.streaming import jobs
+from revsense.sources.versions import VersionedTables
+from revsense.streaming import dashboard, jobs
 
 
 def _topic(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -136,7 +140,8 @@ def streaming_daily_sentiment_counts(spark: SparkSession, tables_dir: str) -> Da
     run = work_dir(spark, "daily-counts")
     history = read_message_folder_history(spark, tables_dir)
     jobs.daily_counts_stream(history, f"{run}/counts", f"{run}/checkpoints").awaitTermination()
-    return spark.read.parquet(f"{run}/counts").select("day", "sentiment", "count")
+    counts, = VersionedTables(spark, f"{run}/counts").read("counts")
+    return counts.select("day", "sentiment", "count")
 
 
 def read_message_folder_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,24 +150,62 @@ def read_message_folder_history(spark: SparkSession, tables_dir: str) -> DataFra
             .option("pathGlobFilter", "prediction_store.parquet").parquet(tables_dir))
 
 
+def _refresh_at(spark: SparkSession, tables_dir: str, run: str, instant, **filters) -> dict[str, DataFrame]:
+    """Send one tick to the refresh stream of a run folder and read what it publishes."""
+    tick = spark.range(1).select(as_instant(instant).alias("timestamp"))
+    tick.write.mode("append").parquet(f"{run}/ticks")
+    ticks = spark.readStream.schema(tick.schema).parquet(f"{run}/ticks")
+    dashboard.refresh_reports_stream(ticks, lambda: read_table(spark, tables_dir, "prediction_store"), f"{run}/counts",
+                                     f"{run}/reports", f"{run}/checkpoints/reports", available_now=True, **filters).awaitTermination()
+    return dict(zip(dashboard.REPORTS, VersionedTables(spark, f"{run}/reports").read(*dashboard.REPORTS), strict=True))
+
+
+def _count_history(spark: SparkSession, tables_dir: str, run: str) -> None:
+    arrivals = read_message_folder_history(spark, tables_dir)
+    dashboard.count_predictions_stream(arrivals, f"{run}/counts", f"{run}/checkpoints/counts", available_now=True).awaitTermination()
+
+
 def refresh_dashboard_reports(spark: SparkSession, tables_dir: str, days: int | None = None,
                               sentiment: str | None = None, interval: str = "day",
                               as_of=REPORT_DATE) -> DataFrame:
-    """Recompute the six dashboard reports as predictions arrive.
+    """Count the stored predictions, refresh the six dashboard reports once and size them up.
 
-    Runs the refresh stream once over what has arrived (a deployment runs it
-    on its 60-second timer) and returns each report table with its row count.
+    A deployment runs both streams without end, the refresh on its 60-second timer.
+    Returns each report table with its row count.
     """
     run = work_dir(spark, "reports")
-    arrivals = read_message_folder_history(spark, tables_dir)
-    jobs.wait_all(jobs.refresh_reports_stream(
-        arrivals, lambda: read_table(spark, tables_dir, "prediction_store"), f"{run}/reports",
-        f"{run}/checkpoints", available_now=True, days=days, sentiment=sentiment,
-        interval=interval, as_of=as_of))
-    parts = [spark.read.parquet(f"{run}/reports/{name}")
-             .agg(F.count(F.lit(1)).cast("long").alias("rows"))
-             .select(F.lit(name).alias("report"), "rows") for name in jobs.DASHBOARD_REPORTS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    _count_history(spark, tables_dir, run)
+    reports = _refresh_at(spark, tables_dir, run, as_of, days=days, sentiment=sentiment, interval=interval)
+    parts = [report.agg(F.count(F.lit(1)).cast("long").alias("rows")).select(F.lit(name).alias("report"), "rows")
+             for name, report in reports.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def timed_dashboard_refresh(spark: SparkSession, tables_dir: str,
+                            instants=("2025-01-01T00:00:00Z", "2025-01-02T00:00:00Z"), days: int = 30) -> DataFrame:
+    """All rows of the six reports at each of several refreshes, between which no prediction arrives.
+
+    The look-back windows move on with the timer alone, and every refresh is
+    read back as the one version it was published as.
+    """
+    run = work_dir(spark, "timed-reports")
+    _count_history(spark, tables_dir, run)
+    return reduce(DataFrame.unionByName, [
+        dashboard.report_rows(_refresh_at(spark, tables_dir, run, instant, days=days), as_instant(instant)) for instant in instants])
+
+
+def streaming_daily_keyword_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of each stored keyword per day and sentiment, counted as predictions arrive.
+
+    The top keywords of any range of days follow from these counts alone.
+    """
+    run = work_dir(spark, "daily-keywords")
+    _count_history(spark, tables_dir, run)
+    return dashboard.read_counts(spark, f"{run}/counts", "keywords").filter(F.col("day").isNotNull())
+
+
+STREAMING_DAILY_KEYWORD_COUNTS_SQL = """
+SELECT CAST(timestamp AS DATE) AS day, sentiment, word, count(*) AS count
+FROM (SELECT timestamp, sentiment, unnest(filtered_words) AS word FROM prediction_store WHERE timestamp IS NOT NULL)
+GROUP BY ALL
+"""

@@ -1,4 +1,4 @@
-"""Structured Streaming jobs: enrich, score, persist, daily counts, report refresh.
+"""Structured Streaming jobs: enrich, score, persist, daily counts.
 
 Each job takes a streaming DataFrame of topic records (from
 :mod:`revsense.sources.messages`) and writes to file sinks. A file sink
@@ -15,10 +15,8 @@ processing-time trigger.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,7 +24,8 @@ from revsense.functions.labels import label_name
 from revsense.functions.messages import encode_json
 from revsense.functions.text import model_text
 from revsense.functions.timefmt import utc_date
-from revsense.operators import messages, models, rollups
+from revsense.operators import messages, models
+from revsense.sources.versions import VersionedTables
 
 ENRICHED_COLUMNS = ["partition", "offset", *messages.ENRICHED_FIELDS]
 SCORED_COLUMNS = ["partition", "offset", "reviewerID", "asin", "text", "filtered", "prediction"]
@@ -171,14 +170,17 @@ def daily_counts_stream(history: DataFrame, result_dir: str, checkpoint_dir: str
 
     No watermark: a late row, however old, still adds to its own day. The
     state holds one counter per (day, sentiment), so it stays small. Each
-    micro-batch rewrites the result table with the complete counts.
+    micro-batch publishes the complete counts as a new version of the table
+    ``counts`` in ``result_dir`` (see :mod:`revsense.sources.versions`).
     """
+    published = VersionedTables(history.sparkSession, result_dir)
+
     counts = (history.filter(F.col("timestamp").isNotNull())
               .groupBy(utc_date(F.col("timestamp")).alias("day"), "sentiment")
               .agg(F.count(F.lit(1)).cast("long").alias("count")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_dir)
+        published.publish({"counts": batch})
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(write)
               .option("checkpointLocation", checkpoint_dir))
@@ -186,102 +188,3 @@ def daily_counts_stream(history: DataFrame, result_dir: str, checkpoint_dir: str
         writer.trigger(processingTime=interval)
     return writer.start()
 
-
-DASHBOARD_REPORTS = ("sentiment_counts", "sentiment_over_time", "recent_reviews", "top_keywords",
-                     "sentiment_by_source", "overview_stats")
-
-
-def refresh_reports_stream(arrivals: DataFrame, read_history: Callable[[], DataFrame],
-                           reports_dir: str, checkpoint_dir: str, available_now: bool = False,
-                           every: str = "60 seconds", **filters) -> list[StreamingQuery]:
-    """Keep the six dashboard reports current as predictions arrive.
-
-    ``every`` is the trigger period; ``filters`` are the report filters
-    (``days``, ``sentiment``, ``interval``, ``as_of``).
-
-    The stream keeps an hourly activity rollup as state (small: hours x
-    sentiments x sources) and, on each trigger, rewrites the rollup table and
-    the report tables from it. All-time figures come from the rollup alone;
-    look-back windows add an exact count of the one partial hour at the
-    cutoff; the newest reviews scan only the newest hours that hold them.
-    Keywords of a look-back window read the history of that window; all-time
-    keywords come from :func:`keyword_top_stream`, started alongside. A
-    trigger fires when new predictions arrive; an idle dashboard keeps its
-    last reports. Returns the started queries.
-    """
-    queries = []
-    if not filters.get("days"):
-        queries.append(keyword_top_stream(arrivals, f"{reports_dir}/top_keywords",
-                                          f"{checkpoint_dir}/keywords", filters.get("sentiment"),
-                                          10, available_now, every))
-    rollup = rollups.activity_rollup(arrivals)
-
-    def refresh(state: DataFrame, batch_id: int) -> None:
-        state = state.persist()
-        try:
-            state.write.mode("overwrite").parquet(f"{reports_dir}/_activity_rollup")
-            for name, report in rollups.dashboard(state, read_history(), **filters).items():
-                if name == "top_keywords" and not filters.get("days"):
-                    continue
-                report.write.mode("overwrite").parquet(f"{reports_dir}/{name}")
-        finally:
-            state.unpersist()
-
-    writer = (rollup.writeStream.outputMode("complete").foreachBatch(refresh)
-              .option("checkpointLocation", f"{checkpoint_dir}/rollup"))
-    writer = writer.trigger(availableNow=True) if available_now else \
-        writer.trigger(processingTime=every)
-    queries.append(writer.start())
-    return queries
-
-
-def keyword_top_stream(arrivals: DataFrame, out_path: str, checkpoint_dir: str,
-                       sentiment: str | None = None, k: int = 10, available_now: bool = False,
-                       every: str = "60 seconds") -> StreamingQuery:
-    """Keep the all-time top ``k`` stored keywords current as predictions arrive.
-
-    An update-mode aggregation keeps every word's count as state and hands
-    each micro-batch the full counts of the words it changed. Counts only
-    grow, so the new top k is the top k of the previous top k and the changed
-    words. The previous top k is read from the slot the previous batch wrote,
-    and the new one goes to the other slot, so a batch that fails part-way
-    through a write is replayed from intact input. The result is then
-    published to ``out_path``. Only ``k`` rows per slot live outside the state.
-    If the previous top k is lost, the stream stops with an error: going on
-    without it would leave out words that no new prediction holds.
-    """
-    rows = arrivals if not sentiment else arrivals.filter(F.col("sentiment") == sentiment)
-    counts = (rows.select(F.explode("filtered_words").alias("word"))
-              .groupBy("word").agg(F.count(F.lit(1)).cast("long").alias("count")))
-    order = [F.desc("count"), F.asc("word")]
-    slots = f"{checkpoint_dir}/top"
-
-    def merge(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        kept = []
-        if batch_id > 0:
-            slot = f"{slots}/slot={(batch_id - 1) % 2}"
-            stored = spark.read.parquet(slot).filter(F.col("batch") == batch_id - 1).collect()
-            if not stored:
-                raise RuntimeError(f"{slot} does not hold the keywords of batch {batch_id - 1}")
-            kept = [(r["word"], r["count"]) for r in stored if r["rank"]]
-        previous = spark.createDataFrame(kept, "word string, count bigint")
-        top = (previous.unionByName(changed.select("word", "count"))
-               .groupBy("word").agg(F.max("count").alias("count"))
-               .orderBy(*order).limit(k))
-        ranked = top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-                            "word", "count").persist()
-        try:
-            # A row of rank 0 tells an empty top k from a lost one.
-            mark = spark.range(1).selectExpr("0 AS rank", "CAST(null AS string) AS word", "0L AS count")
-            ranked.union(mark).withColumn("batch", F.lit(batch_id)).coalesce(1).write.mode("overwrite") \
-                .parquet(f"{slots}/slot={batch_id % 2}")
-            ranked.coalesce(1).write.mode("overwrite").parquet(out_path)
-        finally:
-            ranked.unpersist()
-
-    writer = (counts.writeStream.outputMode("update").foreachBatch(merge)
-              .option("checkpointLocation", f"{checkpoint_dir}/state"))
-    writer = writer.trigger(availableNow=True) if available_now else \
-        writer.trigger(processingTime=every)
-    return writer.start()

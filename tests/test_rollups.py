@@ -57,70 +57,10 @@ def test_recent_reviews_equal_history_reports(spark, histories, sentiment, limit
         assert rows_of(got) == rows_of(want)
 
 
+@pytest.mark.parametrize("as_of", AS_OFS)
+@pytest.mark.parametrize("days", [None, 0, 1, 30])
 @pytest.mark.parametrize("sentiment", [None, "positive"])
-def test_keyword_top_stream_equals_history_report(spark, sf01, sentiment):
-    from revsense.sources.tables import read_table
-    from revsense.streaming import jobs
-    run = work_dir(spark, "t-keywords")
-    history = read_table(spark, sf01, "prediction_store")
-    landing = f"{run}/landing"
-    # Arrive in three parts so the top ten is merged across micro-batches.
-    for part in range(3):
-        history.filter(F.abs(F.hash("record_id")) % 3 == part).write.mode("append").parquet(landing)
-        stream = spark.readStream.schema(PREDICTION_RECORD).parquet(landing)
-        jobs.keyword_top_stream(stream, f"{run}/top", f"{run}/ck", sentiment, 10,
-                                available_now=True).awaitTermination()
-    got = rows_of(spark.read.parquet(f"{run}/top"))
-    assert got == rows_of(reports.top_keywords(history, sentiment, None, None, 10))
-
-
-def test_keyword_top_stream_survives_a_failed_write(spark, sf01):
-    import os
-    import shutil
-    from revsense.sources.tables import read_table
-    from revsense.streaming import jobs
-    run = work_dir(spark, "t-keywords-crash")
-    history = read_table(spark, sf01, "prediction_store")
-    landing = f"{run}/landing"
-
-    def arrive_and_run(part):
-        history.filter(F.abs(F.hash("record_id")) % 3 == part).write.mode("append").parquet(landing)
-        stream = spark.readStream.schema(PREDICTION_RECORD).parquet(landing)
-        jobs.keyword_top_stream(stream, f"{run}/top", f"{run}/ck", None, 10,
-                                available_now=True).awaitTermination()
-
-    for part in range(3):
-        arrive_and_run(part)
-    # Simulate a crash while batch 2 was writing: its slot is gone and the
-    # batch was never marked done, so the restart replays it.
-    local = f"{run}/ck".removeprefix("file:")
-    shutil.rmtree(os.path.join(local, "top", "slot=0"))
-    commits = os.path.join(local, "state", "commits")
-    for name in ("2", ".2.crc"):
-        if os.path.exists(os.path.join(commits, name)):
-            os.remove(os.path.join(commits, name))
-    stream = spark.readStream.schema(PREDICTION_RECORD).parquet(landing)
-    jobs.keyword_top_stream(stream, f"{run}/top", f"{run}/ck", None, 10,
-                            available_now=True).awaitTermination()
-    got = rows_of(spark.read.parquet(f"{run}/top"))
-    assert got == rows_of(reports.top_keywords(history, None, None, None, 10))
-
-
-def test_keyword_top_stream_stops_when_its_last_result_is_lost(spark, sf01):
-    import shutil
-    from pyspark.errors import StreamingQueryException
-    from revsense.sources.tables import read_table
-    from revsense.streaming import jobs
-    run = work_dir(spark, "t-keywords-lost")
-    history = read_table(spark, sf01, "prediction_store").limit(50)
-
-    def arrive_and_run():
-        history.write.mode("append").parquet(f"{run}/landing")
-        stream = spark.readStream.schema(PREDICTION_RECORD).parquet(f"{run}/landing")
-        jobs.keyword_top_stream(stream, f"{run}/top", f"{run}/ck", None, 10,
-                                available_now=True).awaitTermination()
-
-    arrive_and_run()
-    shutil.rmtree(f"{run}/ck/top/slot=0".removeprefix("file:"))
-    with pytest.raises(StreamingQueryException):
-        arrive_and_run()
+def test_top_keywords_equal_history_reports(spark, histories, days, as_of, sentiment):
+    for history in histories:
+        got = rollups.top_keywords(rollups.daily_keyword_counts(history), history, sentiment, days, as_of)
+        assert rows_of(got) == rows_of(reports.top_keywords(history, sentiment, days, as_of))

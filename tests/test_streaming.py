@@ -9,6 +9,7 @@ from revsense.plans.streams import run_enrich, run_persist
 from revsense.schemas import BROKER_RECORD, PREDICTION_RECORD
 from revsense.session import work_dir
 from revsense.sources.messages import read_message_folder
+from revsense.sources.versions import VersionedTables
 from revsense.streaming import jobs
 
 
@@ -64,7 +65,7 @@ def test_daily_counts_stream_equals_batch(spark, sf01):
     history = (spark.readStream.schema(PREDICTION_RECORD)
                .option("pathGlobFilter", "prediction_store.parquet").parquet(sf01))
     jobs.daily_counts_stream(history, f"{run}/counts", f"{run}/ck").awaitTermination()
-    got = spark.read.parquet(f"{run}/counts").select("day", "sentiment", "count")
+    got, = VersionedTables(spark, f"{run}/counts").read("counts")
     batch = (table(spark, sf01, "prediction_store", PREDICTION_RECORD)
              .filter(F.col("timestamp").isNotNull())
              .groupBy(utc_date(F.col("timestamp")).alias("day"), "sentiment")
@@ -84,32 +85,6 @@ def test_landing_folder_reader_sees_appended_files(spark, sf01):
     assert spark.table(name).count() == 10
 
 
-def test_refresh_stream_writes_the_dashboard_reports(spark, sf01):
-    from revsense.operators import reports
-    history = table(spark, sf01, "prediction_store", PREDICTION_RECORD)
-    for filters in ({}, {"days": 7, "sentiment": "negative", "interval": "week"}):
-        run = work_dir(spark, "t-refresh")
-        arrivals = (spark.readStream.schema(PREDICTION_RECORD)
-                    .option("pathGlobFilter", "prediction_store.parquet").parquet(sf01))
-        jobs.wait_all(jobs.refresh_reports_stream(arrivals, lambda: history, f"{run}/reports",
-                                                  f"{run}/ck", available_now=True,
-                                                  as_of="latest", **filters))
-        days, sentiment = filters.get("days"), filters.get("sentiment")
-        interval = filters.get("interval", "day")
-        want = {
-            "sentiment_counts": reports.sentiment_counts(history, days, "latest"),
-            "sentiment_over_time": reports.sentiment_over_time(history, days or 30, interval, "latest"),
-            "recent_reviews": reports.recent_reviews(history, sentiment, 10),
-            "top_keywords": reports.top_keywords(history, sentiment, days, "latest", 10),
-            "sentiment_by_source": reports.sentiment_by_source(history),
-        }
-        for name, expected in want.items():
-            got = spark.read.parquet(f"{run}/reports/{name}")
-            same(got.select(*expected.columns), expected)
-        overview = spark.read.parquet(f"{run}/reports/overview_stats").collect()[0]
-        assert overview.total == history.count()
-
-
 def test_reports_run_on_the_history_the_streams_write(spark, sf01):
     from revsense.operators import reports
     from revsense.sources.history import read_history
