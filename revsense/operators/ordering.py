@@ -4,11 +4,9 @@ Samplers and splits here must be repeatable for a seed and independent of how
 the input is partitioned. Each row gets a 64-bit hash of (seed, purpose, key);
 ordering rows by that hash gives a random but fixed order.
 
-Exact positions in such an order (needed for "exactly floor(0.8 n)" cuts)
-are computed without collecting a group into one task: rows are split into
-ordered buckets by the top bits of the sort key, each bucket is ranked on its
-own, and per-bucket sizes (a table of at most groups x buckets rows) give the
-offsets that turn bucket ranks into group positions. A hot group, even one
+Exact cuts of such an order (after "exactly floor(0.8 n)" rows) are found
+without ranking the rows: they are counted per ordered bucket of the hash's
+top bits, and only the buckets that hold a cut are sorted. A hot group, even one
 holding a third of all rows, is spread over every bucket. One global order
 with hot values (many rows sharing a time, or copies of a key) is ranked by
 range partitions and per-partition offsets instead.
@@ -16,16 +14,16 @@ range partitions and per-partition offsets instead.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revsense.session import materialize, work_dir
 
-DEFAULT_BUCKET_BITS = 12
-MAX_BUCKET_BITS = 24
+MIN_BUCKET_BITS, MAX_BUCKET_BITS = 8, 24
+#: Rows of a table per hash bucket, about which a bucket with a cut sorts.
+ROWS_PER_BUCKET = 10_000
 
 
 def seeded_hash(seed: int, purpose: str, *keys: Column | str) -> Column:
@@ -34,7 +32,7 @@ def seeded_hash(seed: int, purpose: str, *keys: Column | str) -> Column:
                                                           for k in keys])
 
 
-def hash_bucket(h: Column, bits: int = DEFAULT_BUCKET_BITS) -> Column:
+def hash_bucket(h: Column, bits: int) -> Column:
     """Top ``bits`` bits of a hash read as unsigned: buckets in hash order.
 
     Within one bucket every hash has the same sign bit, so signed comparison
@@ -43,52 +41,52 @@ def hash_bucket(h: Column, bits: int = DEFAULT_BUCKET_BITS) -> Column:
     return F.shiftrightunsigned(h, 64 - bits)
 
 
-def bucket_bits(df: DataFrame, per_split: int = 4) -> int:
-    """Hash-bucket bits for ranking ``df``: at least 4,096 buckets and about
-    ``per_split`` buckets per input split, so a bucket stays a fraction of a
-    split however large the input (capped at 2**24 buckets)."""
-    n = max(1, df.rdd.getNumPartitions()) * per_split
-    return max(DEFAULT_BUCKET_BITS, min(MAX_BUCKET_BITS, math.ceil(math.log2(n))))
-
-
 def unit_interval(h: Column) -> Column:
     """Map a 64-bit hash to a double uniform on [0, 1)."""
     return F.shiftrightunsigned(h, 11).cast("double") / F.lit(float(1 << 53))
 
 
-def positions(df: DataFrame, order: Sequence[Column | str], bucket: Column,
-              groups: Sequence[str] = (), out: str = "position",
-              group_size: str | None = None, dedup: bool = False) -> DataFrame:
-    """Add the exact 1-based position of each row within its group.
+def _unsigned(h: Column) -> Column:
+    """A number whose signed order is the unsigned order of the hash."""
+    return h.bitwiseXOR(F.lit(-1 << 63))
+
+
+def hash_cuts(keys: DataFrame, group: str, key: str, ranks: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
+    """Where each group's order by hash is cut after given ranks.
 
-    ``order`` must be a total order (end it with a unique key), and
-    ``bucket`` a coarse non-decreasing function of it. With ``dedup``, exact
-    copies of a row are first reduced to one by a hash aggregate whose
-    partial step runs before its shuffle, so repeated rows of a key must be
-    identical. With ``group_size``, the group's row count is added too.
+    ``keys`` is a stored table of distinct (group, key, ``_h``). Each of ``ranks``
+    gives the last rank before a cut from the group's size ``n``. Returns one
+    row per group: the group, ``n``, and for each cut the place of that last
+    row, for use with :func:`is_before`.
 
-    Plan: one shuffle of the rows by (groups, bucket) for the ranking window;
-    a partial aggregate of bucket sizes; a running sum over that small table;
-    a join that adaptive execution turns into a broadcast when the size
-    table is small. Buckets must not hold repeated order keys in bulk: use
-    :func:`range_positions` for orders with hot values.
+    No row is ranked that is not near a cut: hashes are counted per group and
+    bucket, and only the buckets that hold a cut are sorted. Any group, however
+    large, is spread over all buckets.
     """
-    groups = list(groups)
-    keyed = df.withColumn("_pos_bucket", bucket)
-    if dedup:
-        keyed = keyed.distinct()
-    sizes = keyed.groupBy(*groups, "_pos_bucket").agg(F.count(F.lit(1)).alias("_pos_size"))
-    before = Window.partitionBy(*groups).orderBy("_pos_bucket") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_pos_offset", F.coalesce(F.sum("_pos_size").over(before), F.lit(0)))
-    if group_size is not None:
-        offsets = offsets.withColumn(group_size, F.sum("_pos_size").over(Window.partitionBy(*groups)))
-    offsets = offsets.drop("_pos_size")
-    in_bucket = Window.partitionBy(*groups, "_pos_bucket").orderBy(*order)
-    ranked = keyed.withColumn("_pos_rank", F.row_number().over(in_bucket))
-    return (ranked.join(offsets, [*groups, "_pos_bucket"])
-            .withColumn(out, (F.col("_pos_offset") + F.col("_pos_rank")).cast("long"))
-            .drop("_pos_bucket", "_pos_rank", "_pos_offset"))
+    folder = work_dir(keys.sparkSession, "cuts")
+    bits = min(MAX_BUCKET_BITS, max(MIN_BUCKET_BITS, (keys.count() // ROWS_PER_BUCKET).bit_length()))
+    keys = keys.withColumn("_bucket", hash_bucket(F.col("_h"), bits))
+    whole = Window.partitionBy(group)
+    before = whole.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = materialize(
+        keys.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
+        .select(group, "_bucket", "_size", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
+                F.sum("_size").over(whole).alias("n")), f"{folder}/sizes")
+    cuts = F.array(*[F.struct(F.lit(name).alias("_cut"), rank(F.col("n")).cast("long").alias("_rank")) for name, rank in ranks.items()])
+    # Stored, these few rows have a known size, so the keys need no shuffle to meet them.
+    wanted = materialize(sizes.select("*", F.inline(cuts)).filter("_rank > _offset AND _rank <= _offset + _size")
+                         .select(group, "_bucket", "_cut", (F.col("_rank") - F.col("_offset")).alias("_rank")), f"{folder}/wanted")
+    in_bucket = Window.partitionBy(group, "_bucket", "_cut").orderBy("_h", key)
+    last = (keys.join(wanted, [group, "_bucket"]).withColumn("_at", F.row_number().over(in_bucket)).filter("_at = _rank")
+            .groupBy(group).agg(*[F.max(F.when(F.col("_cut") == name, F.struct(_unsigned(F.col("_h")).alias("h"), F.col(key).alias("key"))))
+                                  .alias(name) for name in ranks]))
+    return materialize(sizes.select(group, "n").distinct().join(last, group, "left"), f"{folder}/cuts")
+
+
+def is_before(h: Column, key: Column | str, cut: Column | str) -> Column:
+    """Whether a row comes no later than the last row before a cut; false where the cut is at the start."""
+    place = F.struct(_unsigned(h).alias("h"), (F.col(key) if isinstance(key, str) else key).alias("key"))
+    return F.coalesce(place <= (F.col(cut) if isinstance(cut, str) else cut), F.lit(False))
 
 
 def range_positions(df: DataFrame, order: Sequence[Column | str], out: str = "position",

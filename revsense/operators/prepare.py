@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from revsense.functions.labels import is_rated, rating_to_label
 from revsense.functions.text import clean_text, model_text
-from revsense.operators.ordering import bucket_bits, hash_bucket, positions, seeded_hash
+from revsense.operators.ordering import hash_cuts, is_before, seeded_hash
+from revsense.session import materialize, work_dir
 
 SPLITS = ("train", "validation", "test")
 TEXT_COLUMNS = ("reviewText", "summary", "reviewerName")
@@ -46,14 +47,6 @@ def eligible_reviews(df: DataFrame) -> DataFrame:
     return distinct_reviews(drop_incomplete(df)).withColumn("label", rating_to_label("overall"))
 
 
-def split_cut(n: Column, rank: Column) -> Column:
-    """'train' for the first floor(0.8 n) ranks, 'validation' up to floor(0.9 n),
-    'test' for the rest (integer arithmetic, no rounding error)."""
-    return (F.when(rank * 10 <= n * 8, F.lit("train"))
-            .when(rank * 10 <= n * 9, F.lit("validation"))
-            .otherwise(F.lit("test")))
-
-
 def stratified_split(df: DataFrame, seed: int = 42, stratum: str = "overall",
                      key: str = "review_id") -> DataFrame:
     """Split complete distinct reviews 80/10/10 within each rating stratum.
@@ -61,15 +54,17 @@ def stratified_split(df: DataFrame, seed: int = 42, stratum: str = "overall",
     Of a stratum's n reviews exactly floor(0.8 n) are train and
     floor(0.9 n) - floor(0.8 n) validation. Which reviews go where follows a
     seeded hash of the key, so it is repeatable and independent of
-    partitioning. Copies are dropped by a hash aggregate that combines them
-    before its shuffle; ranking then takes one shuffle by (stratum, bucket).
+    partitioning. The two cuts of each stratum are found from the keys alone;
+    whole reviews are shuffled once, to drop copies.
     """
-    complete = drop_incomplete(df).withColumn("_h", seeded_hash(seed, "split", key))
-    ranked = positions(complete, order=["_h", key],
-                       bucket=hash_bucket(F.col("_h"), bucket_bits(complete)),
-                       groups=[stratum], out="_rank", group_size="_n", dedup=True)
-    return (ranked.withColumn("split", split_cut(F.col("_n"), F.col("_rank")))
-            .drop("_h", "_rank", "_n"))
+    complete = drop_incomplete(df)
+    h = seeded_hash(seed, "split", key)
+    keys = materialize(complete.select(stratum, key).distinct().withColumn("_h", h), work_dir(df.sparkSession, "split-keys"))
+    cuts = hash_cuts(keys, stratum, key, {"_train": lambda n: F.floor(n * 8 / 10), "_validation": lambda n: F.floor(n * 9 / 10)})
+    split = (F.when(is_before(h, key, "_train"), "train").when(is_before(h, key, "_validation"), "validation")
+             .otherwise("test"))
+    return distinct_reviews(complete).join(cuts.drop("n"), stratum).withColumn("split", split) \
+        .select(*df.columns, "split")
 
 
 def clean_and_label(df: DataFrame) -> DataFrame:

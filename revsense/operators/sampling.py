@@ -1,9 +1,9 @@
 """Seeded sampling: class balancing, down- and oversampling, shuffles, splits.
 
 Every choice follows a seeded hash of the review key, so results are
-repeatable and do not depend on partitioning. Exact counts use the bucketed
-positions of :mod:`revsense.operators.ordering`; nothing is sorted in a single
-task, and only narrow (key, label) columns are shuffled.
+repeatable and do not depend on partitioning. Exact counts come from the cuts
+of :mod:`revsense.operators.ordering`, for which only a few buckets of keys are
+sorted.
 """
 
 from __future__ import annotations
@@ -13,40 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revsense.operators.ordering import (
-    bucket_bits, hash_bucket, positions, range_positions, seeded_hash, unit_interval,
-)
+from revsense.operators.ordering import hash_cuts, is_before, range_positions, seeded_hash, unit_interval
 from revsense.functions.labels import rating_to_label
 from revsense.operators.prepare import drop_incomplete
-
-
-def ranked_in_class(reviews: DataFrame, seed: int, purpose: str = "sample",
-                    key: str = "review_id") -> DataFrame:
-    """Distinct reviews with their seeded position and size within each label.
-
-    Adds ``class_rank`` (1-based) and ``class_size``.
-    """
-    keyed = reviews.withColumn("_h", seeded_hash(seed, purpose, key))
-    return positions(keyed, order=["_h", key], bucket=hash_bucket(F.col("_h"), bucket_bits(keyed)),
-                     groups=["label"], out="class_rank", group_size="class_size",
-                     dedup=True).drop("_h")
-
-
-def copies_for(target: int, oversample: bool):
-    """Copies of a review of rank r in a class of n rows.
-
-    Oversampling to ``target``: every review floor(target / n) times and the
-    first target mod n reviews once more: exactly ``target`` rows, no review
-    more than floor(target / n) + 1 times, and a class above target shrinks to
-    ``target`` distinct reviews. Downsampling: the first min(target, n)
-    reviews once.
-    """
-    r, n = F.col("class_rank"), F.col("class_size")
-    if not oversample:
-        return F.when(r <= target, F.lit(1)).otherwise(F.lit(0))
-    base = F.floor(F.lit(target) / n).cast("int")
-    extra = F.lit(target) - base * n
-    return base + F.when(r <= extra, F.lit(1)).otherwise(F.lit(0))
+from revsense.session import materialize, work_dir
 
 
 def expand_copies(df: DataFrame, copies) -> DataFrame:
@@ -67,12 +37,17 @@ def resample_classes(reviews: DataFrame, plan: dict[int, str], target: int = 150
     """
     if target < 0:
         raise ValueError("target must not be negative")
-    chosen = reviews.filter(F.col("label").isin(*plan.keys()))
-    ranked = ranked_in_class(chosen, seed)
-    copies = F.lit(0)
-    for label, how in plan.items():
-        copies = F.when(F.col("label") == label, copies_for(target, how == "over")).otherwise(copies)
-    return expand_copies(ranked, copies).drop("class_rank", "class_size")
+    n, h = F.col("n"), seeded_hash(seed, "sample", "review_id")
+    over = F.col("label").isin(*[label for label, how in plan.items() if how == "over"])
+    # Oversampling takes every review floor(target / n) times and the first target mod n once more;
+    # downsampling takes the first target reviews once.
+    chosen = materialize(reviews.filter(F.col("label").isin(*plan)).distinct().withColumn("_h", h),
+                         work_dir(reviews.sparkSession, "sample"))
+    cuts = hash_cuts(chosen.select("label", "review_id", "_h"), "label", "review_id",
+                     {"_first": lambda n: F.when(over, F.lit(target) % n).otherwise(F.least(n, F.lit(target)))})
+    copies = (F.when(over, F.floor(F.lit(target) / n)).otherwise(0)
+              + is_before(F.col("_h"), "review_id", "_first").cast("int")).cast("int")
+    return expand_copies(chosen.join(cuts, "label"), copies).select(*reviews.columns, "copy")
 
 
 def downsample_class(reviews: DataFrame, label: int = 2, target: int = 1500,

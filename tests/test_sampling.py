@@ -4,9 +4,10 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from revsense.operators import prepare, sampling
-from revsense.operators.ordering import hash_bucket, positions, seeded_hash
+from revsense.operators import ordering, prepare, sampling
+from revsense.operators.ordering import hash_bucket, hash_cuts, is_before, seeded_hash
 from revsense.schemas import REVIEW_RECORD
+from revsense.session import materialize, work_dir
 
 
 def reviews(spark, n=500, seed=7, copies=True):
@@ -25,19 +26,22 @@ def reviews(spark, n=500, seed=7, copies=True):
     return spark.createDataFrame(rows, REVIEW_RECORD)
 
 
-def test_positions_match_brute_force_ranks(spark):
+def test_cuts_match_brute_force_ranks(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_BUCKET", 1)
     rng = random.Random(1)
     # One hot group holds most rows.
-    data = [(i, "hot" if rng.random() < 0.6 else rng.choice("abc"), rng.randrange(1000)) for i in range(3000)]
-    df = spark.createDataFrame(data, "k long, g string, v long").repartition(7)
-    out = positions(df, order=["v", "k"], bucket=F.floor(F.col("v") / 100), groups=["g"], group_size="n")
-    got = {r.k: (r.position, r.n) for r in out.collect()}
+    data = [(i, "hot" if rng.random() < 0.6 else rng.choice("abc")) for i in range(3000)] + [(5000, "single")]
+    keys = materialize(spark.createDataFrame(data, "k long, g string").withColumn("_h", seeded_hash(1, "t", "k")),
+                       work_dir(spark, "t-cuts"))
+    cuts = hash_cuts(keys, "g", "k", {"none": lambda n: n * 0, "some": lambda n: F.floor(n * 0.37), "all": lambda n: n})
+    got = keys.join(cuts, "g").select("g", "k", "_h", "n", *[is_before(F.col("_h"), "k", c).alias(c) for c in ("none", "some", "all")])
     by_group = {}
-    for k, g, v in data:
-        by_group.setdefault(g, []).append((v, k))
-    for g, items in by_group.items():
-        for rank, (v, k) in enumerate(sorted(items), start=1):
-            assert got[k] == (rank, len(items))
+    for r in got.collect():
+        by_group.setdefault(r.g, []).append(r)
+    assert by_group.keys() == {"hot", "a", "b", "c", "single"}
+    for rows in by_group.values():
+        for rank, r in enumerate(sorted(rows, key=lambda r: (r["_h"] % (1 << 64), r.k)), start=1):
+            assert (r.n, r.none, r.some, r["all"]) == (len(rows), False, rank <= math.floor(len(rows) * 0.37), True)
 
 
 def test_stratified_split_is_exact_and_repeatable(spark):
@@ -146,13 +150,6 @@ def test_shuffle_rows_with_a_hot_copy_group(spark):
     assert Counter(r.review_id for r in out) == Counter(r[0] for r in rows)
 
 
-def test_bucket_bits_grow_with_input_splits(spark):
-    from revsense.operators.ordering import bucket_bits
-    assert bucket_bits(spark.range(100)) == 12
-    assert bucket_bits(spark.range(0, 100000, numPartitions=5000)) == 15
-    assert bucket_bits(spark.range(0, 100000, numPartitions=5000), per_split=10 ** 6) == 24
-
-
 def test_range_positions_hold_when_shuffles_are_not_shared(spark):
     from revsense.operators.ordering import range_positions
     df = spark.range(20_000).select("id", F.hash("id").alias("h"), F.repeat(F.lit("x"), 50).alias("wide"))
