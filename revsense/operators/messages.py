@@ -9,6 +9,8 @@ Every step is a per-row projection, so streams need no state.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from revsense.schemas import RAW_MESSAGE_FIELDS
 POSITION = ["partition", "offset"]
 RAW_FIELDS = [name for name, _ in RAW_MESSAGE_FIELDS]
 ENRICHED_FIELDS = [*RAW_FIELDS, "text_prepared"]
+ACCEPTED, REJECTED = "accepted", "rejected"
+JUDGEMENT = [*POSITION, "outcome", "reason", "raw_value"]
 RECORD_FIELDS = ["reviewID", "asin", "reviewerName", "text", "filtered_words", "sentiment", "timestamp"]
 
 
@@ -100,6 +104,24 @@ def enrich(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected(checked)
 
 
+def judged(messages: DataFrame, fields: Callable[[Column], list[Column]]) -> DataFrame:
+    """Accepted and rejected messages in one table, from one parse.
+
+    ``outcome`` is 'accepted' or 'rejected'. Rejected messages have a
+    ``reason`` and their bytes in ``raw_value``; ``fields``, which are made
+    from the parsed message, are those of accepted ones.
+    """
+    bad = F.col("reason").isNotNull()
+    return with_checks(messages).select(
+        *POSITION, F.when(bad, REJECTED).otherwise(ACCEPTED).alias("outcome"), "reason",
+        F.when(bad, F.col("value")).alias("raw_value"), *fields(F.col("_json")))
+
+
+def accepted_only(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add columns to a judged table that stay null for rejected messages."""
+    return rows.withColumns({name: F.when(F.col("outcome") == ACCEPTED, c) for name, c in columns.items()})
+
+
 def encode(enriched: DataFrame, fields: list[str] = ENRICHED_FIELDS) -> DataFrame:
     """One JSON message value per row; null fields are left out."""
     return enriched.select(*POSITION, encode_json(*fields).alias("value"))
@@ -131,9 +153,8 @@ def record_id() -> Column:
                     F.lpad(F.hex(F.col("offset")), 16, "0")).cast("string")
 
 
-def prediction_records(messages: DataFrame, ingest_time: Column | None = None
-                       ) -> tuple[DataFrame, DataFrame]:
-    """Stored prediction records from scored messages, and the rejected messages.
+def record_fields(parsed: Column, ingest_time: Column | None = None) -> list[Column]:
+    """The fields of a stored prediction record, from a parsed scored message.
 
     ``reviewID`` copies the reviewer id (it is not a review key); a missing
     keyword list becomes an empty array. ``timestamp`` is the ingestion time:
@@ -141,22 +162,26 @@ def prediction_records(messages: DataFrame, ingest_time: Column | None = None
     Besides the record fields, rows carry ``record_id`` and the optional
     ``source`` and ``score`` (the review's rating) that the reports read.
     """
-    checked = with_checks(messages)
-    j = F.col("_json")
     ts = ingest_time if ingest_time is not None else F.current_timestamp()
-    records = accepted_rows(checked, [
-        F.col("partition"), F.col("offset"),
-        field_as(j, "reviewerID", "string").alias("reviewID"),
-        field_as(j, "asin", "string").alias("asin"),
-        field_as(j, "reviewerName", "string").alias("reviewerName"),
-        field_as(j, "text", "string").alias("text"),
-        F.coalesce(field_as(j, "filtered", "string_array"),
+    return [
+        field_as(parsed, "reviewerID", "string").alias("reviewID"),
+        field_as(parsed, "asin", "string").alias("asin"),
+        field_as(parsed, "reviewerName", "string").alias("reviewerName"),
+        field_as(parsed, "text", "string").alias("text"),
+        F.coalesce(field_as(parsed, "filtered", "string_array"),
                    F.array().cast("array<string>")).alias("filtered_words"),
-        prediction_sentiment(j).alias("sentiment"),
+        prediction_sentiment(parsed).alias("sentiment"),
         ts.alias("timestamp"),
         record_id().alias("record_id"),
-        field_as(j, "source", "string").alias("source"),
-        field_as(j, "overall", "double").alias("score")])
+        field_as(parsed, "source", "string").alias("source"),
+        field_as(parsed, "overall", "double").alias("score")]
+
+
+def prediction_records(messages: DataFrame, ingest_time: Column | None = None
+                       ) -> tuple[DataFrame, DataFrame]:
+    """Stored prediction records from scored messages, and the rejected messages."""
+    checked = with_checks(messages)
+    records = accepted_rows(checked, [F.col(c) for c in POSITION] + record_fields(F.col("_json"), ingest_time))
     return records, rejected(checked)
 
 

@@ -21,7 +21,8 @@ from revsense.plans.reports import REPORT_DATE
 from revsense.plans.training import train_sentiment_model
 from revsense.schemas import PREDICTION_RECORD
 from revsense.session import materialize, work_dir
-from revsense.sources.messages import publish, read_message_folder
+from revsense.sources.history import read_history
+from revsense.sources.messages import publish, read_message_folder, read_outcome
 from revsense.sources.tables import read_table
 from revsense.sources.versions import VersionedTables
 from revsense.streaming import dashboard, jobs
@@ -93,8 +94,8 @@ def run_enrich(spark: SparkSession, source_folder: str, file_glob: str | None,
                run_dir: str) -> DataFrame:
     """Run (or resume) the enrichment stream over a landing folder once."""
     raw = read_message_folder(spark, source_folder, file_glob)
-    jobs.wait_all(jobs.enrich_stream(raw, f"{run_dir}/out", f"{run_dir}/checkpoints"))
-    return spark.read.parquet(f"{run_dir}/out/enriched").select(*jobs.ENRICHED_COLUMNS)
+    jobs.enrich_stream(raw, f"{run_dir}/enriched", f"{run_dir}/checkpoint").awaitTermination()
+    return read_outcome(spark, f"{run_dir}/enriched").select(*jobs.ENRICHED_COLUMNS)
 
 
 def enrich_review_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,17 +108,16 @@ def score_review_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = train_sentiment_model(spark, tables_dir).model
     run = work_dir(spark, "score")
     raw = _topic_stream(spark, tables_dir, "raw_messages")
-    jobs.wait_all(jobs.score_stream(raw, model, f"{run}/out", f"{run}/checkpoints"))
-    return spark.read.parquet(f"{run}/out/scored").select(*jobs.SCORED_COLUMNS)
+    jobs.score_stream(raw, model, f"{run}/scored", f"{run}/checkpoint").awaitTermination()
+    return read_outcome(spark, f"{run}/scored").select(*jobs.SCORED_COLUMNS)
 
 
 def run_persist(spark: SparkSession, source_folder: str, file_glob: str | None,
                 run_dir: str) -> DataFrame:
     """Run (or resume) the prediction-writing stream over a landing folder once."""
     scored = read_message_folder(spark, source_folder, file_glob)
-    jobs.wait_all(jobs.persist_stream(scored, f"{run_dir}/history", f"{run_dir}/quarantine",
-                                      f"{run_dir}/checkpoints"))
-    return spark.read.parquet(f"{run_dir}/history").select(*jobs.RECORD_COLUMNS)
+    jobs.persist_stream(scored, f"{run_dir}/history", f"{run_dir}/checkpoint").awaitTermination()
+    return read_history(spark, f"{run_dir}/history").select(*jobs.RECORD_COLUMNS)
 
 
 def persist_prediction_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,9 +130,8 @@ def end_to_end_review_scoring(spark: SparkSession, tables_dir: str) -> DataFrame
     model = train_sentiment_model(spark, tables_dir).model
     run = work_dir(spark, "end-to-end")
     raw = _topic_stream(spark, tables_dir, "raw_messages")
-    jobs.wait_all(jobs.end_to_end_stream(raw, model, f"{run}/history", f"{run}/quarantine",
-                                         f"{run}/checkpoints"))
-    return spark.read.parquet(f"{run}/history").select(*jobs.RECORD_COLUMNS)
+    jobs.end_to_end_stream(raw, model, f"{run}/history", f"{run}/checkpoint").awaitTermination()
+    return read_history(spark, f"{run}/history").select(*jobs.RECORD_COLUMNS)
 
 
 def streaming_daily_sentiment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

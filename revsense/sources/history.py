@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from revsense.operators.messages import ACCEPTED
 from revsense.schemas import PREDICTION_RECORD
 
 FILE_FORMATS = ("parquet", "orc", "json")
@@ -23,4 +25,8 @@ def read_history(spark: SparkSession, target: str, fmt: str = "parquet", **optio
         stored = spark.read.format(fmt).options(**options).load(target).schema
         extra = [f for f in stored.fields if f.name not in PREDICTION_RECORD.fieldNames()]
         reader = reader.schema(StructType(list(PREDICTION_RECORD.fields) + extra))
-    return reader.load(target)
+    history = reader.load(target)
+    if "outcome" in history.columns:
+        # The stream jobs keep rejected messages in partitions of their own.
+        history = history.filter(F.col("outcome") == ACCEPTED).drop("outcome", "reason", "raw_value")
+    return history

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revsense.functions.messages import rejection_reason
+from revsense.operators.messages import ACCEPTED, REJECTED
 from revsense.schemas import BROKER_RECORD
 
 
@@ -31,6 +32,14 @@ def read_message_folder(spark: SparkSession, folder: str, file_glob: str | None
     return reader.parquet(folder)
 
 
+def read_outcome(spark: SparkSession, folder: str, accepted: bool = True) -> DataFrame:
+    """What a stream job wrote for its accepted messages, or its rejected ones with reason and raw value."""
+    rows = spark.read.parquet(folder)
+    if accepted:
+        return rows.filter(F.col("outcome") == ACCEPTED).drop("outcome", "reason", "raw_value")
+    return rows.filter(F.col("outcome") == REJECTED).select("partition", "offset", "reason", F.col("raw_value").alias("value"))
+
+
 def read_topic(spark: SparkSession, servers: str, topic: str,
                starting_offsets: str = "earliest") -> DataFrame:
     """Subscribe to a Kafka topic; returns the broker layout."""

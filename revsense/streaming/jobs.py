@@ -1,12 +1,12 @@
 """Structured Streaming jobs: enrich, score, persist, daily counts.
 
 Each job takes a streaming DataFrame of topic records (from
-:mod:`revsense.sources.messages`) and writes to file sinks. A file sink
-records every committed micro-batch in its own log, so a restarted job (same
+:mod:`revsense.sources.messages`) and runs one query with one file sink, so
+every message is parsed once. Accepted and rejected messages go to partitions
+of that sink; :func:`revsense.sources.messages.read_outcome` reads either. A file
+sink records every committed micro-batch in its own log, so a restarted job (same
 checkpoint) neither loses nor repeats output, even if it died in the middle
-of a write. Every output (data, quarantine, result table) gets its own
-checkpoint under ``checkpoint_dir``; checkpoints must be on shared, durable
-storage.
+of a write. Checkpoints must be on shared, durable storage.
 
 ``available_now=True`` processes everything present and stops (an
 incremental batch run); otherwise the job keeps running on the given
@@ -15,6 +15,8 @@ processing-time trigger.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from revsense.functions.labels import label_name
 from revsense.functions.messages import encode_json
-from revsense.functions.text import model_text
+from revsense.functions.text import compose_text, model_text
 from revsense.functions.timefmt import utc_date
 from revsense.operators import messages, models
 from revsense.sources.versions import VersionedTables
@@ -33,47 +35,28 @@ RECORD_COLUMNS = ["partition", "offset", *messages.RECORD_FIELDS]
 
 
 def _start(df: DataFrame, path: str, checkpoint: str, available_now: bool, interval: str,
-           partition_by: list[str] | None = None) -> StreamingQuery:
+           partition_by: Sequence[str] = ()) -> StreamingQuery:
     """Start an append-mode Parquet file sink, exactly-once through its own log."""
-    writer = (df.writeStream.format("parquet").outputMode("append")
+    writer = (df.writeStream.format("parquet").outputMode("append").partitionBy("outcome", *partition_by)
               .option("checkpointLocation", checkpoint))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer = writer.trigger(availableNow=True) if available_now else \
-        writer.trigger(processingTime=interval)
-    return writer.start(path)
-
-
-def wait_all(queries: list[StreamingQuery]) -> None:
-    """Block until every (available-now) query has finished.
-
-    If one fails, the others are stopped (their checkpoints keep what they
-    committed) and the failure is raised.
-    """
-    try:
-        for q in queries:
-            q.awaitTermination()
-    except Exception:
-        for q in queries:
-            if q.isActive:
-                q.stop()
-        raise
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)).start(path)
 
 
 def enrich_stream(raw: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True,
-                  interval: str = "10 seconds") -> list[StreamingQuery]:
+                  interval: str = "10 seconds") -> StreamingQuery:
     """Decode and enrich raw review messages.
 
-    Writes ``enriched`` (decoded columns, ``text_prepared`` and ``value``,
-    the row as a JSON message without null fields, ready for the next topic)
-    and ``quarantine`` (rejected messages with their raw value).
+    Writes the decoded columns, ``text_prepared`` and ``value``, the row as a
+    JSON message without null fields, ready for the next topic.
     """
-    accepted, bad = messages.enrich(raw)
-    enriched = accepted.withColumn("value", encode_json(*messages.ENRICHED_FIELDS))
-    return [
-        _start(enriched, f"{out_dir}/enriched", f"{checkpoint_dir}/enriched", available_now, interval),
-        _start(bad, f"{out_dir}/quarantine", f"{checkpoint_dir}/quarantine", available_now, interval),
-    ]
+    rows = _with_model_input(raw)
+    rows = messages.accepted_only(rows, {"value": encode_json(*messages.ENRICHED_FIELDS)})
+    return _start(rows, out_dir, checkpoint_dir, available_now, interval)
+
+
+def _with_model_input(raw: DataFrame) -> DataFrame:
+    rows = messages.judged(raw, messages.decoded_fields)
+    return messages.accepted_only(rows, {"text_prepared": compose_text("summary", "reviewText")})
 
 
 def score_enriched(enriched: DataFrame, model: PipelineModel) -> DataFrame:
@@ -83,85 +66,58 @@ def score_enriched(enriched: DataFrame, model: PipelineModel) -> DataFrame:
     ``text`` keeps the uncleaned ``text_prepared``. Any label field is
     ignored.
     """
+    judgement = [c for c in messages.JUDGEMENT if c in enriched.columns]
     base = enriched.drop("label").withColumn("_model_text", model_text("summary", "reviewText"))
     scored = models.predict(model, base, text_col="_model_text")
-    return scored.select("partition", "offset", "reviewerID", "asin", "reviewerName",
+    return scored.select(*judgement, "reviewerID", "asin", "reviewerName",
                          F.col("text_prepared").alias("text"), "filtered", "prediction", "overall")
 
 
 def score_stream(raw: DataFrame, model: PipelineModel, out_dir: str, checkpoint_dir: str,
-                 available_now: bool = True, interval: str = "10 seconds") -> list[StreamingQuery]:
+                 available_now: bool = True, interval: str = "10 seconds") -> StreamingQuery:
     """Enrich and score raw messages with a model loaded once.
 
-    Writes ``scored`` (with ``value``, the scored row as a JSON message) and
-    ``quarantine``.
+    Adds ``value``, the scored row as a JSON message.
     """
-    accepted, bad = messages.enrich(raw)
-    scored = score_enriched(accepted, model)
-    scored = scored.withColumn("value", encode_json("reviewerID", "asin", "reviewerName", "overall",
-                                                    "text", "filtered", "prediction"))
-    return [
-        _start(scored, f"{out_dir}/scored", f"{checkpoint_dir}/scored", available_now, interval),
-        _start(bad, f"{out_dir}/quarantine", f"{checkpoint_dir}/quarantine", available_now, interval),
-    ]
-
-
-def _history_rows(records: DataFrame) -> DataFrame:
-    return records.withColumn("ingest_date", utc_date(F.col("timestamp")))
-
-
-def _start_history(records: DataFrame, history_dir: str, checkpoint: str, available_now: bool,
-                   interval: str, sink_format: str, sink_options: dict | None) -> StreamingQuery:
-    """Append history rows: Parquet partitioned by ingestion date, or any
-    streaming sink format (a document-store connector, say) with its options."""
-    rows = _history_rows(records)
-    if sink_format == "parquet":
-        return _start(rows, history_dir, checkpoint, available_now, interval,
-                      partition_by=["ingest_date"])
-    writer = (rows.writeStream.format(sink_format).outputMode("append")
-              .options(**(sink_options or {})).option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else \
-        writer.trigger(processingTime=interval)
-    return writer.start()
+    scored = score_enriched(_with_model_input(raw), model)
+    scored = messages.accepted_only(scored, {
+        "filtered": F.col("filtered"), "prediction": F.col("prediction"),
+        "value": encode_json("reviewerID", "asin", "reviewerName", "overall", "text", "filtered", "prediction")})
+    return _start(scored, out_dir, checkpoint_dir, available_now, interval)
 
 
-def persist_stream(scored: DataFrame, history_dir: str, quarantine_dir: str, checkpoint_dir: str,
-                   available_now: bool = True, interval: str = "10 seconds",
-                   sink_format: str = "parquet", sink_options: dict | None = None
-                   ) -> list[StreamingQuery]:
+def _start_history(rows: DataFrame, history_dir: str, checkpoint: str, available_now: bool,
+                   interval: str) -> StreamingQuery:
+    """Append history rows, partitioned by ingestion date."""
+    return _start(rows.withColumn("ingest_date", utc_date(F.col("timestamp"))), history_dir, checkpoint,
+                  available_now, interval, partition_by=["ingest_date"])
+
+
+def persist_stream(scored: DataFrame, history_dir: str, checkpoint_dir: str,
+                   available_now: bool = True, interval: str = "10 seconds") -> StreamingQuery:
     """Append prediction records to the history, partitioned by ingestion date.
 
-    Append only: a redelivered message is stored again. Rejected messages go
-    to the quarantine folder. A failed write fails the micro-batch.
+    Append only: a redelivered message is stored again. A failed write fails
+    the micro-batch. Read the records with
+    :func:`~revsense.sources.history.read_history`.
     """
-    records, bad = messages.prediction_records(scored)
-    return [
-        _start_history(records, history_dir, f"{checkpoint_dir}/history", available_now,
-                       interval, sink_format, sink_options),
-        _start(bad, quarantine_dir, f"{checkpoint_dir}/quarantine", available_now, interval),
-    ]
-
-
-def end_to_end_stream(raw: DataFrame, model: PipelineModel, history_dir: str, quarantine_dir: str,
-                      checkpoint_dir: str, available_now: bool = True,
-                      interval: str = "10 seconds", sink_format: str = "parquet",
-                      sink_options: dict | None = None) -> list[StreamingQuery]:
+    return _start_history(messages.judged(scored, messages.record_fields), history_dir, checkpoint_dir, available_now, interval)
+
+
+def end_to_end_stream(raw: DataFrame, model: PipelineModel, history_dir: str, checkpoint_dir: str,
+                      available_now: bool = True, interval: str = "10 seconds") -> StreamingQuery:
     """Raw messages to stored prediction records in one query, no intermediate topics."""
-    accepted, bad = messages.enrich(raw)
-    scored = score_enriched(accepted, model)
+    scored = score_enriched(_with_model_input(raw), model)
     records = scored.select(
-        "partition", "offset", F.col("reviewerID").alias("reviewID"), "asin", "reviewerName", "text",
+        *messages.JUDGEMENT, F.col("reviewerID").alias("reviewID"), "asin", "reviewerName", "text",
         F.coalesce("filtered", F.array().cast("array<string>")).alias("filtered_words"),
         label_name(F.col("prediction")).alias("sentiment"),
         F.current_timestamp().alias("timestamp"),
         messages.record_id().alias("record_id"),
         F.lit(None).cast("string").alias("source"),
         F.col("overall").alias("score"))
-    return [
-        _start_history(records, history_dir, f"{checkpoint_dir}/history", available_now,
-                       interval, sink_format, sink_options),
-        _start(bad, quarantine_dir, f"{checkpoint_dir}/quarantine", available_now, interval),
-    ]
+    records = messages.accepted_only(records, {c: F.col(c) for c in ("filtered_words", "sentiment")})
+    return _start_history(records, history_dir, checkpoint_dir, available_now, interval)
 
 
 def daily_counts_stream(history: DataFrame, result_dir: str, checkpoint_dir: str,

@@ -8,7 +8,7 @@ from revsense.operators import messages
 from revsense.plans.streams import run_enrich, run_persist
 from revsense.schemas import BROKER_RECORD, PREDICTION_RECORD
 from revsense.session import work_dir
-from revsense.sources.messages import read_message_folder
+from revsense.sources.messages import read_message_folder, read_outcome
 from revsense.sources.versions import VersionedTables
 from revsense.streaming import jobs
 
@@ -46,7 +46,7 @@ def test_enrich_restart_reads_only_new_files(spark, sf01):
 def test_quarantine_holds_rejected_messages(spark, sf01):
     run = work_dir(spark, "t-quarantine")
     run_enrich(spark, sf01, "raw_messages.parquet", run)
-    quarantined = spark.read.parquet(f"{run}/out/quarantine")
+    quarantined = read_outcome(spark, f"{run}/enriched", accepted=False)
     checked = messages.validate(table(spark, sf01, "raw_messages", BROKER_RECORD))
     assert quarantined.count() == checked.filter("NOT accepted").count()
     assert quarantined.filter("value IS NULL AND reason <> 'blank'").count() == 0
