@@ -137,6 +137,12 @@ def field_as(parsed: Column, field: str, kind: str) -> Column:
     raise ValueError(f"unknown field kind {kind!r}")
 
 
+def number_or_text(parsed: Column, field: str) -> Column:
+    """A number, also where it is given as text such as "5.0"; null for anything else."""
+    text = field_as(parsed, field, "string")
+    return F.coalesce(field_as(parsed, field, "double"), F.when(text.rlike(JSON_SCALAR) & text.rlike("^[-0-9]"), text.try_cast("double")))
+
+
 def encode_json(*cols: Column | str, keep_nulls: bool = False) -> Column:
     """One JSON object per row; null fields are left out unless ``keep_nulls``."""
     options = {"ignoreNullFields": "true" if not keep_nulls else "false"}

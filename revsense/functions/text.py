@@ -79,3 +79,9 @@ def compose_text(summary: Column | str, body: Column | str) -> Column:
 def model_text(summary: Column | str, body: Column | str) -> Column:
     """The text a classifier sees: the composition of the cleaned parts."""
     return compose_text(clean_text(summary), clean_text(body))
+
+
+def stored_model_text(c: Column | str) -> Column:
+    """The text a classifier sees for a stored, already composed text."""
+    cleaned = clean_text(c)
+    return F.when(F.coalesce(F.trim(cleaned), F.lit("")) == "", F.lit(EMPTY_REVIEW)).otherwise(cleaned)

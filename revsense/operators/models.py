@@ -15,11 +15,13 @@ and the label list reach the driver.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes, RandomForestClassifier
 from pyspark.ml.feature import IDF, CountVectorizerModel, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revsense.functions.labels import LABEL_NAMES
@@ -27,6 +29,7 @@ from revsense.functions.tokens import stop_word_remover, tokenizer
 from revsense.operators.features import (
     DEFAULT_MIN_DF, DEFAULT_VOCAB_SIZE, corpus_term_statistics, fit_vocabulary,
 )
+from revsense.sources.versions import read_pointer, switch_pointer
 
 FEATURES = "features"
 LABEL_INDEX = "label_index"
@@ -132,6 +135,29 @@ def predict(model: PipelineModel, df: DataFrame, text_col: str = "text") -> Data
         probs[2].alias("prob_positive"))
 
 
+def predict_in_full(model: PipelineModel, df: DataFrame, text_col: str = "text") -> DataFrame:
+    """Score rows and keep what the model computes on the way.
+
+    Adds the tokens ``words`` and ``filtered``, the sparse vectors
+    ``rawFeatures`` (term counts) and ``features`` (TF-IDF weights), the class
+    scores ``rawPrediction`` and ``probability`` in the order of the labels, and
+    ``prediction``, the label as a number. Vectors have the JSON form of Spark
+    ML. Columns of these names are replaced.
+    """
+    labels = model_labels(model)
+    names = ["words", "filtered", "rawFeatures", FEATURES, "rawPrediction", "probability", "prediction"]
+    base = df.drop(*names)
+    scored = model.transform(base.select(F.struct("*").alias("_row"), F.col(text_col).alias("text")))
+
+    def by_label(scores: str) -> Column:
+        values = vector_to_array(F.col(scores))
+        ordered = [values[labels.index(str(k))] if str(k) in labels else F.lit(0.0) for k in LABEL_NAMES]
+        return F.struct(F.lit(1).alias("type"), F.array(*ordered).alias("values")).alias(scores)
+
+    return scored.select("_row.*", *names[:4], by_label("rawPrediction"), by_label("probability"),
+                         F.col(PREDICTED_LABEL).cast("double").alias("prediction"))
+
+
 def save_model(model: PipelineModel, path: str) -> str:
     model.write().overwrite().save(path)
     return path
@@ -143,3 +169,20 @@ def load_model(path: str, spark=None) -> PipelineModel:
     if spark is not None:
         reader = reader.session(spark)
     return reader.load(path)
+
+
+def save_current(model: PipelineModel, store: str) -> str:
+    """Add a model to a store and make it the current one, in one step for readers; returns its path."""
+    spark = SparkSession.active()
+    name = uuid.uuid4().hex
+    path = save_model(model, f"{store}/models/{name}")
+    switch_pointer(spark, store, name)
+    return path
+
+
+def load_current(store: str) -> PipelineModel:
+    """The current model of a store; scoring jobs read it when they start."""
+    name = read_pointer(SparkSession.active(), store)
+    if name is None:
+        raise FileNotFoundError(f"no model has been saved to {store}")
+    return load_model(f"{store}/models/{name}")

@@ -8,6 +8,8 @@ review and count once.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from revsense.functions.text import clean_text, model_text
 from revsense.operators.ordering import hash_cuts, is_before, seeded_hash
 from revsense.session import materialize, work_dir
 
+# More than any offset of a message or line.
+PLACES = Decimal(1 << 63)
 SPLITS = ("train", "validation", "test")
 TEXT_COLUMNS = ("reviewText", "summary", "reviewerName")
 
@@ -83,6 +87,19 @@ def prepare_splits(reviews: DataFrame, seed: int = 42) -> DataFrame:
     return clean_and_label(stratified_split(reviews, seed)).select(*columns)
 
 
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """One row per different line of an export, with the lowest (partition, offset) it occurs at.
+
+    Lines are equal if their bytes are. The position is one decimal number
+    while lines are compared, so that copies combine in a hash aggregate
+    before the shuffle.
+    """
+    place = F.col("partition").cast("decimal(10,0)") * F.lit(PLACES) + F.col("offset")
+    return (lines.groupBy("value").agg(F.min(place).alias("_place"))
+            .select(F.expr(f"CAST(_place div {PLACES} AS INT)").alias("partition"),
+                    (F.col("_place") % F.lit(PLACES)).cast("long").alias("offset"), "value"))
+
+
 def stratum_sizes(df: DataFrame, key: str = "review_id") -> DataFrame:
     """Per rating stratum: copies read, distinct reviews, and whether complete.
 

@@ -20,8 +20,9 @@ from revsense.functions.labels import rating_to_label as label_of_rating
 from revsense.functions.timefmt import as_instant, utc_date
 from revsense.functions.tokens import remove_stop_words as drop_stop_words
 from revsense.functions.tokens import tokenize
-from revsense.operators import prepare, sampling
-from revsense.schemas import REVIEW_RECORD
+from revsense.functions.messages import field_as, number_or_text
+from revsense.operators import messages, prepare, sampling
+from revsense.schemas import BROKER_RECORD, RAW_MESSAGE_FIELDS, REVIEW_RECORD
 from revsense.session import materialize, work_dir
 from revsense.sources.tables import read_inferred_json, read_splits, read_table, write_splits
 
@@ -59,6 +60,40 @@ def prepare_review_splits(spark: SparkSession, tables_dir: str, seed: int = 42,
         .select(*[f.name for f in PREPARED_SCHEMA.fields])
 
 
+EXPORT_SCHEMA = StructType([
+    BROKER_RECORD["partition"], BROKER_RECORD["offset"], StructField("split", StringType()),
+    *[REVIEW_RECORD[name] for name, _ in RAW_MESSAGE_FIELDS if name != "label"],
+    StructField("label", IntegerType()),
+])
+
+
+def prepare_json_export(spark: SparkSession, tables_dir: str, seed: int = 42,
+                        out_dir: str | None = None) -> DataFrame:
+    """Train, validation and test sets from a JSON Lines export with bad and repeated lines.
+
+    Each value of ``raw_messages`` is one line. Lines that are no strict JSON
+    object go to ``rejected`` under ``out_dir`` with their reason and raw value.
+    Equal lines are one review, known by its lowest position. A rating given as text
+    counts as its number. The sets are written as in
+    :func:`prepare_review_splits` and read back.
+    """
+    out_dir = out_dir or work_dir(spark, "prepared-export")
+    lines = read_table(spark, tables_dir, "raw_messages").select("partition", "offset", "value")
+
+    def fields(parsed):
+        return [number_or_text(parsed, name).alias(name) if name == "overall" else field_as(parsed, name, kind).alias(name)
+                for name, kind in RAW_MESSAGE_FIELDS if name != "label"]
+
+    judged = materialize(messages.judged(prepare.distinct_lines(lines), fields), f"{out_dir}/lines")
+    judged.filter(F.col("outcome") == messages.REJECTED).select("partition", "offset", "reason", F.col("raw_value").alias("value")) \
+        .write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    reviews = judged.filter(F.col("outcome") == messages.ACCEPTED).drop("outcome", "reason", "raw_value") \
+        .withColumn("_line", F.struct("partition", "offset"))
+    sets = prepare.clean_and_label(prepare.stratified_split(reviews, seed, key="_line"))
+    write_splits(sets.select(*EXPORT_SCHEMA.fieldNames()), f"{out_dir}/sets")
+    return read_splits(spark, f"{out_dir}/sets", EXPORT_SCHEMA).select(*EXPORT_SCHEMA.fieldNames())
+
+
 def infer_review_schema(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """Read the labelled training set back with an inferred schema.
 

@@ -21,7 +21,7 @@ from revsense.plans.reports import REPORT_DATE
 from revsense.plans.training import train_sentiment_model
 from revsense.schemas import PREDICTION_RECORD
 from revsense.session import materialize, work_dir
-from revsense.sources.history import read_history
+from revsense.sources.history import read_current_history, read_history
 from revsense.sources.messages import publish, read_message_folder, read_outcome
 from revsense.sources.tables import read_table
 from revsense.sources.versions import VersionedTables
@@ -112,6 +112,15 @@ def score_review_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_outcome(spark, f"{run}/scored").select(*jobs.SCORED_COLUMNS)
 
 
+def publish_scored_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream raw messages to the results topic with everything the model computed for them."""
+    model = train_sentiment_model(spark, tables_dir).model
+    run = work_dir(spark, "publish-scored")
+    raw = _topic_stream(spark, tables_dir, "raw_messages")
+    jobs.publish_scored_stream(raw, model, f"{run}/results", f"{run}/checkpoint").awaitTermination()
+    return read_outcome(spark, f"{run}/results").select("partition", "offset", "value")
+
+
 def run_persist(spark: SparkSession, source_folder: str, file_glob: str | None,
                 run_dir: str) -> DataFrame:
     """Run (or resume) the prediction-writing stream over a landing folder once."""
@@ -134,6 +143,16 @@ def end_to_end_review_scoring(spark: SparkSession, tables_dir: str) -> DataFrame
     return read_history(spark, f"{run}/history").select(*jobs.RECORD_COLUMNS)
 
 
+def rescore_prediction_history(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Score the stored history again with the current model, and show which sentiments change."""
+    store = store or work_dir(spark, "history-store")
+    trained = train_sentiment_model(spark, tables_dir)
+    jobs.rescore_history(read_message_folder_history(spark, tables_dir), trained.model, store, f"by-{trained.path.split('/')[-2]}")
+    old, new = F.col("previous_sentiment"), F.col("sentiment")
+    return read_current_history(spark, store).select("record_id", old.alias("old_sentiment"), new.alias("new_sentiment"),
+                                                     (~old.eqNullSafe(new)).alias("changed"))
+
+
 def streaming_daily_sentiment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-day sentiment counts kept by a stateful stream over the history."""
     run = work_dir(spark, "daily-counts")

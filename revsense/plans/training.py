@@ -16,6 +16,7 @@ them.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -169,6 +170,34 @@ def train_random_forest(spark: SparkSession, tables_dir: str, seed: int = 42,
     return train_sentiment_model(spark, tables_dir, name, seed, target).validation
 
 
+def select_sentiment_model(spark: SparkSession, tables_dir: str, seed: int = 42, store: str | None = None) -> DataFrame:
+    """Train the three models, save the best for serving, and measure it once on the test reviews.
+
+    The model with the highest macro F1 on the validation reviews (ties: by
+    name) becomes the current one of ``store``. Only then are the test reviews
+    read, and only that model scores them. One row per model; test figures are
+    null for the others.
+    """
+    store = store or work_dir(spark, "model-store")
+    trained = {name: train_sentiment_model(spark, tables_dir, name, seed) for name in ("logistic_regression", "naive_bayes", "random_forest")}
+    holdout = reduce(DataFrame.unionByName, [evaluation.as_holdout(t.validation, name) for name, t in trained.items()])
+    # Three rows: one per model.
+    ranked = evaluation.compare_models(holdout).select("model", "examples", "accuracy", "macro_f1", "rank").collect()
+    best = next((r.model for r in ranked if r["rank"] == 1), None)
+    test = prepare.stratified_split(_reviews(spark, tables_dir).select("review_id", "overall", "summary", "reviewText"), seed) \
+        .filter(F.col("split") == "test") \
+        .select("review_id", label_of_rating("overall").alias("label"), model_text("summary", "reviewText").alias("text"))
+    tested = None
+    if best:
+        models.save_current(trained[best].model, store)
+        scored = models.predict(models.load_current(store), test)
+        tested = evaluation.compare_models(evaluation.as_holdout(scored, best)).first()
+    rows = [(r.model, r.examples, r.accuracy, r.macro_f1, r.model == best, tested.examples if tested else 0,
+             *((tested.accuracy, tested.macro_f1) if tested and r.model == best else (None, None))) for r in ranked]
+    return spark.createDataFrame(rows, "model string, validation_reviews long, accuracy double, macro_f1 double, selected boolean, "
+                                       "test_reviews long, test_accuracy double, test_macro_f1 double")
+
+
 def predict_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every distinct review of the dump with the logistic-regression model.
 

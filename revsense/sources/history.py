@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from revsense.operators.messages import ACCEPTED
 from revsense.schemas import PREDICTION_RECORD
+from revsense.sources.versions import read_pointer
 
 FILE_FORMATS = ("parquet", "orc", "json")
 
@@ -30,3 +31,11 @@ def read_history(spark: SparkSession, target: str, fmt: str = "parquet", **optio
         # The stream jobs keep rejected messages in partitions of their own.
         history = history.filter(F.col("outcome") == ACCEPTED).drop("outcome", "reason", "raw_value")
     return history
+
+
+def read_current_history(spark: SparkSession, store: str) -> DataFrame:
+    """The whole history that a store's pointer names."""
+    name = read_pointer(spark, store)
+    if name is None:
+        raise FileNotFoundError(f"no history has been published to {store}")
+    return read_history(spark, f"{store}/{name}")

@@ -24,20 +24,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from revsense.functions.labels import label_name
 from revsense.functions.messages import encode_json
-from revsense.functions.text import compose_text, model_text
+from revsense.functions.text import compose_text, model_text, stored_model_text
 from revsense.functions.timefmt import utc_date
 from revsense.operators import messages, models
-from revsense.sources.versions import VersionedTables
+from revsense.sources.versions import VersionedTables, switch_pointer
 
 ENRICHED_COLUMNS = ["partition", "offset", *messages.ENRICHED_FIELDS]
 SCORED_COLUMNS = ["partition", "offset", "reviewerID", "asin", "text", "filtered", "prediction"]
+SCORE_FIELDS = ["words", "filtered", "rawFeatures", "features", "rawPrediction", "probability", "prediction"]
 RECORD_COLUMNS = ["partition", "offset", *messages.RECORD_FIELDS]
 
 
 def _start(df: DataFrame, path: str, checkpoint: str, available_now: bool, interval: str,
-           partition_by: Sequence[str] = ()) -> StreamingQuery:
+           partition_by: Sequence[str] = ("outcome",)) -> StreamingQuery:
     """Start an append-mode Parquet file sink, exactly-once through its own log."""
-    writer = (df.writeStream.format("parquet").outputMode("append").partitionBy("outcome", *partition_by)
+    writer = (df.writeStream.format("parquet").outputMode("append").partitionBy(*partition_by)
               .option("checkpointLocation", checkpoint))
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)).start(path)
 
@@ -86,11 +87,27 @@ def score_stream(raw: DataFrame, model: PipelineModel, out_dir: str, checkpoint_
     return _start(scored, out_dir, checkpoint_dir, available_now, interval)
 
 
+def publish_scored_stream(raw: DataFrame, model: PipelineModel, topic_dir: str, checkpoint_dir: str,
+                          available_now: bool = True, interval: str = "10 seconds") -> StreamingQuery:
+    """Score raw messages and publish every column of the scored row.
+
+    ``value`` is a JSON object with the decoded fields, the text and its
+    tokens, both feature vectors and the class scores, so that a later consumer
+    needs neither the model nor the raw message. Null fields are left out.
+    """
+    rows = _with_model_input(raw).drop("label").withColumn("_model_text", model_text("summary", "reviewText"))
+    scored = models.predict_in_full(model, rows, "_model_text")
+    fields = [f for f in messages.RAW_FIELDS if f != "label"]
+    value = encode_json(*fields, F.col("text_prepared").alias("text"), *SCORE_FIELDS)
+    published = messages.accepted_only(scored, {"value": value}).select(*messages.JUDGEMENT, "value")
+    return _start(published, topic_dir, checkpoint_dir, available_now, interval)
+
+
 def _start_history(rows: DataFrame, history_dir: str, checkpoint: str, available_now: bool,
                    interval: str) -> StreamingQuery:
     """Append history rows, partitioned by ingestion date."""
     return _start(rows.withColumn("ingest_date", utc_date(F.col("timestamp"))), history_dir, checkpoint,
-                  available_now, interval, partition_by=["ingest_date"])
+                  available_now, interval, partition_by=("outcome", "ingest_date"))
 
 
 def persist_stream(scored: DataFrame, history_dir: str, checkpoint_dir: str,
@@ -120,6 +137,24 @@ def end_to_end_stream(raw: DataFrame, model: PipelineModel, history_dir: str, ch
     return _start_history(records, history_dir, checkpoint_dir, available_now, interval)
 
 
+def rescore_history(history: DataFrame, model: PipelineModel, store: str, name: str) -> None:
+    """Write a stored history anew with the sentiments of another model, then make it the current one.
+
+    ``history`` streams the stored records. Each trigger scores its next files and
+    commits them, so a run that was stopped goes on where it was when it is
+    called again with the same ``name``. Readers of
+    :func:`~revsense.sources.history.read_current_history` keep the old history until
+    the new one is whole. ``previous_sentiment`` holds what was stored before; all other fields stay.
+    """
+    spark = history.sparkSession
+    rows = history.select(F.struct("*").alias("_row"), stored_model_text("text").alias("text"))
+    scored = models.predict(model, rows).select("_row.*", F.col("_row.sentiment").alias("previous_sentiment"),
+                                                label_name(F.col("prediction")).alias("_new"))
+    rescored = scored.withColumns({"sentiment": F.col("_new"), "ingest_date": utc_date(F.col("timestamp"))}).drop("_new")
+    _start(rescored, f"{store}/{name}", f"{store}/checkpoints/{name}", True, "", ("ingest_date",)).awaitTermination()
+    switch_pointer(spark, store, name)
+
+
 def daily_counts_stream(history: DataFrame, result_dir: str, checkpoint_dir: str,
                         available_now: bool = True, interval: str = "10 seconds") -> StreamingQuery:
     """Keep per-(UTC day, sentiment) counts current as predictions are appended.
