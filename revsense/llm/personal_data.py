@@ -110,8 +110,9 @@ def discover(spans: DataFrame, rounds: int = 3, min_support: int = 8, min_confid
     """Find identifiers in contexts that known personal data makes trustworthy.
 
     ``spans`` is the result of :func:`find_formats`. Instances (spans) and
-    patterns (the words left of one, or the word right of it, with the kind)
-    form a graph. A pattern's confidence in a kind is the summed score of its
+    patterns (the words left of one, or the words on both sides of it) form a
+    graph. What follows an instance says nothing alone: "today" comes after
+    phone numbers and after dates. A pattern's confidence in a kind is the summed score of its
     instances of that kind, over that of all kinds plus one. Instances not yet
     known say nothing against it, however many there are. An open instance's
     score is that of its best pattern with enough support. Well-formed data scores 1 throughout, and
@@ -120,7 +121,8 @@ def discover(spans: DataFrame, rounds: int = 3, min_support: int = 8, min_confid
     """
     folder = work_dir(spans.sparkSession, "contexts")
     one = spans.select("doc_id", "text_key", F.explode(F.concat("found", "open")).alias("x")).select("doc_id", "text_key", "x.*")
-    patterns = F.array(F.concat(F.lit("< "), "left"), F.concat(F.lit("> "), "right"))
+    frame = F.concat(F.regexp_extract("left", r"\S+\s*$", 0), F.lit(" _ "), "right")
+    patterns = F.array(F.concat(F.lit("< "), "left"), F.when((F.col("left") != "") & (F.col("right") != ""), frame))
     links = materialize(one.distinct().select("doc_id", "text_key", "kind", "start", "end", F.explode(patterns).alias("pattern"))
                         .where("length(pattern) > 2"), f"{folder}/links")
     instance = ["doc_id", "text_key", "start", "end"]
@@ -151,7 +153,7 @@ def _listed(spans: Column) -> Column:
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Find e-mail and IP addresses, card and phone numbers, and identifiers in like contexts.
 
-    Null texts count as empty; repeated rows are searched row by row; columns
+    Null texts count as empty; rows without a doc_id are searched for formats, but not by context; repeated rows are searched row by row; columns
     other than doc_id and text are not read. Places are code points, the end
     exclusive. Returns doc_id, text_key, the number of well-formed finds per
     kind, base_sha256 (over those), spans (all finds as text) and found (all

@@ -65,6 +65,13 @@ def test_many_unknown_identifiers_do_not_hide_each_other(spark):
     assert got[80] == ""
 
 
+def test_a_common_word_behind_an_identifier_lends_no_trust(spark):
+    # Made-up phone and invoice numbers.
+    texts = [f"call me at +1 555 010 {1000 + i} today" for i in range(12)] + [f"invoice 2024-11-{1000 + i} today" for i in range(300)]
+    got = find_personal_data(frame(spark, texts)).where("doc_id >= 12 and spans <> ''")
+    assert got.count() == 0
+
+
 def test_masking_keeps_rows_and_columns(spark):
     docs = frame(spark, ["to a@b.io, from é 10.0.0.1!", None, "clean", "to a@b.io, from é 10.0.0.1!"]).unionAll(frame(spark, ["other a@b.io"]))
     got = mask_personal_data(docs)
