@@ -60,6 +60,22 @@ def address(url: Column) -> Column:
     return F.nullif(F.concat(url_host(url), rest), F.lit(""))
 
 
+def link_address(page: Column, link: Column) -> Column:
+    """The address that a link on a page leads to; null for an empty link and for other schemes such as ``mailto:``."""
+    host, path = url_host(page), url_path(page)
+    folder = F.concat(F.lit("/"), F.regexp_extract(path, r"^/?(.*/)?", 1))
+    joined = (F.when(link.startswith("/"), link).when(link.startswith("?"), F.concat(path, link))
+              .when(link.startswith("#"), path).otherwise(F.concat(folder, link)))
+    joined = F.regexp_replace(joined, "#.*", "")
+    steps = F.split(F.regexp_extract(joined, r"^[^?]*", 0), "/")
+    # ".." leaves the folder before it, but not the host.
+    walked = F.aggregate(steps, F.array().cast("array<string>"), lambda done, step: F.when(step == ".", done)
+                         .when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))).otherwise(F.concat(done, F.array(step))))
+    joined = F.when(joined.rlike(r"(?:^|/)\.\.?(?:/|\?|$)"), F.concat(F.array_join(walked, "/"), F.regexp_extract(joined, r"\?.*", 0))).otherwise(joined)
+    return (F.when(F.instr(link, "://") > 0, address(link)).when(link.startswith("//"), address(F.concat(F.lit("https:"), link)))
+            .when((link != "") & (host != "") & ~link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.concat(host, joined)))
+
+
 def settled_address(place: Column) -> Column:
     """Where sites redirect an address: no www. or m., tracking, ``.html``, index page or last slash."""
     steps = [(r"^(?:www|m|mobile|amp)\.(?=[^/?]*\.)", ""), (rf"(?<=[?&]){TRACKING}&?", ""), (r"[?&]+$", ""),
@@ -90,8 +106,7 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES,
     if "html" in pages.columns:
         links = [F.regexp_extract(F.regexp_extract("html", _CANONICAL, 0), _HREF, 1),
                  F.regexp_extract(F.regexp_extract("html", _REFRESH, 0), _TARGET, 1)]
-    absolute = [F.when(F.instr(x, "://") > 0, address(x))
-                .when(x.startswith("/"), F.concat(url_host(url), x)) for x in links]
+    absolute = [link_address(url, x) for x in links]
     judged = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"),
                           address(url).alias("here"), F.array(*absolute).cast("array<string>").alias("links"))
     judged = materialize(judged, work_dir(spark, "page-addresses"))

@@ -1,5 +1,9 @@
+from urllib.parse import urldefrag, urljoin
+
+from pyspark.sql import functions as F
+
 from revsense.llm.components import connected_components
-from revsense.llm.url_filters import filter_urls
+from revsense.llm.url_filters import filter_urls, link_address
 
 RULES = [("allow", "org", "/"), ("block", "bad.org", "/x/"), ("block", "spam.net", "/")]
 
@@ -42,5 +46,24 @@ def test_canonical_link_and_refresh_target_are_edges(spark):
     assert {r.page_id: r.verdict for r in got} == {1: "block", 2: "block", 3: "allow"}
 
 
+def test_links_resolve_like_in_a_browser(spark):
+    pages = ["http://a.com/x/y/page.html?q=1", "https://a.com", "http://a.com/x/", "http://a.com/only"]
+    links = ["next.html", "/top", "//b.com/z", "http://c.com/1?a#b", "../up?k=2", "../../../far", "./here/./there", "?only=query", "a/../b", "deep/down/"]
+    rows = [(p, x) for p in pages for x in links]
+    got = spark.createDataFrame(rows, "page string, link string").select("page", "link", link_address(F.col("page"), F.col("link")).alias("to")).collect()
+    for r in got:
+        want = urldefrag(urljoin(r.page, r.link)).url.split("://")[1]
+        assert r.to.replace("/?", "?").rstrip("/") == want.replace("/?", "?").rstrip("/"), r
+    others = spark.createDataFrame([("http://a.com/x", x) for x in ("mailto:me@b.com", "javascript:void(0)", "", None)], "page string, link string")
+    assert {r[0] for r in others.select(link_address(F.col("page"), F.col("link"))).collect()} == {None}
+
+
+def test_relative_canonical_links_carry_a_block(spark):
+    rows = [(1, "http://a.com/x/1", '<link rel="canonical" href="2">'), (2, "http://b.com/x/1", '<link rel="canonical" href="//spam.net/2">')]
+    hops = spark.createDataFrame([("http://a.com/x/2", "http://spam.net/")], "from_url string, to_url string")
+    got = filter_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), RULES, hops).collect()
+    assert {r.verdict for r in got} == {"block"}
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert judged(spark, ["x"]) and filter_urls(spark.createDataFrame([], "page_id long, url string"), RULES).count() == 0
