@@ -16,8 +16,6 @@ from revsense.session import materialize, work_dir
 
 #: At most this many labelled rows fit the model, chosen by a hash of doc_id.
 TRAINING_ROWS = 500_000
-#: At most this many words count as toxic, the most significant first.
-MARKERS = 20_000
 #: Weight of the prior, as a share of the words of the smaller class.
 PRIOR_SHARE = 0.1
 MIN_DEVIATION = 4.0
@@ -156,8 +154,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     spread = F.sqrt(1 / (F.col("bad") + prior) + 1 / (F.col("good") + prior))
     rated = counts.select("word", "bad", "good", (log_odds("bad", bad) - log_odds("good", good)).alias("odds"), spread.alias("spread"))
-    top = (rated.where((F.col("odds") >= MIN_DEVIATION * F.col("spread")) & (F.col("odds") >= MIN_ODDS) & (F.col("bad") >= 3))
-           .orderBy(F.desc(F.col("odds") / F.col("spread")), "word").limit(MARKERS).toPandas())
+    # The words of at most TRAINING_ROWS texts, so their number is bounded too.
+    top = rated.where((F.col("odds") >= MIN_DEVIATION * F.col("spread")) & (F.col("odds") >= MIN_ODDS) & (F.col("bad") >= 3)).toPandas()
     words = top["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(words)
     other = float(np.log((1 - top["bad"].sum() / bad) / (1 - top["good"].sum() / good))) if len(top) else -1.0
@@ -206,7 +204,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
-    """Keep the rows whose text scores below the limit, with all their columns."""
+    """Keep the rows whose text scores below the limit, with all their columns; null and empty texts stay."""
     place = docs.columns.index("text")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
