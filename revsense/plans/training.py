@@ -57,9 +57,9 @@ def _reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _table_state(spark: SparkSession, tables_dir: str) -> tuple:
-    """The review table's files with size and time of change: equal as long as the table is."""
-    files = _reviews(spark, tables_dir).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-    return tuple(sorted(map(tuple, files.distinct().collect())))
+    """How many files the review table has and a checksum of their paths, sizes and times of change: equal as long as the table is."""
+    files = _reviews(spark, tables_dir).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return tuple(files.agg(F.count(F.lit(1)), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first())
 
 
 def training_sets(spark: SparkSession, tables_dir: str, seed: int, out_dir: str) -> DataFrame:
