@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revsense.llm.components import connected_components
@@ -18,8 +18,8 @@ WORDS = 5
 SIMILARITY = 0.8
 #: Two texts of similarity s meet in a band with probability s**ROWS: at 0.8, 998 of 1,000 pairs meet in one of the bands.
 BANDS, ROWS = 12, 4
-#: Narrower bands for texts that share much but are no near duplicates: at 0.8, 999 of 1,000 pairs meet, at 0.5, 6 in 100.
-FINE_BANDS, FINE_ROWS = 60, 10
+#: Texts of one group that a task compares at once.
+BLOCK = 256
 #: Document frequencies are counted in this many slots. Shingles in a slot share its count, so frequencies
 #: below about 1 in 1,000 documents are not told apart, at any size of the corpus.
 SLOT_BITS = 17
@@ -35,7 +35,7 @@ def _draws(seed: int = 20) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 _R, _LOG_C, _BETA = _draws()
-_SEEDS = np.random.default_rng(21).integers(1, 1 << 62, FINE_BANDS * FINE_ROWS).astype(np.uint64) * np.uint64(2) + np.uint64(1)
+_SEEDS = np.random.default_rng(21).integers(1, 1 << 62, BANDS * ROWS).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 _STEPS = np.random.default_rng(22).integers(1, 1 << 62, WORDS).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -137,6 +137,43 @@ def similarity(a: pa.Array, b: pa.Array, idf: np.ndarray) -> np.ndarray:
     return out
 
 
+def linked_texts(texts: pa.Array, idf: np.ndarray) -> np.ndarray:
+    """For each text of a block, the first one that a chain of near duplicates connects it to.
+
+    All similarities come from one matrix product. For that, a shingle that
+    occurs more often is split into levels, which a text has or has not.
+    """
+    found = [(keys, times, row) for row, _, keys, times in shingles(texts)]
+    rows = np.concatenate([(k >> _HASH_BITS).astype(np.int64) + row for k, _, row in found])
+    keys, times = (np.concatenate([f[i] for f in found]) for i in (0, 1))
+    values, height = np.unique(times, return_inverse=True)
+    entry = np.repeat(np.arange(len(keys)), height + 1)
+    level = np.arange(len(entry)) - np.repeat(np.cumsum(height + 1) - height - 1, height + 1)
+    weight = np.diff(np.r_[0, values])[level] * idf[_slot(keys)][entry]
+    rows = rows[entry]
+    total = np.bincount(rows, weight, len(texts))
+    _, column, count = np.unique((keys[entry] & _HASH_MASK) | (level.astype(np.uint64) << _HASH_BITS), return_inverse=True, return_counts=True)
+    several = count > 1
+    place = np.cumsum(several) - 1
+    kept = np.flatnonzero(several[column])
+    kept = kept[np.argsort(column[kept], kind="stable")]
+    column = place[column[kept]]
+    shared = np.zeros((len(texts), len(texts)))
+    for start in range(0, int(several.sum()), 2048):
+        part = slice(*np.searchsorted(column, [start, start + 2048]))
+        has = np.zeros((len(texts), 2048))
+        has[rows[kept[part]], column[part] - start] = np.sqrt(weight[kept[part]])
+        shared += has @ has.T
+    near = (shared > 0) & (shared >= SIMILARITY * (total[:, None] + total - shared) - 1e-9)
+    np.fill_diagonal(near, True)
+    first = np.arange(len(texts))
+    while True:
+        lower = np.where(near, first, len(texts)).min(axis=1)
+        if (lower == first).all():
+            return first
+        first = lower
+
+
 def _signed(docs: DataFrame, idf: np.ndarray, bands: int, width: int) -> DataFrame:
     """Per document, the total weight of its shingles and its band keys (0 for a text without words)."""
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,24 +189,6 @@ def _signed(docs: DataFrame, idf: np.ndarray, bands: int, width: int) -> DataFra
     return docs.select("doc_id", "same", "text").mapInArrow(sign, "doc_id long, same string, weight double, bands array<long>")
 
 
-def _members(signed: DataFrame) -> DataFrame:
-    """The members of each band's groups, every text in a class of its own."""
-    return (signed.select("doc_id", "weight", F.posexplode("bands").alias("band", "key")).where("key <> 0")
-            .select("doc_id", "weight", F.xxhash64("band", "key").alias("key"), F.col("doc_id").alias("class_id")).distinct())
-
-
-def _placed(members: DataFrame, linked: DataFrame) -> DataFrame:
-    """The members with their current class."""
-    return (members.drop("class_id").join(linked.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-            .select("doc_id", "weight", "key", F.coalesce("component", "doc_id").alias("class_id")))
-
-
-def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of groups that hold several classes."""
-    several = members.groupBy("key").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low <> high")
-    return members.join(several.select("key"), "key").select("doc_id", "weight", "key", "class_id")
-
-
 def _verified(pairs: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFrame:
     """The pairs ``(a, b)`` whose texts are similar enough."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,18 +200,69 @@ def _verified(pairs: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
+def _compared(cells: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFrame:
+    """Links ``(a, b)`` that connect the near duplicates within each cell, given as ``(cell, doc_id)``."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell, ids, held = None, [], []
+
+        def links() -> Iterator[pa.RecordBatch]:
+            if len(ids) > 1:
+                first = linked_texts(pa.array(held, pa.string()), idf)
+                some = np.flatnonzero(first != np.arange(len(ids)))
+                own = np.array(ids)
+                yield pa.RecordBatch.from_arrays([pa.array(own[first[some]]), pa.array(own[some])], ["a", "b"])
+
+        for batch in batches:
+            for its_cell, doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if its_cell != cell:
+                    yield from links()
+                    cell, ids, held = its_cell, [], []
+                ids.append(doc_id)
+                held.append(text)
+        yield from links()
+
+    return (cells.join(texts.select("doc_id", "text"), "doc_id").select("cell", "doc_id", "text")
+            .repartition("cell").sortWithinPartitions("cell", "doc_id").mapInArrow(run, "a long, b long"))
+
+
+def _blocks(n: Column) -> Column:
+    return F.ceil(n / BLOCK).cast("int")
+
+
+def _links_between_blocks(members: DataFrame, linked: DataFrame, texts: DataFrame, idf: np.ndarray, folder: str) -> DataFrame:
+    """Links in groups of several blocks whose members are still in several classes.
+
+    Only what is not in a group's largest class has to meet the rest, block by block.
+    """
+    placed = (members.join(linked.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+              .select("key", "doc_id", F.coalesce("component", "doc_id").alias("class_id")))
+    sizes = materialize(placed.groupBy("key", "class_id").agg(F.count(F.lit(1)).alias("size")), f"{folder}/sizes")
+    groups = (sizes.groupBy("key").agg(F.sum("size").alias("n"), F.max("size").alias("most"), F.max_by("class_id", "size").alias("largest"))
+              .where("most < n").select("key", "largest", _blocks(F.col("n")).alias("across"), _blocks(F.col("n") - F.col("most")).alias("down")))
+    open_ = placed.join(groups, "key")
+
+    def block(n: str) -> Column:
+        return F.pmod(F.xxhash64("doc_id", "key"), F.col(n)).cast("int")
+
+    def cells(rows: DataFrame, i: Column, j: Column) -> DataFrame:
+        return rows.withColumn("i", i).withColumn("j", j).select(F.xxhash64("key", "i", "j").alias("cell"), "doc_id")
+
+    whole = cells(open_, block("across"), F.explode(F.sequence(F.lit(0), F.col("down") - 1)))
+    rest = cells(open_.where("class_id <> largest"), F.explode(F.sequence(F.lit(0), F.col("across") - 1)), block("down"))
+    return _compared(whole.union(rest).distinct(), texts, idf)
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """Give every document the class of its near duplicates.
 
     Equal texts are one class at once (null counts as empty); only the lowest
-    doc_id of each goes on. Texts that share a band are candidates. A band's
-    group compares all its members with a leader instead of with each other.
-    Members that end up in one class need no further comparison. The texts of
-    groups that still hold several classes, such as those that share one long
-    passage, are banded again more narrowly; more leaders then follow until
-    every pair in different classes has been compared, except for pairs whose
-    total weights rule out a link. A link is a weighted Jaccard similarity of
-    at least ``SIMILARITY``; classes are the connected components of links.
+    doc_id of each goes on. Texts that share a band are a group. Groups of two
+    are compared as pairs, larger ones in blocks of ``BLOCK`` texts, from which only
+    the links that hold a class together come back, never all pairs. In groups
+    of several blocks, the members outside the largest class then meet all
+    others. A link is a weighted Jaccard similarity of at least
+    ``SIMILARITY``; classes are the connected components of links, so no text
+    needs to be compared with others of its class.
 
     Returns doc_id and class_id, the lowest doc_id of the class. Rows that
     repeat a doc_id are one document, known by one of its texts.
@@ -205,29 +275,28 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     idf = rarity(docs)
     signed = materialize(_signed(docs, idf, BANDS, ROWS), f"{folder}/signed")
     first = materialize(signed.groupBy("same").agg(F.min("doc_id").alias("first")), f"{folder}/first")
-    chosen = signed.join(first, (signed["same"] == first["same"]) & (signed["doc_id"] == first["first"]), "left_semi")
-    members = materialize(_unsettled(_members(chosen)), f"{folder}/members-0")
-    texts = materialize(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), f"{folder}/texts")
-
-    links = spark.createDataFrame([], "a long, b long")
-    linked = spark.createDataFrame([], "node long, component long")
-    step = 0
-    while not members.isEmpty():
-        side = F.pmod(F.xxhash64("doc_id", F.lit(step)), F.lit(8 ** step))
-        leaders = members.groupBy("key", side).agg(F.min(F.struct("doc_id", "class_id", "weight")).alias("a")).select("key", "a")
-        pairs = (members.join(leaders, "key").where("class_id <> a.class_id")
-                 .where(F.least("weight", "a.weight") >= SIMILARITY * F.greatest("weight", "a.weight") - 1e-3)
-                 .select(F.least("doc_id", "a.doc_id").alias("a"), F.greatest("doc_id", "a.doc_id").alias("b")).distinct())
-        found = materialize(_verified(pairs, texts, idf), f"{folder}/links-{step}")
-        left = members.join(leaders.select("key", F.col("a.doc_id").alias("doc_id")), ["key", "doc_id"], "left_anti")
-        if not found.isEmpty():
-            links = links.union(found)
-            linked = connected_components(links)
-        step += 1
-        if step == 1:
-            again = texts.join(_unsettled(_placed(members, linked)).select("doc_id").distinct(), "doc_id", "left_semi")
-            left = _members(_signed(again, idf, FINE_BANDS, FINE_ROWS))
-        members = materialize(_unsettled(_placed(left, linked)), f"{folder}/members-{step}")
+    chosen = signed.join(first, (signed["same"] == first["same"]) & (signed["doc_id"] == first["first"]), "left_semi").dropDuplicates(["doc_id"])
+    members = materialize(chosen.select("doc_id", "weight", F.posexplode("bands").alias("band", "key")).where("key <> 0")
+                          .select("doc_id", "weight", F.xxhash64("band", "key").alias("key")), f"{folder}/members")
+
+    # Bands with the same members are one group.
+    number = F.xxhash64("doc_id").cast("decimal(20,0)")
+    groups = (members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("a"), F.max("doc_id").alias("b"),
+                                         F.sum(number).alias("sum"), F.min("weight").alias("light"), F.max("weight").alias("heavy"))
+              .where("n > 1").groupBy("n", "a", "b", "sum", "light", "heavy").agg(F.min("key").alias("key")))
+    groups = materialize(groups, f"{folder}/groups")
+    pairs = groups.where((F.col("n") == 2) & (F.col("light") >= SIMILARITY * F.col("heavy") - 1e-3)).select("a", "b")
+    large = materialize(members.join(groups.where("n > 2").select("key", "n"), "key").select("key", "n", "doc_id"), f"{folder}/large")
+    wanted = large.select("doc_id").union(pairs.select("a")).union(pairs.select("b")).distinct()
+    texts = materialize(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), f"{folder}/texts")
+
+    cells = large.select(F.xxhash64("key", F.pmod(F.xxhash64("doc_id", "key"), _blocks(F.col("n")))).alias("cell"), "doc_id")
+    links = materialize(_verified(pairs, texts, idf).union(_compared(cells, texts, idf)), f"{folder}/links")
+    linked = connected_components(links)
+    several = large.where(F.col("n") > BLOCK)
+    if not several.isEmpty():
+        more = materialize(_links_between_blocks(several, linked, texts, idf, folder), f"{folder}/more-links")
+        linked = connected_components(links.union(more))
 
     firsts = first.join(linked, F.col("first") == F.col("node"), "left").select("same", F.coalesce("component", "first").alias("class_id"))
     return signed.join(firsts, "same").groupBy("doc_id").agg(F.min("class_id").alias("class_id"))

@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from revsense.llm import near_duplicates as nd
 
@@ -25,6 +26,25 @@ def test_similarity_with_even_weights_is_the_jaccard_index():
     assert got[-3:].tolist() == [0, 0, 1]
 
 
+def test_blocks_find_the_chains_of_a_plain_comparison():
+    rng = random.Random(4)
+    texts = ["", None, "a b", "a b", "one line\n" * 40, "one line\n" * 55]
+    for _ in range(8):
+        base = [f"w{rng.randrange(500)}" for _ in range(120)]
+        texts += [" ".join(base[rng.randrange(15):] + ["x"] * rng.randrange(4)) for _ in range(6)]
+    idf = np.random.default_rng(3).uniform(1, 1.2, 1 << nd.SLOT_BITS).astype(np.float32)
+    n = len(texts)
+    first = list(range(n))
+    pairs = [(i, j) for i in range(n) for j in range(i)]
+    alike = nd.similarity(pa.array([texts[i] for i, _ in pairs]), pa.array([texts[j] for _, j in pairs]), idf)
+    for (i, j), s in zip(pairs, alike, strict=True):
+        if s >= nd.SIMILARITY:
+            low, high = sorted((first[i], first[j]))
+            first = [low if f == high else f for f in first]
+    assert nd.linked_texts(pa.array(texts), idf).tolist() == first
+    assert 0 < sum(f != i for i, f in enumerate(first)) < n - 8
+
+
 def test_samples_agree_as_often_as_sets_are_similar():
     rng = random.Random(2)
     words = [f"w{rng.random()}" for _ in range(400)]
@@ -39,7 +59,9 @@ def test_samples_agree_as_often_as_sets_are_similar():
     assert abs((bands[0] == bands[1]).mean() - (alike ** nd.ROWS).mean()) < 0.03
 
 
-def test_classes_hold_copies_and_edited_copies(spark):
+@pytest.mark.parametrize("block", [4, nd.BLOCK])
+def test_classes_hold_copies_and_edited_copies(spark, monkeypatch, block):
+    monkeypatch.setattr(nd, "BLOCK", block)
     rng = random.Random(6)
 
     def prose(n):
