@@ -17,7 +17,7 @@ from revsense.llm.corpus import read_corpus
 SPACE = "▁"
 #: Characters encoded at once, and distinct words remembered per Python worker.
 CHUNK_CHARS = 4_000_000
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 _NEVER = np.iinfo(np.int32).max
 
 
