@@ -288,7 +288,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     pairs = groups.where((F.col("n") == 2) & (F.col("light") >= SIMILARITY * F.col("heavy") - 1e-3)).select("a", "b")
     large = materialize(members.join(groups.where("n > 2").select("key", "n"), "key").select("key", "n", "doc_id"), f"{folder}/large")
     wanted = large.select("doc_id").union(pairs.select("a")).union(pairs.select("b")).distinct()
-    texts = materialize(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), f"{folder}/texts")
+    # These ids grow with the corpus, so they are never broadcast.
+    texts = materialize(docs.join(wanted.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), f"{folder}/texts")
 
     cells = large.select(F.xxhash64("key", F.pmod(F.xxhash64("doc_id", "key"), _blocks(F.col("n")))).alias("cell"), "doc_id")
     links = materialize(_verified(pairs, texts, idf).union(_compared(cells, texts, idf)), f"{folder}/links")
