@@ -87,6 +87,40 @@ def prepare_splits(reviews: DataFrame, seed: int = 42) -> DataFrame:
     return clean_and_label(stratified_split(reviews, seed)).select(*columns)
 
 
+def current_reviews(reviews: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every review as its last change left it, once each; deleted reviews are gone.
+
+    ``changes`` has the columns of ``reviews`` plus ``revision`` and
+    ``deleted``. Only ids and revisions are aggregated to find the last change,
+    so a review that changes all the time costs one narrow row per task.
+    """
+    last = changes.groupBy("review_id").agg(F.max("revision").alias("revision"))
+    changed = changes.join(last, ["review_id", "revision"]).filter(~F.coalesce("deleted", F.lit(False)))
+    unchanged = reviews.join(last, "review_id", "left_anti")
+    return distinct_reviews(unchanged.unionByName(changed.select(*reviews.columns)))
+
+
+def extend_splits(reviews: DataFrame, changes: DataFrame, seed: int = 42) -> DataFrame:
+    """The splits of ``reviews`` after ``changes``: placed reviews stay, new ones are dealt out.
+
+    A review that :func:`prepare_splits` places keeps its split, whatever its
+    rating is now. All others, also those that a change completes, are split
+    80/10/10 within each rating among themselves. ``is_new`` tells them apart.
+    Both splits are found from ids and ratings alone.
+    """
+    now = materialize(drop_incomplete(current_reviews(reviews, changes)), work_dir(reviews.sparkSession, "current-reviews"))
+
+    def placed(df: DataFrame, is_new: bool) -> DataFrame:
+        has_body = F.when(F.col("reviewText").isNotNull(), "").alias("reviewText")
+        return stratified_split(df.select("review_id", "overall", has_body), seed) \
+            .select("review_id", "split", F.lit(is_new).alias("is_new"))
+
+    before = materialize(placed(reviews, False), work_dir(reviews.sparkSession, "placed-reviews"))
+    new = placed(now.join(before, "review_id", "left_anti"), True)
+    columns = ["review_id", "split", "is_new", *[c for c in reviews.columns if c != "review_id"], "label"]
+    return clean_and_label(now.join(before.unionByName(new), "review_id")).select(*columns)
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per different line of an export, with the lowest (partition, offset) it occurs at.
 

@@ -345,6 +345,29 @@ def keyword_lift_by_sentiment(history: DataFrame, days: int | None = None, as_of
             .select("sentiment", "rank", "word", "count", "lift"))
 
 
+def negative_alerts(history: DataFrame, min_predictions: int = 5, min_z: float = 3.29) -> DataFrame:
+    """Each product's share of negative predictions per week against all its earlier weeks.
+
+    Weeks start on Sunday, 00:00 UTC. ``z`` compares the two shares by their
+    pooled standard error; it is null without earlier weeks and where all
+    predictions agree. A week alerts with at least ``min_predictions`` and a
+    ``z`` of at least ``min_z``. Only rows with a product, a time and one of the
+    three sentiments count. Past weeks are summed over weekly counts, so a hot
+    product costs one row per week there.
+    """
+    day = utc_date(F.col("timestamp"))
+    weeks = (history.filter(F.col("asin").isNotNull() & F.col("timestamp").isNotNull() & F.col("sentiment").isin(*SENTIMENTS))
+             .groupBy("asin", F.date_sub(day, F.dayofweek(day) - 1).alias("week_start"))
+             .agg(F.count(F.lit(1)).alias("predictions"), count_if_equal("sentiment", "negative").alias("negative")))
+    past = Window.partitionBy("asin").orderBy("week_start").rowsBetween(Window.unboundedPreceding, -1)
+    n, x, past_n, past_x = (F.col(c) for c in ("predictions", "negative", "past_predictions", "past_negative"))
+    pooled = (x + past_x) / (n + past_n)
+    z = (x / n - past_x / past_n) / F.sqrt(pooled * (1 - pooled) * (1 / n + 1 / past_n))
+    return (weeks.withColumns({f"past_{c}": F.coalesce(F.sum(c).over(past), F.lit(0)) for c in ("predictions", "negative")})
+            .withColumn("z", F.when((past_n > 0) & (x + past_x > 0) & (x + past_x < n + past_n), z))
+            .withColumn("alert", (n >= min_predictions) & F.coalesce(F.col("z") >= min_z, F.lit(False))))
+
+
 def time_buckets(history: DataFrame, interval: str = "day") -> DataFrame:
     """Each record's UTC time bucket (null for a null timestamp)."""
     return history.select("record_id", time_bucket(F.col("timestamp"), interval).alias("bucket"))

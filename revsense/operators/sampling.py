@@ -120,6 +120,23 @@ def random_split(df: DataFrame, weights: Sequence[float] = (0.9, 0.1),
     return df.withColumn("split", expr)
 
 
+def equal_folds(df: DataFrame, folds: int, seed: int = 42, key: str = "review_id") -> DataFrame:
+    """Divide rows at random into folds 1 to ``folds`` whose numbers of keys differ by at most one.
+
+    Rows of one key share a fold. Which fold that is follows the seeded order of
+    the keys, so it is repeatable and independent of partitioning.
+    """
+    if folds < 1:
+        raise ValueError("folds must be positive")
+    h = seeded_hash(seed, "fold", key)
+    keys = materialize(df.select(F.lit(0).alias("_all"), key).distinct().withColumn("_h", h), work_dir(df.sparkSession, "fold-keys"))
+    ends = {f"_fold{i}": lambda n, i=i: F.floor(n * i / folds) for i in range(1, folds)}
+    if not ends:
+        return df.withColumn("fold", F.lit(1))
+    cuts = hash_cuts(keys, "_all", key, ends).select(F.struct(*ends)).scalar()
+    return df.withColumn("fold", sum([(~is_before(h, key, cuts[end])).cast("int") for end in ends], F.lit(1)))
+
+
 def eligible_for_sampling(df: DataFrame) -> DataFrame:
     """Narrow projection of complete reviews with their label.
 

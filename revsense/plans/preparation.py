@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
 from revsense.functions import text as T
 from revsense.functions.labels import rating_to_label as label_of_rating
@@ -60,6 +60,22 @@ def prepare_review_splits(spark: SparkSession, tables_dir: str, seed: int = 42,
         .select(*[f.name for f in PREPARED_SCHEMA.fields])
 
 
+EXTENDED_SCHEMA = StructType([*PREPARED_SCHEMA.fields[:2], StructField("is_new", BooleanType()), *PREPARED_SCHEMA.fields[2:]])
+
+
+def extend_review_splits(spark: SparkSession, tables_dir: str, seed: int = 42, out_dir: str | None = None) -> DataFrame:
+    """Bring new, edited and deleted reviews into the three sets without moving any earlier review.
+
+    A review once held back for testing so never reaches training. The sets
+    are written under ``out_dir`` as in :func:`prepare_review_splits`, with
+    ``is_new`` for reviews that had no place before, and read back.
+    """
+    out_dir = out_dir or work_dir(spark, "extended")
+    changes = read_table(spark, tables_dir, "review_changes")
+    write_splits(prepare.extend_splits(_reviews(spark, tables_dir), changes, seed), f"{out_dir}/sets")
+    return read_splits(spark, f"{out_dir}/sets", EXTENDED_SCHEMA).select(*EXTENDED_SCHEMA.fieldNames())
+
+
 EXPORT_SCHEMA = StructType([
     BROKER_RECORD["partition"], BROKER_RECORD["offset"], StructField("split", StringType()),
     *[REVIEW_RECORD[name] for name, _ in RAW_MESSAGE_FIELDS if name != "label"],

@@ -341,3 +341,30 @@ r AS (
   FROM l)
 SELECT * FROM r WHERE rank <= 10
 """
+
+
+def product_negative_alerts(spark: SparkSession, tables_dir: str, min_predictions: int = 5, min_z: float = 3.29) -> DataFrame:
+    """Weeks in which a product gets far more negative predictions than before, to notice a bad batch early."""
+    return reports.negative_alerts(_history(spark, tables_dir), min_predictions, min_z)
+
+
+PRODUCT_NEGATIVE_ALERTS_SQL = """
+WITH d AS (
+  SELECT asin, CAST(timezone('UTC', "timestamp") AS DATE) AS day, sentiment FROM prediction_store
+  WHERE asin IS NOT NULL AND "timestamp" IS NOT NULL AND sentiment IN ('negative', 'neutral', 'positive')),
+w AS (
+  SELECT asin, CAST(day - CAST(dayofweek(day) AS INTEGER) AS DATE) AS week_start, count(*) AS predictions,
+         count(*) FILTER (WHERE sentiment = 'negative') AS negative
+  FROM d GROUP BY ALL),
+p AS (
+  SELECT w.*, CAST(coalesce(sum(o.predictions), 0) AS BIGINT) AS past_predictions,
+         CAST(coalesce(sum(o.negative), 0) AS BIGINT) AS past_negative
+  FROM w LEFT JOIN w o ON o.asin = w.asin AND o.week_start < w.week_start GROUP BY ALL),
+q AS (SELECT *, (negative + past_negative) / (predictions + past_predictions) AS q FROM p),
+z AS (
+  SELECT * EXCLUDE (q), CASE WHEN past_predictions > 0 AND q > 0 AND q < 1 THEN
+           (negative / predictions - past_negative / past_predictions)
+           / sqrt(q * (1 - q) * (1 / predictions + 1 / past_predictions)) END AS z
+  FROM q)
+SELECT *, predictions >= 5 AND coalesce(z >= 3.29, false) AS alert FROM z
+"""

@@ -110,6 +110,17 @@ def balanced_training_rows(reviews: DataFrame, train: DataFrame, target: int, se
     return texts.join(side, "review_id").select("review_id", "label", "text")
 
 
+def training_examples(spark: SparkSession, tables_dir: str, train: DataFrame, classifier: str, seed: int, target: int) -> DataFrame:
+    """The balanced examples of ``train``, laid out for a classifier and the same on every run.
+
+    There are at most 3 x target of them.
+    """
+    per_part = TRAINING_ROWS_PER_PARTITION["tree" if classifier.startswith("random_forest") else "other"]
+    return balanced_training_rows(_reviews(spark, tables_dir), train, target, seed) \
+        .repartition(max(1, -(-3 * target // per_part)), "review_id") \
+        .sortWithinPartitions("review_id", "label")
+
+
 def train_sentiment_model(spark: SparkSession, tables_dir: str,
                           classifier: str = "logistic_regression", seed: int = 42,
                           target: int = 1500, vocab_size: int = features.DEFAULT_VOCAB_SIZE,
@@ -126,12 +137,7 @@ def train_sentiment_model(spark: SparkSession, tables_dir: str,
     out_dir = work_dir(spark, f"train-{classifier}")
     sets = shared_training_sets(spark, tables_dir, seed)
     train = sets.filter(F.col("split") == "train")
-    # The balanced set holds at most 3 x target rows; size its partitions to
-    # the classifier.
-    per_part = TRAINING_ROWS_PER_PARTITION["tree" if classifier.startswith("random_forest") else "other"]
-    examples = balanced_training_rows(_reviews(spark, tables_dir), train, target, seed) \
-        .repartition(max(1, -(-3 * target // per_part)), "review_id") \
-        .sortWithinPartitions("review_id", "label").persist()
+    examples = training_examples(spark, tables_dir, train, classifier, seed, target).persist()
     try:
         model = models.fit_sentiment_model(examples, classifier, vocab_size, min_df)
     finally:

@@ -69,10 +69,28 @@ HOLDOUT_SCORE = StructType([
     StructField("probability", ArrayType(DoubleType())),
 ])
 
+# Reviews added, edited or taken down since the dump; the highest revision of a review counts.
+REVIEW_CHANGE = StructType([
+    REVIEW_RECORD["review_id"],
+    StructField("revision", LongType()),
+    StructField("deleted", BooleanType()),
+    *[f for f in REVIEW_RECORD.fields if f.name != "review_id"],
+])
+
+# A prediction log that names the review but neither its channel nor its rating.
+REVIEW_PREDICTION = StructType([
+    StructField("prediction_id", LongType()),
+    StructField("review_id", LongType()),
+    StructField("sentiment", StringType()),
+    StructField("timestamp", TimestampType()),
+])
+
 TABLE_SCHEMAS = {
     "review_records": REVIEW_RECORD,
     "raw_messages": BROKER_RECORD,
     "scored_messages": BROKER_RECORD,
     "prediction_store": PREDICTION_RECORD,
     "holdout_scores": HOLDOUT_SCORE,
+    "review_changes": REVIEW_CHANGE,
+    "review_predictions": REVIEW_PREDICTION,
 }

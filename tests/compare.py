@@ -6,7 +6,8 @@ import os
 
 import duckdb
 
-TABLES = ("review_records", "raw_messages", "scored_messages", "prediction_store", "holdout_scores")
+TABLES = ("review_records", "raw_messages", "scored_messages", "prediction_store", "holdout_scores", "review_changes",
+          "review_predictions")
 
 
 def duck(tables_dir: str, sql: str):

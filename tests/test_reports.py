@@ -23,6 +23,7 @@ CASES = [
     (plans.prediction_accuracy_over_time, plans.PREDICTION_ACCURACY_OVER_TIME_SQL),
     (plans.deduplicate_prediction_history, plans.DEDUPLICATE_PREDICTION_HISTORY_SQL),
     (plans.keyword_lift_by_sentiment, plans.KEYWORD_LIFT_BY_SENTIMENT_SQL),
+    (plans.product_negative_alerts, plans.PRODUCT_NEGATIVE_ALERTS_SQL),
 ]
 
 
