@@ -32,7 +32,8 @@ def complete_prediction_history(spark: SparkSession, tables_dir: str, store: str
     predictions, reviews = (read_table(spark, tables_dir, name) for name in ("review_predictions", "review_records"))
     name = uuid.uuid4().hex
     records = completion.completed_records(predictions, reviews)
-    records.write.partitionBy("ingest_date").parquet(f"{store}/{name}")
+    # One date's records meet in a few files, not in one file per task; large dates stay split.
+    records.hint("rebalance", "ingest_date").write.partitionBy("ingest_date").parquet(f"{store}/{name}")
     switch_pointer(spark, store, name)
     return read_current_history(spark, store).select(*COMPLETED_COLUMNS)
 
