@@ -12,6 +12,7 @@ from revsense.session import work_dir
 # The rows each query returns for the tables below.
 ROWS = {
     "enrich_review_stream": 8,
+    "end_to_end_review_scoring": 8,
 }
 
 
