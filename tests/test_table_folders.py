@@ -13,6 +13,7 @@ from revsense.session import work_dir
 ROWS = {
     "enrich_review_stream": 8,
     "end_to_end_review_scoring": 8,
+    "persist_prediction_stream": 8,
 }
 
 
