@@ -14,6 +14,7 @@ ROWS = {
     "enrich_review_stream": 8,
     "end_to_end_review_scoring": 8,
     "persist_prediction_stream": 8,
+    "refresh_dashboard_reports": 6,
 }
 
 
