@@ -15,6 +15,7 @@ ROWS = {
     "end_to_end_review_scoring": 8,
     "persist_prediction_stream": 8,
     "refresh_dashboard_reports": 6,
+    "publish_scored_messages": 8,
 }
 
 
