@@ -16,6 +16,7 @@ ROWS = {
     "persist_prediction_stream": 8,
     "refresh_dashboard_reports": 6,
     "publish_scored_messages": 8,
+    "rescore_prediction_history": 8,
 }
 
 
