@@ -17,6 +17,7 @@ ROWS = {
     "refresh_dashboard_reports": 6,
     "publish_scored_messages": 8,
     "rescore_prediction_history": 8,
+    "streaming_daily_keyword_counts": 16,
 }
 
 
