@@ -18,6 +18,7 @@ ROWS = {
     "publish_scored_messages": 8,
     "rescore_prediction_history": 8,
     "streaming_daily_keyword_counts": 16,
+    "streaming_daily_sentiment_counts": 8,
 }
 
 
