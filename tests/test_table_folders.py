@@ -19,6 +19,7 @@ ROWS = {
     "rescore_prediction_history": 8,
     "streaming_daily_keyword_counts": 16,
     "streaming_daily_sentiment_counts": 8,
+    "score_review_stream": 8,
 }
 
 
