@@ -20,6 +20,7 @@ ROWS = {
     "streaming_daily_keyword_counts": 16,
     "streaming_daily_sentiment_counts": 8,
     "score_review_stream": 8,
+    "timed_dashboard_refresh": 50,
 }
 
 
