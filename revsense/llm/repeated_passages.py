@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ LENGTH = 50
 ANCHOR = 18
 #: Only text that repeats itself has longer runs; they are cut.
 LONGEST_RUN = 60
+#: Single windows are compared in this many slices of their hashes, one after the other, so that only one slice is on disk for a shuffle.
+SLICES = 2
 
 # A place is one number: some bits of the text's checksum (rows may repeat a doc_id), the first window and the number of windows.
 _COUNT_BITS, _AT_BITS = 6, 34
@@ -74,8 +77,8 @@ def _own(places: list[int] | None, tag: int) -> tuple[np.ndarray, np.ndarray]:
     return (places >> _COUNT_BITS) & ((1 << _AT_BITS) - 1), places & ((1 << _COUNT_BITS) - 1)
 
 
-def _windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every single window of the runs to be compared, with its hash."""
+def _windows(batches: Iterable[pa.RecordBatch], part: int) -> Iterator[pa.RecordBatch]:
+    """Every single window of the runs to be compared whose hash is in this slice, with the hash."""
     for batch in batches:
         listed = batch.column(2).to_pylist()
         for row, end, data, offsets in slices(batch.column(1)):
@@ -88,6 +91,8 @@ def _windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 owners.append(np.full(len(inside), row + i))
                 places.append((((tag << _AT_BITS) | inside) << _COUNT_BITS) | 1)
             at, owners, places = (np.concatenate(x) for x in (at, owners, places))
+            own = hashes[at] % np.uint64(SLICES) == part
+            at, owners, places = at[own], owners[own], places[own]
             yield from _batches(["window", "doc_id", "place"], hashes[at].view(np.int64), batch.column(0).to_numpy()[owners], places)
 
 
@@ -112,7 +117,7 @@ def _remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array([c[2] for c in cut], pa.int64()), pa.array([c[0] for c in cut], pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def repeated_runs(docs: DataFrame) -> DataFrame:
+def repeated_runs(docs: DataFrame, folder: str) -> DataFrame:
     """Per document, the runs that an earlier document holds whole (``gone``) and those that it may hold in part (``open``).
 
     Equal windows have equal anchors. So a run can only share windows with runs
@@ -125,6 +130,8 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
               .withColumn("differs", (F.min("content").over(same_anchor) < F.max("content").over(same_anchor))
                           & (F.min("doc_id").over(same_anchor) < F.max("doc_id").over(same_anchor)))
               .where("later or differs"))
+    # Written first, so that the shuffle of all runs is off the disk before the next one.
+    judged = materialize(judged.select("doc_id", "place", "later"), folder)
     return judged.groupBy("doc_id").agg(F.collect_list(F.when(F.col("later"), F.col("place"))).alias("gone"),
                                         F.collect_list(F.when(~F.col("later"), F.col("place"))).alias("open"))
 
@@ -140,16 +147,19 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     a character).
     """
     known = docs.where("doc_id is not null").select("doc_id", "text")
-    runs = materialize(repeated_runs(known), work_dir(docs.sparkSession, "repeats"))
-
-    # Both joins read the texts from one shuffle.
-    texts = known.repartition("doc_id")
-    windows = (texts.join(runs.where(F.size("open") > 0).select("doc_id", "open"), "doc_id")
-               .mapInArrow(_windows, "window long, doc_id long, place long"))
-    parts = (windows.withColumn("first", F.min("doc_id").over(Window.partitionBy("window"))).where("doc_id > first")
-             .groupBy("doc_id").agg(F.collect_list("place").alias("parts")))
+    folder = work_dir(docs.sparkSession, "repeats")
+    runs = materialize(repeated_runs(known, f"{folder}/judged"), f"{folder}/runs")
+    compared = runs.where(F.size("open") > 0).select("doc_id", "open")
+
+    def repeated(part: int) -> DataFrame:
+        windows = (known.join(compared, "doc_id").select("doc_id", "text", "open")
+                   .mapInArrow(lambda batches: _windows(batches, part), "window long, doc_id long, place long"))
+        return windows.withColumn("first", F.min("doc_id").over(Window.partitionBy("window"))).where("doc_id > first").select("doc_id", "place")
+
+    found = [materialize(repeated(part), f"{folder}/windows/{part}") for part in range(SLICES)]
+    parts = reduce(DataFrame.union, found).groupBy("doc_id").agg(F.collect_list("place").alias("parts"))
     unknown = docs.where("doc_id is null").select("doc_id", "text", F.lit(None).cast("array<long>").alias("gone"), F.lit(None).cast("array<long>").alias("parts"))
-    marked = texts.join(runs.select("doc_id", "gone"), "doc_id", "left").join(parts, "doc_id", "left").union(unknown)
+    marked = known.join(runs.select("doc_id", "gone"), "doc_id", "left").join(parts, "doc_id", "left").union(unknown)
     return marked.mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

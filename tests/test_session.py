@@ -1,3 +1,5 @@
+import time
+
 from revsense.session import materialize, shared_dir, work_dir
 
 
@@ -12,3 +14,21 @@ def test_materialize_writes_and_reads_back(spark):
     stored = materialize(df, f"{work_dir(spark, 't-materialize')}/table")
     assert sorted(tuple(r) for r in stored.collect()) == [(i, 2 * i) for i in range(100)]
     assert "FileScan" in stored._jdf.queryExecution().executedPlan().toString()
+
+
+def test_shuffle_files_are_gone_when_the_next_table_is_written(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles():
+        files = disk.getAllFiles()
+        return {files.apply(i).getName() for i in range(files.size()) if files.apply(i).getName().startswith("shuffle_")}
+
+    before = shuffles()
+    materialize(spark.range(1000).repartition(3, "id"), work_dir(spark, "t-shuffles"))
+    first = shuffles() - before
+    materialize(spark.range(10), work_dir(spark, "t-shuffles"))
+    # Files are deleted in the background.
+    deadline = time.time() + 10
+    while first & shuffles() and time.time() < deadline:
+        time.sleep(0.2)
+    assert not first & shuffles()
