@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -20,7 +20,7 @@ LENGTH = 50
 ANCHOR = 18
 #: Only text that repeats itself has longer runs; they are cut.
 LONGEST_RUN = 60
-#: Single windows are compared in this many slices of their hashes, one after the other, so that only one slice is on disk for a shuffle.
+#: Hashes are compared in this many slices, one after the other, so that only one slice is on disk for a shuffle.
 SLICES = 2
 
 # A place is one number: some bits of the text's checksum (rows may repeat a doc_id), the first window and the number of windows.
@@ -47,8 +47,17 @@ def _batches(names: list[str], *columns: np.ndarray) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array(c[k:k + 200_000]) for c in columns], names)
 
 
-def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut the windows of each text into runs: the least hash they share, a hash of all their bytes, and their place."""
+def _in_slices(find: Callable[[int], DataFrame], folder: str) -> DataFrame:
+    """The rows found in all slices of the hashes; each slice is written before the next one is begun."""
+    return reduce(DataFrame.union, [materialize(find(part), f"{folder}/{part}") for part in range(SLICES)])
+
+
+def _in_slice(hashes: np.ndarray, part: int) -> np.ndarray:
+    return hashes % np.uint64(SLICES) == part
+
+
+def _runs(batches: Iterable[pa.RecordBatch], part: int) -> Iterator[pa.RecordBatch]:
+    """Cut the windows of each text into runs: the least hash they share (in this slice), a hash of all their bytes, and their place."""
     for batch in batches:
         ids = batch.column(0).to_numpy()
         for row, end, data, offsets in slices(batch.column(1)):
@@ -65,6 +74,8 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             contents = np.add.reduceat(np.where(whole, hash_windows(data, LENGTH), np.uint64(0)), starts)
             counts = np.add.reduceat(whole.astype(np.int64), starts)
+            own = _in_slice(least[starts], part)
+            starts, contents, counts = starts[own], contents[own], counts[own]
             owner = owner[starts]
             place = (((_tags(data, offsets)[owner] << _AT_BITS) | (starts - offsets[owner])) << _COUNT_BITS) | counts
             yield from _batches(["anchor", "content", "doc_id", "place"], least[starts].view(np.int64), contents.view(np.int64), ids[row:end][owner], place)
@@ -91,7 +102,7 @@ def _windows(batches: Iterable[pa.RecordBatch], part: int) -> Iterator[pa.Record
                 owners.append(np.full(len(inside), row + i))
                 places.append((((tag << _AT_BITS) | inside) << _COUNT_BITS) | 1)
             at, owners, places = (np.concatenate(x) for x in (at, owners, places))
-            own = hashes[at] % np.uint64(SLICES) == part
+            own = _in_slice(hashes[at], part)
             at, owners, places = at[own], owners[own], places[own]
             yield from _batches(["window", "doc_id", "place"], hashes[at].view(np.int64), batch.column(0).to_numpy()[owners], places)
 
@@ -125,15 +136,16 @@ def repeated_runs(docs: DataFrame, folder: str) -> DataFrame:
     document with it decides for the others.
     """
     same_anchor, same_content = Window.partitionBy("anchor"), Window.partitionBy("anchor", "content")
-    runs = docs.select("doc_id", "text").mapInArrow(_runs, "anchor long, content long, doc_id long, place long").repartition("anchor")
-    judged = (runs.withColumn("later", F.col("doc_id") > F.min("doc_id").over(same_content))
-              .withColumn("differs", (F.min("content").over(same_anchor) < F.max("content").over(same_anchor))
-                          & (F.min("doc_id").over(same_anchor) < F.max("doc_id").over(same_anchor)))
-              .where("later or differs"))
-    # Written first, so that the shuffle of all runs is off the disk before the next one.
-    judged = materialize(judged.select("doc_id", "place", "later"), folder)
-    return judged.groupBy("doc_id").agg(F.collect_list(F.when(F.col("later"), F.col("place"))).alias("gone"),
-                                        F.collect_list(F.when(~F.col("later"), F.col("place"))).alias("open"))
+
+    def judged(part: int) -> DataFrame:
+        runs = docs.select("doc_id", "text").mapInArrow(lambda batches: _runs(batches, part), "anchor long, content long, doc_id long, place long")
+        return (runs.repartition("anchor").withColumn("later", F.col("doc_id") > F.min("doc_id").over(same_content))
+                .withColumn("differs", (F.min("content").over(same_anchor) < F.max("content").over(same_anchor))
+                            & (F.min("doc_id").over(same_anchor) < F.max("doc_id").over(same_anchor)))
+                .where("later or differs").select("doc_id", "place", "later"))
+
+    return _in_slices(judged, folder).groupBy("doc_id").agg(F.collect_list(F.when(F.col("later"), F.col("place"))).alias("gone"),
+                                                            F.collect_list(F.when(~F.col("later"), F.col("place"))).alias("open"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -156,8 +168,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                    .mapInArrow(lambda batches: _windows(batches, part), "window long, doc_id long, place long"))
         return windows.withColumn("first", F.min("doc_id").over(Window.partitionBy("window"))).where("doc_id > first").select("doc_id", "place")
 
-    found = [materialize(repeated(part), f"{folder}/windows/{part}") for part in range(SLICES)]
-    parts = reduce(DataFrame.union, found).groupBy("doc_id").agg(F.collect_list("place").alias("parts"))
+    parts = _in_slices(repeated, f"{folder}/windows").groupBy("doc_id").agg(F.collect_list("place").alias("parts"))
     unknown = docs.where("doc_id is null").select("doc_id", "text", F.lit(None).cast("array<long>").alias("gone"), F.lit(None).cast("array<long>").alias("parts"))
     marked = known.join(runs.select("doc_id", "gone"), "doc_id", "left").join(parts, "doc_id", "left").union(unknown)
     return marked.mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
