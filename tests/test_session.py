@@ -1,6 +1,6 @@
 import time
 
-from revsense.session import materialize, shared_dir, work_dir
+from revsense.session import SHUFFLE_CLEANUP, materialize, shared_dir, work_dir
 
 
 def test_work_dirs_are_fresh_folders_under_the_shared_dir(spark):
@@ -32,3 +32,19 @@ def test_shuffle_files_are_gone_when_the_next_table_is_written(spark):
     while first & shuffles() and time.time() < deadline:
         time.sleep(0.2)
     assert not first & shuffles()
+
+
+def test_shuffle_files_go_when_their_own_table_is_written(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles():
+        files = disk.getAllFiles()
+        return {files.apply(i).getName() for i in range(files.size()) if files.apply(i).getName().startswith("shuffle_")}
+
+    before, setting = shuffles(), spark.conf.get(SHUFFLE_CLEANUP, "false")
+    materialize(spark.range(1000).repartition(3, "id"), work_dir(spark, "t-shuffles"))
+    deadline = time.time() + 10
+    while shuffles() - before and time.time() < deadline:
+        time.sleep(0.2)
+    assert not shuffles() - before
+    assert spark.conf.get(SHUFFLE_CLEANUP, "false") == setting
