@@ -136,7 +136,9 @@ def _load(words: tuple[str, ...], pairs: tuple[str, ...] = ()) -> Trie:
     if words + pairs not in _TRIES:
         _TRIES.clear()
         word, count = (np.concatenate([np.zeros(0, np.int64), *_column(words, name)]) for name in ("word", "n"))
-        _TRIES[words + pairs] = Trie(word.view(np.uint64), count, (x.view(np.uint64) for x in _column(pairs, "pair")), _column(pairs, "n"))
+        both = ((x.view(np.uint32) for x in _column(pairs, name)) for name in ("first", "second"))
+        joined = ((a.astype(np.uint64) << np.uint64(32)) | b for a, b in zip(*both, strict=True))
+        _TRIES[words + pairs] = Trie(word.view(np.uint64), count, joined, _column(pairs, "n"))
     return _TRIES[words + pairs]
 
 
@@ -184,7 +186,9 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     folder = work_dir(docs.sparkSession, "language-model")
     words = materialize(count_tokens(training), f"{folder}/words")
     word_files = tuple(sorted(words.inputFiles()))
-    pairs = materialize(count_pairs(training, word_files).orderBy("pair"), f"{folder}/pairs")
+    # In order, the first tokens take next to no space in a column of their own.
+    halves = F.shiftright("pair", 32).cast("int").alias("first"), F.col("pair").bitwiseAND(0xFFFFFFFF).cast("int").alias("second")
+    pairs = materialize(count_pairs(training, word_files).orderBy("pair").select(*halves, "n"), f"{folder}/pairs")
     files = word_files, tuple(sorted(pairs.inputFiles()))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
