@@ -27,6 +27,12 @@ def number_rows(docs: DataFrame) -> DataFrame:
     return materialize(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), work_dir(docs.sparkSession, "rows"))
 
 
+def hash_text(text: Column) -> Column:
+    """A 128-bit hash that tells texts apart; null counts as empty."""
+    text = F.coalesce(text, F.lit(""))
+    return F.concat(F.hex(F.xxhash64(text)), F.hex(F.xxhash64(F.lit(1), text)))
+
+
 def words_of(text: Column) -> Column:
     """The words of a text: maximal runs without blanks; null and blank texts have none."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), BLANK_RUN), "")

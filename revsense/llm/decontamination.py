@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revsense.llm.corpus import number_rows, read_corpus
+from revsense.llm.corpus import hash_text, read_corpus
 from revsense.session import materialize, work_dir
 
 #: Template words per window, and the share of an item's windows that counts as a leak.
@@ -139,6 +139,7 @@ def corpus_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Keep the rows that hold no benchmark item, with all their columns; a null or repeated doc_id makes no difference."""
-    rows = number_rows(docs)
+    # Equal texts hold the same items, so a text's hash says enough about its rows.
+    rows = docs.select(hash_text(F.col("text")).alias("key"), F.struct("*").alias("row"))
     leaks = find_leaks(rows.select(F.col("key").alias("doc_id"), "row.text"), benchmark)
     return rows.join(leaks.select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti").select("row.*")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revsense.llm.components import connected_components
-from revsense.llm.corpus import number_rows, read_corpus
+from revsense.llm.corpus import hash_text, number_rows, read_corpus
 from revsense.llm.word_hashes import hash_words, mix, slices
 from revsense.session import materialize, work_dir
 
@@ -269,9 +269,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     folder = work_dir(spark, "near-duplicates")
-    text = F.coalesce("text", F.lit(""))
-    same = F.concat(F.hex(F.xxhash64(text)), F.hex(F.xxhash64(F.lit(1), text)))
-    docs = docs.where("doc_id is not null").select("doc_id", same.alias("same"), text.alias("text"))
+    docs = docs.where("doc_id is not null").select("doc_id", hash_text(F.col("text")).alias("same"), F.coalesce("text", F.lit("")).alias("text"))
     idf = rarity(docs)
     signed = materialize(_signed(docs, idf, BANDS, ROWS), f"{folder}/signed")
     first = materialize(signed.groupBy("same").agg(F.min("doc_id").alias("first")), f"{folder}/first")

@@ -185,7 +185,8 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     ordered = F.sort_array(F.transform("found", lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), x["kind"].alias("kind"))))
     masked = F.aggregate(ordered, start, replace, lambda state: F.concat(state["out"], F.substr("text", state["at"] + 1)))
     text = F.when(F.col("found").isNull(), F.col("text")).otherwise(masked)
-    return rows.select("key", "row", "row.text").join(finds, "key", "left").select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    # The finds grow with the corpus, so they are never broadcast.
+    return rows.select("key", "row", "row.text").join(finds.hint("merge"), "key", "left").select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 def corpus_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,4 +1,6 @@
+from revsense.llm import corpus, decontamination
 from revsense.llm.decontamination import drop_leaks, find_leaks
+from revsense.session import materialize
 
 SCHEMA = "doc_id long, text string, item_id string"
 QUESTION = "Yesterday Anna bought 12 apples and 3.5 kg of flour, then Anna gave 12 apples to Bob before lunch."
@@ -55,3 +57,13 @@ def test_empty_tables(spark):
     assert leaks(spark, ["x"], items=[(1, None)]) == {}
     none = spark.createDataFrame([], SCHEMA)
     assert find_leaks(none, spark.createDataFrame([(1, PLAIN)], "item_id long, text string")).count() == 0
+
+
+def test_dropping_leaks_writes_no_copy_of_the_texts(spark, monkeypatch):
+    written = []
+    for module in (corpus, decontamination):
+        monkeypatch.setattr(module, "materialize", lambda df, path: written.append(df.columns) or materialize(df, path))
+    docs = spark.createDataFrame([(1, PLAIN, "a"), (None, PLAIN, "b"), (2, "nothing to see here", "c"), (2, None, "d")], SCHEMA)
+    kept = drop_leaks(docs, spark.createDataFrame([(1, PLAIN)], "item_id long, text string"))
+    assert sorted(r.item_id for r in kept.collect()) == ["c", "d"]
+    assert written and not any("row" in columns or "text" in columns for columns in written)
