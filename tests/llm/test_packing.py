@@ -9,7 +9,8 @@ from revsense.llm.packing import Bm25Index, WordTokenizer, fill_windows, pack_co
 
 # Texts made up for these tests: blanks of all kinds, special tokens, other scripts.
 ODD_TEXTS = ["", "  ", "a  b", "a \n b", "a\n\n  b c ", " a", "x<|endoftext|> y  <|endoftext|>", "don't  'll stop",
-             "a\x1c b \x1f c", "日本語 テキスト 12 345", " \t x", "  é　 b", "😀 😀😀  x"]
+             "a\x1c b \x1f c", "日本語 テキスト 12 345", " \t x", "  é　 b", "😀 😀😀  x",
+             " <|endoftext|> z", "one.\nTwo\n\nthree, 'four'", "\n", "é.\né,\n"]
 
 
 @pytest.fixture(scope="module")
@@ -25,6 +26,14 @@ def test_tokenizer_gives_the_ids_of_its_definition(spark, sf01, definition):
         assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text
 
 
+def test_words_are_encoded_once_whatever_follows_them(definition, monkeypatch):
+    codec, encoded = WordTokenizer(definition), []
+    plain = codec.latin.encode_ordinary
+    monkeypatch.setattr(codec.latin, "encode_ordinary", lambda text: encoded.append(text) or plain(text))
+    codec.encode(["A word, a word. A word!\nA word\nof a word; word"] * 3)
+    assert "".join(encoded).count("word") == 1
+
+
 def test_neighbours_follow_the_bm25_formula():
     rng = np.random.default_rng(1)
     docs = [rng.integers(0, 12, rng.integers(1, 30)).astype(np.uint32) for _ in range(40)]
